@@ -1,0 +1,289 @@
+"""DuckDB SQL that states what each report returns, for testing.
+
+The SQL reads the source exports registered as views under their names
+(``txns``, ``payments``, ...).  It restates every rule directly: the
+negative-amount rule as one CTE per column in order, calendar joins as real
+joins to a generated ``dim_date``, and recurring revenue as the inequality
+join of subscriptions to month starts.  Money is summed through
+``DECIMAL(18,4)`` so that sums do not depend on row order.
+"""
+
+from __future__ import annotations
+
+from ledgerflow.sources.schemas import FINANCE_SOURCES, SourceSpec
+
+DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
+
+
+def _parse(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '{DATE_PATTERN}') THEN CAST(try_strptime({col}, "
+            f"['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) AS TIMESTAMP) END")
+
+
+def _label(col: str) -> str:
+    return f"upper(trim({col}, ' '))"
+
+
+def _key(col: str) -> str:
+    return f"CAST(year({col}) * 10000 + month({col}) * 100 + day({col}) AS INTEGER)"
+
+
+def _money(col: str) -> str:
+    return f"CAST(sum(CAST({col} AS DECIMAL(18,4))) AS DOUBLE)"
+
+
+def _doubles(spec: SourceSpec) -> list[str]:
+    return [f.name for f in spec.schema.fields if f.dataType.typeName() == "double"]
+
+
+def clean_cte(spec: SourceSpec) -> str:
+    """CTEs ending in ``raw_<entity>``: distinct rows, parsed dates, NaN as
+    null, then the negative rule column by column."""
+    replaces = [f"{_parse(c)} AS {c}" for c in spec.date_columns]
+    replaces += [f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in _doubles(spec)]
+    name = spec.name
+    ctes = [f"{name}_distinct AS (SELECT DISTINCT * FROM {name})",
+            f"{name}_parsed AS (SELECT * REPLACE ({', '.join(replaces)}) FROM {name}_distinct)"]
+    prev = f"{name}_parsed"
+    for i, c in enumerate(spec.amount_columns):
+        flag, kept = f"{name}_flag{i}", f"{name}_kept{i}"
+        ctes.append(f"{flag} AS (SELECT count(*) FILTER (WHERE {c} < 0) > 0 AS has_negative FROM {prev})")
+        ctes.append(f"{kept} AS (SELECT p.* FROM {prev} p, {flag} f "
+                    f"WHERE NOT f.has_negative OR p.{c} >= 0)")
+        prev = kept
+    ctes.append(f"{spec.raw_table} AS (SELECT * FROM {prev})")
+    return ",\n".join(ctes)
+
+
+SPECS = {s.name: s for s in FINANCE_SOURCES}
+
+DIM_DATE_CTE = """dim_date AS (
+  SELECT CAST(d AS DATE) AS date_day,
+         CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key,
+         CAST(year(d) AS INTEGER) AS year, 'Q' || CAST(quarter(d) AS VARCHAR) AS quarter,
+         CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+         CAST(strftime(d, '%W') AS INTEGER) AS week_of_year,
+         CASE WHEN dayofweek(d) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend
+  FROM range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY) t(d))"""
+
+STG = {
+    "stg_customers": """stg_customers AS (SELECT CAST(customer_id AS VARCHAR) AS customer_id,
+  upper(trim(country, ' ')) AS country, upper(trim(acquisition_channel, ' ')) AS acquisition_channel,
+  upper(trim(segment, ' ')) AS segment, registration_date FROM raw_customers)""",
+    "stg_employees": """stg_employees AS (SELECT CAST(employee_id AS VARCHAR) AS employee_id,
+  upper(trim(area, ' ')) AS area, salary_usd, upper(trim(country, ' ')) AS country, hire_date
+  FROM raw_employees WHERE employee_id IS NOT NULL AND salary_usd > 0)""",
+    "stg_expenses": """stg_expenses AS (SELECT CAST(expense_id AS VARCHAR) AS expense_id, date, provider,
+  upper(trim(category, ' ')) AS category, amount_usd, upper(trim(country, ' ')) AS country
+  FROM raw_expenses WHERE expense_id IS NOT NULL AND amount_usd > 0)""",
+    "stg_payments": """stg_payments AS (SELECT CAST(payment_id AS VARCHAR) AS payment_id,
+  CAST(transaction_id AS VARCHAR) AS transaction_id, payment_date,
+  upper(trim(method, ' ')) AS method, amount_usd
+  FROM raw_payments WHERE payment_id IS NOT NULL AND amount_usd > 0)""",
+    "stg_subscriptions": """stg_subscriptions AS (SELECT CAST(subscription_id AS VARCHAR) AS subscription_id,
+  CAST(customer_id AS VARCHAR) AS customer_id, upper(trim(plan, ' ')) AS plan,
+  CASE WHEN start_date <= end_date THEN start_date ELSE end_date END AS start_date,
+  CASE WHEN start_date IS NULL THEN end_date WHEN start_date <= end_date THEN end_date
+       WHEN end_date IS NULL THEN NULL ELSE start_date END AS end_date,
+  upper(trim(status, ' ')) AS status, monthly_price_usd
+  FROM raw_subscriptions WHERE subscription_id IS NOT NULL)""",
+    "stg_transactions": """stg_transactions AS (SELECT CAST(transaction_id AS VARCHAR) AS transaction_id,
+  CAST(customer_id AS VARCHAR) AS customer_id, product_id, date, upper(trim(country, ' ')) AS country,
+  CAST(quantity AS DOUBLE) AS quantity, unit_price_usd, total_usd
+  FROM raw_transactions WHERE transaction_id IS NOT NULL AND total_usd > 0)""",
+}
+
+MARTS = {
+    "dim_customers": """dim_customers AS (SELECT DISTINCT customer_id AS customer_key, country,
+  acquisition_channel, segment, {k} AS registration_date_key FROM stg_customers)""".format(
+        k=_key("registration_date")),
+    "dim_employees": """dim_employees AS (SELECT DISTINCT employee_id AS employee_key, area, salary_usd,
+  country, {k} AS hire_date_key FROM stg_employees)""".format(k=_key("hire_date")),
+    "fact_expenses": """fact_expenses AS (SELECT expense_id AS expense_key, {k} AS date_key, provider,
+  category, amount_usd, country FROM stg_expenses)""".format(k=_key("date")),
+    "fact_payments": """fact_payments AS (SELECT payment_id AS payment_key, transaction_id AS transaction_key,
+  {k} AS payment_date_key, method AS payment_method, amount_usd FROM stg_payments)""".format(
+        k=_key("payment_date")),
+    "fact_subscriptions": """fact_subscriptions AS (SELECT subscription_id AS subscription_key,
+  customer_id AS customer_key, {s} AS start_date_key, {e} AS end_date_key, plan, status,
+  monthly_price_usd FROM stg_subscriptions)""".format(s=_key("start_date"), e=_key("end_date")),
+    "fact_transactions": """fact_transactions AS (SELECT transaction_id AS transaction_key,
+  customer_id AS customer_key, {k} AS date_key, country, quantity, unit_price_usd, total_usd
+  FROM stg_transactions)""".format(k=_key("date")),
+}
+
+VIEWS = {
+    "monthly_revenue": f"""monthly_revenue AS (SELECT d.year, d.month, f.country,
+  count(*) AS transaction_count, {_money('f.total_usd')} AS revenue_usd
+  FROM fact_transactions f JOIN dim_date d ON f.date_key = d.date_key GROUP BY d.year, d.month, f.country)""",
+    "monthly_expenses": f"""monthly_expenses AS (SELECT d.year, d.month, f.country, f.category,
+  {_money('f.amount_usd')} AS expenses_usd
+  FROM fact_expenses f JOIN dim_date d ON f.date_key = d.date_key
+  GROUP BY d.year, d.month, f.country, f.category)""",
+    "monthly_mrr": f"""monthly_mrr AS (SELECT d.year, d.month, c.country, s.plan,
+  count(DISTINCT s.subscription_key) AS subscription_count, {_money('s.monthly_price_usd')} AS mrr_usd
+  FROM fact_subscriptions s JOIN dim_customers c ON s.customer_key = c.customer_key
+  JOIN dim_date d ON d.day = 1 AND s.start_date_key <= d.date_key
+   AND d.date_key < COALESCE(s.end_date_key, 99991231)
+  WHERE s.status = 'ACTIVE' GROUP BY d.year, d.month, c.country, s.plan)""",
+    "quarterly_new_customers": """quarterly_new_customers AS (SELECT year, quarter, country,
+  acquisition_channel, new_customers FROM (
+  SELECT d.year, d.quarter, d.month, c.country, c.acquisition_channel,
+         count(c.customer_key) AS new_customers
+  FROM dim_customers c JOIN dim_date d ON c.registration_date_key = d.date_key
+  GROUP BY d.year, d.quarter, d.month, c.country, c.acquisition_channel))""",
+    "monthly_fcf": f"""monthly_fcf AS (SELECT COALESCE(r.year, e.year) AS year,
+  COALESCE(r.month, e.month) AS month, COALESCE(r.revenue_usd, 0.0) AS revenue_usd,
+  COALESCE(e.expenses_usd, 0.0) AS expenses_usd,
+  COALESCE(r.revenue_usd, 0.0) - COALESCE(e.expenses_usd, 0.0) AS fcf_usd
+  FROM (SELECT year, month, {_money('revenue_usd')} AS revenue_usd FROM monthly_revenue GROUP BY 1, 2) r
+  FULL OUTER JOIN (SELECT year, month, {_money('expenses_usd')} AS expenses_usd
+                   FROM monthly_expenses GROUP BY 1, 2) e
+  ON r.year = e.year AND r.month = e.month)""",
+    "cac_by_channel": f"""cac_by_channel AS (
+  SELECT n.year, n.acquisition_channel, n.new_customers,
+    round((s.spend / NULLIF(ch.channels, 0)) / NULLIF(n.new_customers, 0) * 100, 0) / 100 AS cac_usd
+  FROM (SELECT year, acquisition_channel, CAST(sum(new_customers) AS BIGINT) AS new_customers
+        FROM quarterly_new_customers GROUP BY 1, 2) n
+  JOIN (SELECT year, count(DISTINCT acquisition_channel) AS channels
+        FROM quarterly_new_customers GROUP BY 1) ch ON n.year = ch.year
+  JOIN (SELECT year, {_money('expenses_usd')} AS spend FROM monthly_expenses
+        WHERE category = 'MARKETING' GROUP BY 1) s ON n.year = s.year)""",
+}
+
+# Which CTE each object needs, so a query carries only its own inputs.
+NEEDS = {
+    "stg_customers": ["customers"], "stg_employees": ["employees"], "stg_expenses": ["expenses"],
+    "stg_payments": ["payments"], "stg_subscriptions": ["subscriptions"],
+    "stg_transactions": ["txns"],
+    "dim_customers": ["stg_customers"], "dim_employees": ["stg_employees"],
+    "fact_expenses": ["stg_expenses"], "fact_payments": ["stg_payments"],
+    "fact_subscriptions": ["stg_subscriptions"], "fact_transactions": ["stg_transactions"],
+    "monthly_revenue": ["fact_transactions", "dim_date"],
+    "monthly_expenses": ["fact_expenses", "dim_date"],
+    "monthly_mrr": ["fact_subscriptions", "dim_customers", "dim_date"],
+    "quarterly_new_customers": ["dim_customers", "dim_date"],
+    "monthly_fcf": ["monthly_revenue", "monthly_expenses"],
+    "cac_by_channel": ["monthly_expenses", "quarterly_new_customers"],
+}
+
+
+def _ctes(*names: str) -> str:
+    """The WITH clause holding ``names`` and everything they depend on."""
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for dep in NEEDS.get(n, []):
+            visit(dep)
+        if n not in order:
+            order.append(n)
+
+    for n in names:
+        visit(n)
+    parts = []
+    for n in order:
+        if n in SPECS:
+            parts.append(clean_cte(SPECS[n]))
+        elif n == "dim_date":
+            parts.append(DIM_DATE_CTE)
+        else:
+            parts.append({**STG, **MARTS, **VIEWS}[n])
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+def _select_all(name: str) -> str:
+    return _ctes(name) + f"SELECT * FROM {name}"
+
+
+def reference_queries() -> dict[str, str]:
+    q = {name: _select_all(name) for name in list(STG) + list(MARTS) + list(VIEWS)}
+    q["dedup_transactions"] = "SELECT DISTINCT * FROM txns"
+    q["drop_negative_amounts"] = _drop_negative_sql()
+    q["coerce_dates"] = (f"SELECT subscription_id, customer_id, plan, {_parse('start_date')} AS start_date, "
+                         f"{_parse('end_date')} AS end_date, status, monthly_price_usd FROM subscriptions")
+    q["new_customers_by_quarter"] = _ctes("quarterly_new_customers") + (
+        "SELECT year, quarter, country, acquisition_channel, CAST(sum(new_customers) AS BIGINT) "
+        "AS new_customers FROM quarterly_new_customers GROUP BY 1, 2, 3, 4")
+    q["mrr_for_month"] = _ctes("monthly_mrr") + (
+        f"SELECT '2024-08' AS period, {_money('mrr_usd')} AS mrr_total_usd "
+        "FROM monthly_mrr WHERE year = 2024 AND month = 8")
+    q["new_customers_in_quarter"] = _ctes("quarterly_new_customers") + (
+        "SELECT 'Q1' AS quarter, CAST(sum(new_customers) AS BIGINT) AS new_customers "
+        "FROM quarterly_new_customers WHERE year = 2024 AND quarter = 'Q1'")
+    q["category_spend_in_period"] = _ctes("monthly_expenses") + (
+        f"SELECT 'MARKETING' AS category, {_money('expenses_usd')} AS expenses_usd FROM monthly_expenses "
+        "WHERE year = 2024 AND month <= 6 AND category = 'MARKETING'")
+    q["fcf_for_month"] = _ctes("monthly_fcf") + (
+        "SELECT printf('%04d-%02d', year, month) AS period, revenue_usd, expenses_usd, fcf_usd "
+        "FROM monthly_fcf WHERE year = 2024 AND month = 12")
+    q["top_revenue_country"] = _ctes("monthly_revenue") + (
+        f"SELECT country, CAST(2024 AS INTEGER) AS year, {_money('revenue_usd')} AS revenue_usd "
+        "FROM monthly_revenue WHERE year = 2024 GROUP BY country "
+        "ORDER BY revenue_usd DESC, country ASC NULLS LAST LIMIT 1")
+    q["average_cac"] = _ctes("cac_by_channel") + (
+        "SELECT CAST(year AS INTEGER) AS year, round(avg(cac_usd), 0) AS avg_cac_usd "
+        "FROM cac_by_channel WHERE year = 2024 GROUP BY year")
+    q["transactions_with_customer"] = _ctes("fact_transactions", "dim_customers") + (
+        "SELECT f.transaction_key, f.customer_key, c.country, c.segment, f.total_usd "
+        "FROM fact_transactions f JOIN dim_customers c ON f.customer_key = c.customer_key")
+    q["revenue_by_segment"] = _ctes("fact_transactions", "dim_customers", "dim_date") + (
+        f"SELECT d.year, d.month, c.segment, count(*) AS transaction_count, "
+        f"{_money('f.total_usd')} AS revenue_usd FROM fact_transactions f "
+        "JOIN dim_customers c ON f.customer_key = c.customer_key "
+        "JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1, 2, 3")
+    q["fx_current_rate"] = _fx_sales() + (
+        "SELECT s.transaction_key, s.customer_key, s.date_key, s.total_local_currency, "
+        "c.code AS currency, c.usd_conv_rate, s.total_local_currency * c.usd_conv_rate "
+        "AS total_usd_equivalent, s.country FROM sales s JOIN currencies c ON s.currency_key = c.currency_key")
+    q["fx_historical_rate"] = _fx_sales() + (
+        "SELECT s.transaction_key, s.date_key, s.total_local_currency, r.usd_conv_rate, "
+        "s.total_local_currency * r.usd_conv_rate AS total_usd FROM sales s "
+        "JOIN daily_rates r ON s.currency_key = r.currency_key AND s.date_key = r.date_key")
+    q["usd_monthly_revenue"] = _fx_sales() + (
+        "SELECT d.year, d.month, c.code AS currency, count(*) AS transaction_count, "
+        "sum(s.total_local_currency * r.usd_conv_rate) AS revenue_usd FROM sales s "
+        "JOIN daily_rates r ON s.currency_key = r.currency_key AND s.date_key = r.date_key "
+        "JOIN dim_date d ON s.date_key = d.date_key JOIN currencies c ON s.currency_key = c.currency_key "
+        "GROUP BY 1, 2, 3")
+    q["expense_category_share"] = _ctes("monthly_expenses") + (
+        f"SELECT category, total_usd, row_count, round_even(total_usd / sum(total_usd) OVER () * 100 * 100, 0)"
+        f" / 100 AS pct FROM (SELECT category, {_money('expenses_usd')} AS total_usd, count(expenses_usd) "
+        "AS row_count FROM monthly_expenses WHERE category IS NOT NULL GROUP BY category)")
+    q["mrr_plan_share"] = _ctes("monthly_mrr") + (
+        "SELECT plan, mrr_total_usd, subscription_months, "
+        "round_even(mrr_total_usd / sum(mrr_total_usd) OVER () * 100 * 100, 0) / 100 AS pct "
+        f"FROM (SELECT plan, COALESCE({_money('mrr_usd')}, 0.0) AS mrr_total_usd, "
+        "CAST(sum(subscription_count) AS BIGINT) AS subscription_months FROM monthly_mrr "
+        "WHERE plan IS NOT NULL GROUP BY plan)")
+    q["monthly_series"] = _ctes("monthly_revenue", "monthly_expenses", "monthly_mrr") + SERIES_SQL
+    return q
+
+
+SERIES_SQL = f"""SELECT 'revenue' AS series, make_date(year, month, 1) AS period,
+  COALESCE({_money('revenue_usd')}, 0.0) AS value FROM monthly_revenue GROUP BY year, month
+UNION ALL SELECT 'expenses', make_date(year, month, 1), COALESCE({_money('expenses_usd')}, 0.0)
+  FROM monthly_expenses GROUP BY year, month
+UNION ALL SELECT 'mrr', make_date(year, month, 1), COALESCE({_money('mrr_usd')}, 0.0)
+  FROM monthly_mrr GROUP BY year, month"""
+
+
+def _drop_negative_sql() -> str:
+    spec = SPECS["txns"]
+    ctes = ["d AS (SELECT DISTINCT * FROM txns)"]
+    prev = "d"
+    for i, c in enumerate(spec.amount_columns):
+        ctes.append(f"f{i} AS (SELECT count(*) FILTER (WHERE {c} < 0) > 0 AS has_negative FROM {prev})")
+        ctes.append(f"k{i} AS (SELECT p.* FROM {prev} p, f{i} WHERE NOT f{i}.has_negative "
+                    f"OR (p.{c} >= 0 AND NOT isnan(p.{c})))")
+        prev = f"k{i}"
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM {prev}"
+
+
+def _fx_sales() -> str:
+    base = _ctes("txns", "dim_date").rstrip("\n")
+    return base + f""",
+sales AS (SELECT CAST(transaction_id AS VARCHAR) AS transaction_key,
+  CAST(customer_id AS VARCHAR) AS customer_key, {_key('date')} AS date_key, currency_key,
+  total_local_currency, upper(trim(country, ' ')) AS country
+  FROM raw_transactions WHERE transaction_id IS NOT NULL AND total_usd > 0)
+"""
