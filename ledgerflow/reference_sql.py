@@ -10,6 +10,7 @@ join of subscriptions to month starts.  Money is summed through
 
 from __future__ import annotations
 
+from ledgerflow.operators.checks import NOT_NULL_CHECKS, RELATIONSHIP_CHECKS, UNIQUE_CHECKS
 from ledgerflow.sources.schemas import FINANCE_SOURCES, SourceSpec
 
 DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
@@ -256,6 +257,12 @@ def reference_queries() -> dict[str, str]:
         "CAST(sum(subscription_count) AS BIGINT) AS subscription_months FROM monthly_mrr "
         "WHERE plan IS NOT NULL GROUP BY plan)")
     q["monthly_series"] = _ctes("monthly_revenue", "monthly_expenses", "monthly_mrr") + SERIES_SQL
+    q["monthly_mrr_open_ended"] = _open_ended_mrr_sql()
+    q["null_profile"] = _null_profile_sql()
+    q["read_source_files"] = _source_sizes_sql()
+    q["check_unique"] = _unique_checks_sql()
+    q["check_not_null"] = _not_null_checks_sql()
+    q["check_relationships"] = _relationship_checks_sql()
     return q
 
 
@@ -287,3 +294,65 @@ sales AS (SELECT CAST(transaction_id AS VARCHAR) AS transaction_key,
   total_local_currency, upper(trim(country, ' ')) AS country
   FROM raw_transactions WHERE transaction_id IS NOT NULL AND total_usd > 0)
 """
+
+
+STG_SUBSCRIPTIONS_OPEN_ENDED = """stg_subscriptions AS (SELECT CAST(subscription_id AS VARCHAR) AS subscription_id,
+  CAST(customer_id AS VARCHAR) AS customer_id, upper(trim(plan, ' ')) AS plan,
+  CASE WHEN end_date IS NULL THEN start_date WHEN start_date <= end_date THEN start_date
+       ELSE end_date END AS start_date,
+  CASE WHEN start_date IS NULL THEN end_date WHEN start_date <= end_date THEN end_date
+       WHEN end_date IS NULL THEN NULL ELSE start_date END AS end_date,
+  upper(trim(status, ' ')) AS status, monthly_price_usd
+  FROM raw_subscriptions WHERE subscription_id IS NOT NULL)"""
+
+
+def _open_ended_mrr_sql() -> str:
+    return _ctes("monthly_mrr").replace(STG["stg_subscriptions"], STG_SUBSCRIPTIONS_OPEN_ENDED) + \
+        "SELECT * FROM monthly_mrr"
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for spec in FINANCE_SOURCES:
+        for f in spec.schema.fields:
+            cond = f"{f.name} IS NULL"
+            if f.dataType.typeName() == "double":
+                cond += f" OR isnan({f.name})"
+            parts.append(f"SELECT '{spec.name}' AS table_name, '{f.name}' AS column_name, "
+                         f"count(*) FILTER (WHERE {cond}) AS null_count FROM {spec.name}")
+    return "\nUNION ALL ".join(parts)
+
+
+def _source_sizes_sql() -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{s.name}' AS table_name, count(*) AS row_count, "
+        f"CAST({len(s.schema.fields)} AS INTEGER) AS column_count FROM {s.name}"
+        for s in FINANCE_SOURCES)
+
+
+def _check_ctes() -> str:
+    return _ctes("txns", "payments", "expenses", "customers", "employees", "subscriptions",
+                 "dim_customers", "dim_employees", "dim_date", "fact_expenses", "fact_payments",
+                 "fact_subscriptions", "fact_transactions")
+
+
+def _unique_checks_sql() -> str:
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'unique' AS check_name, "
+             f"count(*) AS failures FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL "
+             f"GROUP BY {c} HAVING count(*) > 1)" for t, c in UNIQUE_CHECKS]
+    return _check_ctes() + "SELECT *, failures = 0 AS passed FROM (" + "\nUNION ALL ".join(parts) + ")"
+
+
+def _not_null_checks_sql() -> str:
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'not_null' AS check_name, "
+             f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {t}"
+             for t, cols in NOT_NULL_CHECKS for c in cols]
+    return _check_ctes() + "SELECT *, failures = 0 AS passed FROM (" + "\nUNION ALL ".join(parts) + ")"
+
+
+def _relationship_checks_sql() -> str:
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'relationships' AS check_name, "
+             f"count(*) AS failures FROM {t} x WHERE x.{c} IS NOT NULL AND NOT EXISTS "
+             f"(SELECT 1 FROM {p} y WHERE y.{pc} = x.{c})"
+             for t, c, p, pc in RELATIONSHIP_CHECKS]
+    return _check_ctes() + "SELECT *, failures = 0 AS passed FROM (" + "\nUNION ALL ".join(parts) + ")"
