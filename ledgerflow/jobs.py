@@ -60,8 +60,9 @@ def subscriptions_with_parsed_dates(spark: SparkSession, data_dir: str) -> DataF
 
 def transactions_without_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated sales after the negative-amount rule, values unchanged."""
-    deduped = cleaning.dedup_rows(read_source(spark, data_dir, "txns"))
-    return cleaning.drop_negative_amounts(deduped, TRANSACTIONS.amount_columns)
+    sales = read_source(spark, data_dir, "txns")
+    return cleaning.drop_negative_amounts(cleaning.dedup_rows(sales), TRANSACTIONS.amount_columns,
+                                          flags_from=sales)
 
 
 def source_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,18 +130,31 @@ def negative_rule(df: DataFrame, amount_columns: list[str] | tuple[str, ...],
     return NegativeRule(columns, counts.select(*outputs))
 
 
-def drop_negative_amounts(df: DataFrame, amount_columns: list[str] | tuple[str, ...]) -> DataFrame:
-    """Apply the negative-amount rule; all columns are returned unchanged."""
+def drop_negative_amounts(df: DataFrame, amount_columns: list[str] | tuple[str, ...],
+                          flags_from: DataFrame | None = None) -> DataFrame:
+    """Apply the negative-amount rule; all columns are returned unchanged.
+
+    Whether a column is filtered depends only on whether some kept row has a
+    negative there, and exact repeats never change whether such a row
+    exists.  So ``flags_from`` may be the table *before* deduplication: the
+    flags then come from a plain scan with a partial aggregate, and the
+    deduplication shuffle runs once, for the output only.
+    """
     if not amount_columns:
         return df
-    rule = negative_rule(df, amount_columns)
+    rule = negative_rule(flags_from if flags_from is not None else df, amount_columns)
     return df.filter(rule.keep_condition())
 
 
 def clean_source(df: DataFrame, spec: SourceSpec) -> DataFrame:
-    """All cleaning rules for one source, in order."""
-    out = nan_to_null(coerce_dates(dedup_rows(df), spec.date_columns))
-    return drop_negative_amounts(out, spec.amount_columns)
+    """All cleaning rules for one source, in order.
+
+    The negative-amount filter is a row predicate, so it commutes with
+    deduplication and is applied before the shuffle, where it also shrinks
+    the data that moves.
+    """
+    kept = drop_negative_amounts(df, spec.amount_columns)
+    return nan_to_null(coerce_dates(dedup_rows(kept), spec.date_columns))
 
 
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
