@@ -23,7 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,10 +79,14 @@ class NegativeRule:
     summary: DataFrame
 
     def keep_condition(self) -> Column:
+        """Row predicate of the rule.  The flags arrive as one struct-valued
+        scalar subquery, referenced once per column, so the aggregate runs
+        once however many amount columns there are."""
+        flags = self.summary.select(
+            F.struct(*[F.col(f"{c}__flag") for c in self.columns]).alias("flags")).scalar()
         cond = F.lit(True)
         for c in self.columns:
-            flag = self.summary.select(F.col(f"{c}__flag")).scalar()
-            cond = cond & (~flag | _non_negative(c))
+            cond = cond & (~flags.getField(f"{c}__flag") | _non_negative(c))
         return cond
 
 
@@ -185,13 +189,45 @@ def null_profile(sources: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _audit_row(table: str, rule: str, column: str | None, value: DataFrame) -> DataFrame:
-    return value.select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.lit(column).cast("string").alias("column_name"),
-        F.col("n").cast("long").alias("affected_rows"),
-    )
+def _missing(name: str, dtype: T.DataType) -> Column:
+    c = F.col(name)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return c.isNull() | F.isnan(c)
+    return c.isNull()
+
+
+def amount_patterns(distinct: DataFrame, amount_columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """Distinct rows folded into amount classes: per amount column the value
+    -1.0 (negative), 0.0 (zero or positive) or null (missing or NaN), with
+    ``_rows`` rows per pattern.  At most 3^k rows for k amount columns, and
+    the negative-amount rule gives the same flags, counts and kept rows on
+    this table (weighted by ``_rows``) as on the rows themselves."""
+    dtypes = dict((f.name, f.dataType) for f in distinct.schema.fields)
+    classes = [
+        F.when(_missing(c, dtypes[c]), F.lit(None).cast("double"))
+        .when(F.col(c) < 0, F.lit(-1.0)).otherwise(F.lit(0.0)).alias(c)
+        for c in amount_columns
+    ]
+    return distinct.groupBy(*classes).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def rule_over_patterns(patterns: DataFrame, amount_columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """The negative-amount rule evaluated on a pattern table.
+
+    Adds ``<c>__negatives`` and ``<c>__flag`` per amount column and ``_keep``
+    per pattern.  The pattern table holds at most 3^k rows, so the rule runs
+    as a chain of unpartitioned window sums over it, one column at a time,
+    each seeing only the patterns kept by the columns before it.
+    """
+    whole = Window.partitionBy()
+    out = patterns
+    keep = F.lit(True)
+    for c in amount_columns:
+        negatives = F.sum(F.when(keep & (F.col(c) < 0), F.col("_rows")).otherwise(0)).over(whole)
+        out = out.withColumn(f"{c}__negatives", negatives.cast("long"))
+        out = out.withColumn(f"{c}__flag", F.col(f"{c}__negatives") > 0)
+        keep = keep & (~F.col(f"{c}__flag") | _non_negative(c))
+    return out.withColumn("_keep", F.coalesce(keep, F.lit(False)))
 
 
 def cleaning_audit_for(df: DataFrame, spec: SourceSpec) -> DataFrame:
@@ -200,34 +236,44 @@ def cleaning_audit_for(df: DataFrame, spec: SourceSpec) -> DataFrame:
     ``null_columns``: columns with any missing value before cleaning;
     ``duplicates``: rows removed as exact repeats; ``negatives`` (one row per
     amount column): negatives found when that column's turn came;
-    ``rows_out``: rows kept.  All counts are single global aggregates.
+    ``rows_out``: rows kept.
+
+    One query: the source is scanned once for row and null counts, and
+    deduplicated once into the small pattern table of ``amount_patterns``;
+    the two one-row summaries are stacked and summed, with no join and no
+    subquery.
     """
     name = spec.name
-    parts = [
-        _audit_row(name, "null_columns", None,
-                   null_counts(df, name).agg(F.count_if(F.col("null_count") > 0).alias("n"))),
+    fields = df.schema.fields
+    amounts = list(spec.amount_columns)
+    zero = F.lit(0).cast("long")
+    has_nulls = sum((F.when(F.count_if(_missing(f.name, f.dataType)) > 0, 1).otherwise(0)
+                     for f in fields), F.lit(0))
+    from_scan = df.agg(
+        F.count(F.lit(1)).alias("n_in"), has_nulls.cast("long").alias("null_columns"),
+        zero.alias("n_distinct"), zero.alias("rows_out"), *[zero.alias(c) for c in amounts])
+    ruled = rule_over_patterns(amount_patterns(dedup_rows(df), amounts), amounts)
+    from_patterns = ruled.agg(
+        zero.alias("n_in"), zero.alias("null_columns"),
+        F.sum("_rows").cast("long").alias("n_distinct"),
+        F.sum(F.when(F.col("_keep"), F.col("_rows")).otherwise(0)).cast("long").alias("rows_out"),
+        *[F.max(f"{c}__negatives").cast("long").alias(c) for c in amounts])
+    totals = from_scan.unionByName(from_patterns).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+          for c in ["n_in", "null_columns", "n_distinct", "rows_out"] + amounts])
+    rows = [
+        F.struct(F.lit("null_columns").alias("rule"), F.lit(None).cast("string").alias("column_name"),
+                 F.col("null_columns").alias("n")),
+        F.struct(F.lit("duplicates").alias("rule"), F.lit(None).cast("string").alias("column_name"),
+                 (F.col("n_in") - F.col("n_distinct")).alias("n")),
+        *[F.struct(F.lit("negatives").alias("rule"), F.lit(c).alias("column_name"), F.col(c).alias("n"))
+          for c in amounts],
+        F.struct(F.lit("rows_out").alias("rule"), F.lit(None).cast("string").alias("column_name"),
+                 F.col("rows_out").alias("n")),
     ]
-    deduped = dedup_rows(df)
-    kept_after_dedup = deduped.agg(F.count(F.lit(1)))
-    parts.append(_audit_row(
-        name, "duplicates", None,
-        df.agg(F.count(F.lit(1)).alias("n_in"))
-        .select((F.col("n_in") - kept_after_dedup.scalar()).alias("n")),
-    ))
-    prepared = nan_to_null(coerce_dates(deduped, spec.date_columns))
-    final = prepared
-    if spec.amount_columns:
-        rule = negative_rule(prepared, spec.amount_columns)
-        for c in spec.amount_columns:
-            parts.append(_audit_row(
-                name, "negatives", c, rule.summary.select(F.col(f"{c}__negatives").alias("n"))
-            ))
-        final = prepared.filter(rule.keep_condition())
-    parts.append(_audit_row(name, "rows_out", None, final.agg(F.count(F.lit(1)).alias("n"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return totals.select(F.explode(F.array(*rows)).alias("r")).select(
+        F.lit(name).alias("table_name"), F.col("r.rule").alias("rule"),
+        F.col("r.column_name").alias("column_name"), F.col("r.n").cast("long").alias("affected_rows"))
 
 
 def cleaning_audit(sources: dict[str, DataFrame], specs) -> DataFrame:

@@ -95,3 +95,14 @@ def test_cleaning_audit_rows(spark, sf0001):
         deduped = sources[spec.name].dropDuplicates().count()
         assert by[(spec.name, "duplicates", None)] == n_in - deduped
         assert by[(spec.name, "rows_out", None)] == cleaning.clean_source(sources[spec.name], spec).count()
+
+
+def test_audit_negatives_match_rule_on_distinct_rows(spark, sf0001):
+    from ledgerflow.sources.readers import read_source
+    from ledgerflow.sources.schemas import TRANSACTIONS
+    sales = read_source(spark, sf0001, "txns")
+    audit = cleaning.cleaning_audit_for(sales, TRANSACTIONS).collect()
+    got = {r.column_name: r.affected_rows for r in audit if r.rule == "negatives"}
+    distinct = cleaning.nan_to_null(cleaning.dedup_rows(sales))
+    summary = cleaning.negative_rule(distinct, TRANSACTIONS.amount_columns).summary.first()
+    assert got == {c: summary[f"{c}__negatives"] for c in TRANSACTIONS.amount_columns}
