@@ -22,6 +22,9 @@ from ledgerflow.operators.marts import CALENDAR_END, CALENDAR_START, in_calendar
 ACTIVE_STATUS = "ACTIVE"
 MARKETING_CATEGORY = "MARKETING"
 
+# Size of the HLL sketch for approximate distinct counts: 2^14 registers.
+APPROX_SKETCH_LG_K = 14
+
 
 def key_year(key: str) -> Column:
     return F.floor(F.col(key) / 10000).cast("int")
@@ -105,13 +108,16 @@ def monthly_mrr(fact_subscriptions: DataFrame, dim_customers: DataFrame,
     applies to all history).  The count is of distinct subscriptions; the sum
     runs over joined rows, so a customer with two dimension rows doubles the
     sum but not the count.  ``approximate`` estimates the distinct count with
-    HyperLogLog++ (about 1% error) instead of an exact distinct, which avoids
-    a second shuffle on very large inputs.
+    a mergeable HLL sketch instead of an exact distinct, which avoids the
+    second shuffle of an exact distinct on very large inputs.  The sketch
+    keeps exact hash lists for small groups and switches to HLL registers
+    (2^14 of them, about 0.8% standard error) only for large ones, so small
+    groups are not undercounted by register collisions.
     """
     joined = _active_with_customer(fact_subscriptions, dim_customers)
     months = subscription_months(joined, start, end)
-    count = (F.approx_count_distinct("subscription_key", 0.01) if approximate
-             else F.count_distinct("subscription_key"))
+    count = (F.hll_sketch_estimate(F.hll_sketch_agg("subscription_key", APPROX_SKETCH_LG_K))
+             if approximate else F.count_distinct("subscription_key"))
     return (
         months.groupBy(F.year("month_start").alias("year"), F.month("month_start").alias("month"),
                        "country", "plan")

@@ -77,15 +77,19 @@ def warehouse_build(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     """Build staging and mart tables from the raw tables, run the declared
     checks, then publish the six KPI views as temporary views.
 
-    In ``strict`` mode a failed check raises before any view is published;
-    in ``report`` mode the build goes on.  Views are computed on read from
-    the written marts.
+    Each layer reads the layer below as written, so marts are built from the
+    stored staging tables and views from the stored marts.  In ``strict``
+    mode a failed check raises before any view is published; in ``report``
+    mode the build goes on.  Views are computed on read.
     """
     raw = read_raw_tables(spark, raw_dir)
-    staged = FinanceModel(spark, raw)
-    for name in STAGING_TABLES + MART_TABLES:
-        write_table(staged.table(name), warehouse_dir, name)
-    built = {name: read_table(spark, warehouse_dir, name) for name in STAGING_TABLES + MART_TABLES}
+    for name in STAGING_TABLES:
+        write_table(FinanceModel(spark, raw).table(name), warehouse_dir, name)
+    built = {name: read_table(spark, warehouse_dir, name) for name in STAGING_TABLES}
+    layered = FinanceModel(spark, raw, tables=built)
+    for name in MART_TABLES:
+        write_table(layered.table(name), warehouse_dir, name)
+    built.update({name: read_table(spark, warehouse_dir, name) for name in MART_TABLES})
     model = FinanceModel(spark, raw, tables=built)
     gate = checks.quality_gate(spark, model.check_tables(), mode=mode)
     write_table(gate.results, warehouse_dir, "quality_checks")
