@@ -1,9 +1,11 @@
 """Currency conversion of sales.
 
 Rates are dollars per one local unit, so a local amount is multiplied by
-its rate.  Both rate tables are small reference tables of fixed size (a
-dozen currencies, one rate per currency and weekday of the business
-calendar), so they are broadcast; the sales side is never shuffled.
+its rate.  Both rate tables are small reference tables (a dozen currencies,
+one rate per currency and weekday).  The joins carry no hint: the planner
+broadcasts a side whose measured size is under
+``spark.sql.autoBroadcastJoinThreshold``, so the sales side is not shuffled,
+and falls back to a shuffled join if a rate table ever outgrows it.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def sales_with_currency(stg_transactions_with_currency: DataFrame) -> DataFrame:
 def fx_current_rate(sales: DataFrame, currencies: DataFrame) -> DataFrame:
     """Convert at each currency's current rate; unknown or null currencies drop out."""
     rates = currencies.select("currency_key", F.col("code").alias("currency"), "usd_conv_rate")
-    return sales.join(F.broadcast(rates), "currency_key", "inner").select(
+    return sales.join(rates, "currency_key", "inner").select(
         "transaction_key", "customer_key", "date_key", "total_local_currency", "currency",
         "usd_conv_rate",
         (F.col("total_local_currency") * F.col("usd_conv_rate")).alias("total_usd_equivalent"),
@@ -45,7 +47,7 @@ def fx_historical_rate(sales: DataFrame, daily_rates: DataFrame) -> DataFrame:
     two rows.
     """
     rates = daily_rates.select("currency_key", "date_key", "usd_conv_rate")
-    return sales.join(F.broadcast(rates), ["currency_key", "date_key"], "inner").select(
+    return sales.join(rates, ["currency_key", "date_key"], "inner").select(
         "transaction_key", "date_key", "total_local_currency", "usd_conv_rate",
         (F.col("total_local_currency") * F.col("usd_conv_rate")).alias("total_usd"),
         "currency_key",
@@ -60,7 +62,7 @@ def usd_monthly_revenue(converted: DataFrame, currencies: DataFrame) -> DataFram
     codes = currencies.select("currency_key", F.col("code").alias("currency"))
     return (
         converted.filter(in_calendar(F.col("date_key")))
-        .join(F.broadcast(codes), "currency_key", "inner")
+        .join(codes, "currency_key", "inner")
         .groupBy(key_year("date_key").alias("year"), key_month("date_key").alias("month"), "currency")
         .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("total_usd").alias("revenue_usd"))
     )

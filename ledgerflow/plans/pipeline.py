@@ -20,7 +20,7 @@ from ledgerflow.plans.model import KPI_VIEWS, MART_TABLES, STAGING_TABLES, Analy
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.readers import check_sources_exist, read_source
 from ledgerflow.sources.schemas import FINANCE_SOURCES
-from ledgerflow.sources.sinks import read_table, write_table
+from ledgerflow.sources.sinks import read_table, write_table, write_tables
 
 
 def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -51,9 +51,9 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str, raw_dir: str) -> Ing
     """
     check_sources_exist(spark, source_dir, [s.name for s in FINANCE_SOURCES])
     sources = {s.name: read_source(spark, source_dir, s.name) for s in FINANCE_SOURCES}
-    for spec in FINANCE_SOURCES:
-        write_table(clean_source(sources[spec.name], spec), raw_dir, spec.raw_table)
-    write_table(cleaning_audit(sources, FINANCE_SOURCES), raw_dir, "cleaning_audit")
+    outputs = {spec.raw_table: clean_source(sources[spec.name], spec) for spec in FINANCE_SOURCES}
+    outputs["cleaning_audit"] = cleaning_audit(sources, FINANCE_SOURCES)
+    write_tables(outputs, raw_dir)
     written = {s.raw_table: read_table(spark, raw_dir, s.raw_table) for s in FINANCE_SOURCES}
     return IngestResult(_row_counts(spark, written), read_table(spark, raw_dir, "cleaning_audit"))
 
@@ -83,12 +83,11 @@ def warehouse_build(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     mode the build goes on.  Views are computed on read.
     """
     raw = read_raw_tables(spark, raw_dir)
-    for name in STAGING_TABLES:
-        write_table(FinanceModel(spark, raw).table(name), warehouse_dir, name)
+    staging_model = FinanceModel(spark, raw)
+    write_tables({name: staging_model.table(name) for name in STAGING_TABLES}, warehouse_dir)
     built = {name: read_table(spark, warehouse_dir, name) for name in STAGING_TABLES}
     layered = FinanceModel(spark, raw, tables=built)
-    for name in MART_TABLES:
-        write_table(layered.table(name), warehouse_dir, name)
+    write_tables({name: layered.table(name) for name in MART_TABLES}, warehouse_dir)
     built.update({name: read_table(spark, warehouse_dir, name) for name in MART_TABLES})
     model = FinanceModel(spark, raw, tables=built)
     gate = checks.quality_gate(spark, model.check_tables(), mode=mode)
@@ -114,9 +113,8 @@ def financial_outlook(spark: SparkSession, out_dir: str) -> OutlookResult:
     """Read the three published KPI views whole and write the outlook, the
     projected margin and the digest."""
     step = Analysis.from_views(spark)
-    write_table(step.outlook, out_dir, "financial_outlook")
-    write_table(step.margin, out_dir, "projected_margin")
-    write_table(step.digest, out_dir, "financial_digest")
+    write_tables({"financial_outlook": step.outlook, "projected_margin": step.margin,
+                  "financial_digest": step.digest}, out_dir)
     return OutlookResult(read_table(spark, out_dir, "financial_outlook"),
                          read_table(spark, out_dir, "projected_margin"),
                          read_table(spark, out_dir, "financial_digest"))

@@ -25,3 +25,27 @@ def write_table(df: DataFrame, root: str, table: str, partition_by: list[str] |
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(root, table))
+
+
+def write_tables(tables: dict[str, DataFrame], root: str, max_parallel: int = 4) -> dict[str, str]:
+    """Replace several independent tables at once.
+
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler run their stages side by side instead of one table at a
+    time.  The first failure is raised after the other writes finish, and a
+    rerun rewrites every table in full.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        futures = {name: pool.submit(write_table, df, root, name) for name, df in tables.items()}
+        errors = []
+        paths = {}
+        for name, fut in futures.items():
+            try:
+                paths[name] = fut.result()
+            except Exception as exc:
+                errors.append(exc)
+    if errors:
+        raise errors[0]
+    return paths
