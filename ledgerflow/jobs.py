@@ -233,8 +233,8 @@ def revenue_per_currency(spark, data_dir):
 
 # ------------------------------------------------------------------ analysis
 
-def _analysis(spark, data_dir, names=ALL_ANALYSIS) -> Analysis:
-    return Analysis.of(_model(spark, data_dir, names))
+def _analysis(spark, data_dir, names=ALL_ANALYSIS, stored: bool = False) -> Analysis:
+    return Analysis.of(_model(spark, data_dir, names), stored=stored)
 
 
 def spend_share_by_category(spark, data_dir):
@@ -258,15 +258,15 @@ def series_forecasts(spark, data_dir):
 
 
 def forecast_margin(spark, data_dir):
-    return _analysis(spark, data_dir).margin
+    return _analysis(spark, data_dir, stored=True).margin
 
 
 def analysis_digest(spark, data_dir):
-    return _analysis(spark, data_dir).digest
+    return _analysis(spark, data_dir, stored=True).digest
 
 
 def analysis_outlook(spark, data_dir):
-    return _analysis(spark, data_dir).outlook
+    return _analysis(spark, data_dir, stored=True).outlook
 
 
 def revenue_trend_per_country(spark, data_dir):
@@ -296,8 +296,13 @@ def spend_forecast_per_category(spark, data_dir):
 
 # ------------------------------------------------------------------ checks
 
-def _check_model(spark, data_dir) -> FinanceModel:
-    return FinanceModel.from_sources(spark, data_dir)
+def _check_model(spark, data_dir, stored: bool = False) -> FinanceModel:
+    """The raw and mart tables the checks read.  With ``stored`` they are
+    computed once and kept, as the warehouse build keeps them, for the full
+    suite, which reads each table several times."""
+    from ledgerflow.plans.model import MART_TABLES
+    model = FinanceModel.from_sources(spark, data_dir)
+    return model.materialized_raw().materialized(MART_TABLES) if stored else model
 
 
 def uniqueness_checks(spark, data_dir):
@@ -310,6 +315,8 @@ def completeness_checks(spark, data_dir):
 
 def reference_checks(spark, data_dir):
     model = _model(spark, data_dir, ("txns", "payments", "expenses", "customers", "subscriptions"))
+    model = model.materialized(("dim_customers", "fact_expenses", "fact_payments",
+                                "fact_subscriptions", "fact_transactions"))
     tables = {n: model.table(n) for n in
               ("dim_date", "dim_customers", "fact_expenses", "fact_payments",
                "fact_subscriptions", "fact_transactions")}
@@ -325,7 +332,7 @@ def money_type_checks(spark, data_dir):
 
 def all_quality_checks(spark, data_dir):
     """Every declared check in report mode."""
-    model = _check_model(spark, data_dir)
+    model = _check_model(spark, data_dir, stored=True)
     return checks.quality_gate(spark, model.check_tables(), mode="report").results
 
 

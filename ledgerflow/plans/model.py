@@ -10,6 +10,7 @@ or from raw tables already written by the ingest job.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cached_property
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import analysis, checks, kpis, marts, staging
 from ledgerflow.operators.cleaning import clean_source
 from ledgerflow.operators.marts import CALENDAR_END, CALENDAR_START
+from ledgerflow.session import shared_dir
 from ledgerflow.sources.readers import read_source, read_sources
 from ledgerflow.sources.schemas import FINANCE_SOURCES
 
@@ -30,6 +32,21 @@ KPI_VIEWS = ("monthly_revenue", "monthly_expenses", "monthly_mrr", "quarterly_ne
              "monthly_fcf", "cac_by_channel")
 
 
+def materialize(frames: dict[str, DataFrame], max_parallel: int = 4) -> dict[str, DataFrame]:
+    """Compute several DataFrames once each and cut their lineage.
+
+    Each is checkpointed eagerly into the session's checkpoint folder (the
+    cluster's shared folder, so the data survives the loss of an executor),
+    from a few threads so that independent jobs run side by side.  Reports
+    that read one layer many times read the stored copy instead of
+    re-deriving it in every branch of a large plan.
+    """
+    shared_dir(next(iter(frames.values())).sparkSession)
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
+        futures = {name: pool.submit(df.checkpoint, True) for name, df in frames.items()}
+        return {name: fut.result() for name, fut in futures.items()}
+
+
 class FinanceModel:
     """Lazy layers of the warehouse over one set of raw tables."""
 
@@ -154,6 +171,15 @@ class FinanceModel:
             return self.raw[name]
         return getattr(self, name)
 
+    def materialized_raw(self) -> "FinanceModel":
+        """The same model over stored copies of the cleaned raw tables."""
+        return FinanceModel(self.spark, materialize(self.raw), self.start, self.end)
+
+    def materialized(self, names: tuple[str, ...] | list[str]) -> "FinanceModel":
+        """The same model with the named layers stored once and read back."""
+        stored = materialize({n: self.table(n) for n in names})
+        return FinanceModel(self.spark, self.raw, self.start, self.end, tables={**self._tables, **stored})
+
     def check_tables(self) -> dict[str, DataFrame]:
         """The raw and mart tables the declared checks read."""
         out = dict(self.raw)
@@ -171,7 +197,13 @@ class Analysis:
         self.monthly_mrr = monthly_mrr
 
     @classmethod
-    def of(cls, model: FinanceModel) -> "Analysis":
+    def of(cls, model: FinanceModel, stored: bool = False) -> "Analysis":
+        """The analysis of a model's views; ``stored`` computes the three views
+        once (they are small aggregates) for reports that read them often."""
+        if stored:
+            views = materialize({"r": model.monthly_revenue, "e": model.monthly_expenses,
+                                 "m": model.monthly_mrr}, max_parallel=3)
+            return cls(views["r"], views["e"], views["m"])
         return cls(model.monthly_revenue, model.monthly_expenses, model.monthly_mrr)
 
     @classmethod
