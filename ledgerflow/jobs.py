@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import analysis, checks, cleaning, kpis, questions
-from ledgerflow.operators import fx as fx_ops
+from ledgerflow.operators import analysis, checks, cleaning, kpis, marts, questions, staging
 from ledgerflow.operators import anomalies as anomaly_ops
-from ledgerflow.plans.model import Analysis, FinanceModel
+from ledgerflow.operators import fx as fx_ops
+from ledgerflow.plans.model import MART_TABLES, Analysis, FinanceModel
 from ledgerflow.sources.readers import read_source, read_sources
 from ledgerflow.sources.schemas import FINANCE_SOURCES, SUBSCRIPTIONS, TRANSACTIONS
 
@@ -136,7 +136,6 @@ def recurring_revenue_per_month(spark, data_dir):
 def recurring_revenue_open_ended(spark, data_dir):
     """Recurring revenue where subscriptions without an end count from their start on."""
     model = _model(spark, data_dir, SUBS)
-    from ledgerflow.operators import marts, staging
     stg = staging.stg_subscriptions(model.raw["raw_subscriptions"], open_ended=True)
     return kpis.monthly_mrr(marts.fact_subscriptions(stg), model.dim_customers)
 
@@ -209,7 +208,6 @@ def revenue_per_segment(spark, data_dir):
 # ------------------------------------------------------------------ currency
 
 def _sales_for_fx(spark, data_dir):
-    from ledgerflow.operators import staging
     model = _model(spark, data_dir, SALES)
     stg = staging.stg_transactions(model.raw["raw_transactions"], keep_currency=True)
     return fx_ops.sales_with_currency(stg)
@@ -300,7 +298,6 @@ def _check_model(spark, data_dir, stored: bool = False) -> FinanceModel:
     """The raw and mart tables the checks read.  With ``stored`` they are
     computed once and kept, as the warehouse build keeps them, for the full
     suite, which reads each table several times."""
-    from ledgerflow.plans.model import MART_TABLES
     model = FinanceModel.from_sources(spark, data_dir)
     return model.materialized_raw().materialized(MART_TABLES) if stored else model
 

@@ -5,7 +5,7 @@ deviations above the mean of its category; a category's month is unusual
 when its total spend lies more than ``month_z`` standard deviations from
 that category's mean month.  Statistics are per-category aggregates (one
 row per category, partial on the map side), joined back to the rows they
-judge; the join is left to adaptive execution, which broadcasts the small
+assess; the join is left to adaptive execution, which broadcasts the small
 statistics table.
 """
 
@@ -28,7 +28,7 @@ def expense_anomalies(fact_expenses: DataFrame, expense_z: float = EXPENSE_Z,
 
     ``kind`` is ``expense`` for a single unusual expense (period is its
     month) or ``month`` for an unusual category month (no expense key).
-    Expenses without a category or date are not judged.
+    Expenses without a category or date are not assessed.
     """
     rows = fact_expenses.filter(F.col("category").isNotNull() & F.col("date_key").isNotNull())
     stats = rows.groupBy("category").agg(

@@ -204,7 +204,7 @@ def quality_gate(spark: SparkSession, tables: dict[str, DataFrame], mode: str =
     ``QualityGateError`` (after reporting) when any check failed; in
     ``report`` mode return the results and carry on.
 
-    Only the 60 result rows reach the driver.
+    Only the 60 result rows reach the Spark driver.
     """
     if mode not in ("strict", "report"):
         raise ValueError(f"unknown gate mode: {mode}")

@@ -15,7 +15,7 @@ The rules, applied to each source in this order:
 Rule 4 needs a whole-table fact (is there a negative?) before it can filter.
 That fact comes from one global aggregate, planned as a scalar subquery, so
 it runs as a partial aggregate on every partition and reaches the filter
-without passing rows through the driver or joining the table to anything.
+without passing rows through the Spark driver or joining the table to anything.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Star schema: the calendar, two dimensions and four facts.
 
 Keys are natural keys (the staged ids); dates become integer ``yyyyMMdd``
-keys.  There are no physical foreign keys; the reference checks in
+keys.  There are no physical foreign keys; the relationship checks in
 ``checks`` count the rows that would break them.
 """
 
