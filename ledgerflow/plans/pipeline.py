@@ -18,7 +18,7 @@ from ledgerflow.operators import checks
 from ledgerflow.operators.cleaning import clean_source, cleaning_audit
 from ledgerflow.plans.model import KPI_VIEWS, MART_TABLES, STAGING_TABLES, Analysis, FinanceModel
 from ledgerflow.session import new_work_dir
-from ledgerflow.sources.readers import check_sources_exist, read_source
+from ledgerflow.sources.readers import read_sources
 from ledgerflow.sources.schemas import FINANCE_SOURCES
 from ledgerflow.sources.sinks import read_table, write_table, write_tables
 
@@ -42,15 +42,16 @@ class IngestResult:
     audit: DataFrame
 
 
-def ingest_raw_tables(spark: SparkSession, source_dir: str, raw_dir: str) -> IngestResult:
-    """Read the six exports, clean each, and replace the six raw tables.
+def ingest_raw_tables(spark: SparkSession, source_dir: str, raw_dir: str,
+                      fmt: str = "parquet") -> IngestResult:
+    """Read the six exports (Parquet or CSV), clean each, and replace the six
+    raw tables.
 
     All six sources are checked first, so a missing one stops the job with
     an error naming it before any raw table is replaced.  The cleaning audit
     is written beside the raw tables.
     """
-    check_sources_exist(spark, source_dir, [s.name for s in FINANCE_SOURCES])
-    sources = {s.name: read_source(spark, source_dir, s.name) for s in FINANCE_SOURCES}
+    sources = read_sources(spark, source_dir, fmt)
     outputs = {spec.raw_table: clean_source(sources[spec.name], spec) for spec in FINANCE_SOURCES}
     outputs["cleaning_audit"] = cleaning_audit(sources, FINANCE_SOURCES)
     write_tables(outputs, raw_dir)
@@ -121,11 +122,11 @@ def financial_outlook(spark: SparkSession, out_dir: str) -> OutlookResult:
 
 
 def full_refresh(spark: SparkSession, source_dir: str, work_dir: str,
-                 mode: str = "report") -> OutlookResult:
+                 mode: str = "report", fmt: str = "parquet") -> OutlookResult:
     """Ingest, warehouse build and analysis in order, each on the previous
     step's output.  Any error propagates and stops the later steps."""
     raw_dir = f"{work_dir}/raw"
-    ingest_raw_tables(spark, source_dir, raw_dir)
+    ingest_raw_tables(spark, source_dir, raw_dir, fmt)
     warehouse_build(spark, raw_dir, f"{work_dir}/warehouse", mode=mode)
     return financial_outlook(spark, f"{work_dir}/analysis")
 

@@ -60,10 +60,15 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise
 
 
-def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All six finance sources; fails before reading if any one is missing."""
+def read_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """All six finance sources (``fmt`` is ``parquet`` or ``csv``); fails
+    before reading if any one is missing."""
     names = [spec.name for spec in FINANCE_SOURCES]
-    check_sources_exist(spark, data_dir, names)
+    check_sources_exist(spark, data_dir, names, fmt)
+    if fmt == "csv":
+        return {name: read_csv_source(spark, data_dir, name) for name in names}
+    if fmt != "parquet":
+        raise ValueError(f"unsupported source format: {fmt}")
     return {name: read_source(spark, data_dir, name) for name in names}
 
 

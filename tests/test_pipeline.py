@@ -72,3 +72,25 @@ def test_csv_export_reads_by_name(spark, scratch):
     rows = read_csv_source(spark, scratch, "expenses").orderBy("expense_id").collect()
     assert rows[0].expense_id == 7 and rows[0].amount_usd == 12.5 and rows[0].category == "Cloud"
     assert rows[1].amount_usd is None and rows[1].date == "not a date"
+
+
+def test_failed_step_stops_later_steps(spark, scratch, sf0001):
+    partial = f"{scratch}/partial"
+    os.makedirs(partial)
+    for spec in FINANCE_SOURCES[:-1]:
+        shutil.copy(f"{sf0001}/{spec.name}.parquet", partial)
+    with pytest.raises(FileNotFoundError):
+        pipeline.full_refresh(spark, partial, f"{scratch}/run")
+    assert not os.path.exists(f"{scratch}/run/warehouse")
+    assert not os.path.exists(f"{scratch}/run/analysis")
+
+
+def test_csv_exports_ingest_like_parquet(spark, scratch, sf0001):
+    import pandas as pd
+    csv_dir = f"{scratch}/csv"
+    os.makedirs(csv_dir)
+    for spec in FINANCE_SOURCES:
+        pd.read_parquet(f"{sf0001}/{spec.name}.parquet").to_csv(f"{csv_dir}/{spec.name}.csv", index=False)
+    from_csv = pipeline.ingest_raw_tables(spark, csv_dir, f"{scratch}/raw_csv", fmt="csv")
+    from_parquet = pipeline.ingest_raw_tables(spark, sf0001, f"{scratch}/raw_pq")
+    assert sorted(from_csv.row_counts.collect()) == sorted(from_parquet.row_counts.collect())
