@@ -30,6 +30,9 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.ui.enabled": "false",
+    # Reports share many identical stages (cleaning, staging); keeping more
+    # compiled stage classes lets later reports skip recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
