@@ -239,10 +239,36 @@ def cleaning_audit_for(df: DataFrame, spec: SourceSpec) -> DataFrame:
     ``rows_out``: rows kept.
 
     One query: the source is scanned once for row and null counts, and
-    deduplicated once into the small pattern table of ``amount_patterns``;
-    the two one-row summaries are stacked and summed, with no join and no
-    subquery.
+    deduplicated once into the small pattern table of ``amount_patterns``.
     """
+    patterns = amount_patterns(dedup_rows(df), spec.amount_columns)
+    return _audit_from_patterns(df, spec, patterns)
+
+
+def cleaning_audit_with_output(df: DataFrame, cleaned: DataFrame, spec: SourceSpec) -> DataFrame:
+    """The same audit rows, for a source whose cleaned table is already stored.
+
+    Whether a distinct row survives the negative-amount rule depends only on
+    its amount classes, so the distinct rows split into those stored in
+    ``cleaned`` (read back with no deduplication) and those the rule dropped
+    (deduplicated on their own, usually a small share).  Their pattern tables
+    add up to the pattern table of all distinct rows, which spares a second
+    full deduplication of the source.
+    """
+    amounts = list(spec.amount_columns)
+    if not amounts:
+        return _audit_from_patterns(df, spec, amount_patterns(cleaned, amounts))
+    keep = negative_rule(df, amounts).keep_condition()
+    dropped = dedup_rows(df.filter(~F.coalesce(keep, F.lit(False))))
+    parts = amount_patterns(cleaned, amounts).unionByName(amount_patterns(dropped, amounts))
+    patterns = parts.groupBy(*amounts).agg(F.sum("_rows").alias("_rows"))
+    return _audit_from_patterns(df, spec, patterns)
+
+
+def _audit_from_patterns(df: DataFrame, spec: SourceSpec, patterns: DataFrame) -> DataFrame:
+    """Audit rows from the source (row and null counts) and the pattern
+    table of its distinct rows; the two one-row summaries are stacked and
+    summed, with no join."""
     name = spec.name
     fields = df.schema.fields
     amounts = list(spec.amount_columns)
@@ -252,7 +278,7 @@ def cleaning_audit_for(df: DataFrame, spec: SourceSpec) -> DataFrame:
     from_scan = df.agg(
         F.count(F.lit(1)).alias("n_in"), has_nulls.cast("long").alias("null_columns"),
         zero.alias("n_distinct"), zero.alias("rows_out"), *[zero.alias(c) for c in amounts])
-    ruled = rule_over_patterns(amount_patterns(dedup_rows(df), amounts), amounts)
+    ruled = rule_over_patterns(patterns, amounts)
     from_patterns = ruled.agg(
         zero.alias("n_in"), zero.alias("null_columns"),
         F.sum("_rows").cast("long").alias("n_distinct"),

@@ -10,12 +10,13 @@ wrote in the same call.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import checks
-from ledgerflow.operators.cleaning import clean_source, cleaning_audit
+from ledgerflow.operators.cleaning import clean_source, cleaning_audit_with_output
 from ledgerflow.plans.model import KPI_VIEWS, MART_TABLES, STAGING_TABLES, Analysis, FinanceModel
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.readers import read_sources
@@ -49,13 +50,15 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str, raw_dir: str,
 
     All six sources are checked first, so a missing one stops the job with
     an error naming it before any raw table is replaced.  The cleaning audit
-    is written beside the raw tables.
+    is written beside the raw tables; it reads them back instead of
+    deduplicating each source a second time.
     """
     sources = read_sources(spark, source_dir, fmt)
-    outputs = {spec.raw_table: clean_source(sources[spec.name], spec) for spec in FINANCE_SOURCES}
-    outputs["cleaning_audit"] = cleaning_audit(sources, FINANCE_SOURCES)
-    write_tables(outputs, raw_dir)
+    write_tables({spec.raw_table: clean_source(sources[spec.name], spec) for spec in FINANCE_SOURCES},
+                 raw_dir)
     written = {s.raw_table: read_table(spark, raw_dir, s.raw_table) for s in FINANCE_SOURCES}
+    audit = [cleaning_audit_with_output(sources[s.name], written[s.raw_table], s) for s in FINANCE_SOURCES]
+    write_table(reduce(DataFrame.unionByName, audit), raw_dir, "cleaning_audit")
     return IngestResult(_row_counts(spark, written), read_table(spark, raw_dir, "cleaning_audit"))
 
 

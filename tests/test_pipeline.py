@@ -94,3 +94,9 @@ def test_csv_exports_ingest_like_parquet(spark, scratch, sf0001):
     from_csv = pipeline.ingest_raw_tables(spark, csv_dir, f"{scratch}/raw_csv", fmt="csv")
     from_parquet = pipeline.ingest_raw_tables(spark, sf0001, f"{scratch}/raw_pq")
     assert sorted(from_csv.row_counts.collect()) == sorted(from_parquet.row_counts.collect())
+
+
+def test_ingest_audit_equals_standalone_audit(spark, scratch, sf001):
+    from ledgerflow import jobs
+    result = pipeline.ingest_raw_tables(spark, sf001, f"{scratch}/raw")
+    assert sorted(result.audit.collect()) == sorted(jobs.source_cleaning_audit(spark, sf001).collect())
