@@ -67,6 +67,7 @@ def test_dedup_treats_nulls_and_nans_as_equal(spark):
 
 
 def test_date_text_rules(spark):
+    # Deliberately malformed date text, made up for the test.
     texts = ["2024-03-05", "2024-03-05 10:11:12", "", "N/A", "unknown", "not a date",
              "0000-00-00", "31/12/2024", "2024-02-30", "2024-13-01", None, "2024-02-29"]
     df = spark.createDataFrame([(t,) for t in texts], "d string")
