@@ -29,11 +29,6 @@ def date_key(col: Column | str) -> Column:
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
 
 
-def key_to_date(col: Column | str) -> Column:
-    """Inverse of :func:`date_key`."""
-    return F.to_date(_col(col).cast("string"), "yyyyMMdd")
-
-
 def quarter_label(col: Column | str) -> Column:
     """``Q1`` to ``Q4`` for a date."""
     return F.concat(F.lit("Q"), F.quarter(_col(col)).cast("string"))

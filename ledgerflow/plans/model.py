@@ -16,7 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import analysis, checks, kpis, marts, staging
+from ledgerflow.operators import analysis, kpis, marts, staging
 from ledgerflow.operators.cleaning import clean_source
 from ledgerflow.operators.marts import CALENDAR_END, CALENDAR_START
 from ledgerflow.session import shared_dir
@@ -246,6 +246,3 @@ class Analysis:
     def outlook(self) -> DataFrame:
         return analysis.outlook_rows(self.forecasts, self.trends)
 
-
-def check_results(model: FinanceModel) -> DataFrame:
-    return checks.quality_checks(model.spark, model.check_tables())

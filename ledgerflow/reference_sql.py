@@ -21,10 +21,6 @@ def _parse(col: str) -> str:
             f"['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) AS TIMESTAMP) END")
 
 
-def _label(col: str) -> str:
-    return f"upper(trim({col}, ' '))"
-
-
 def _key(col: str) -> str:
     return f"CAST(year({col}) * 10000 + month({col}) * 100 + day({col}) AS INTEGER)"
 
