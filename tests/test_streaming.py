@@ -42,3 +42,22 @@ def test_stream_expenses_equals_batch(spark, scratch, sf001):
     got = streams.stream_monthly_expenses(spark, f"{scratch}/in", f"{scratch}/state", f"{scratch}/ckpt",
                                           max_files_per_trigger=1)
     assert canonical(got.collect()) == canonical(jobs.expenses_per_month(spark, sf001).collect())
+
+
+def test_streams_resume_when_more_files_arrive(spark, scratch, sf001):
+    import shutil
+    split_into_files(f"{sf001}/txns.parquet", f"{scratch}/all", 4)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    parts = sorted(os.listdir(f"{scratch}/all"))
+    for name in parts[:2]:
+        shutil.copy(f"{scratch}/all/{name}", landing)
+    kw = dict(max_files_per_trigger=1)
+    streams.stream_dedup_transactions(spark, landing, f"{scratch}/dedup", f"{scratch}/ck1", **kw)
+    streams.stream_monthly_revenue(spark, landing, f"{scratch}/state", f"{scratch}/ck2", **kw)
+    for name in parts[2:]:
+        shutil.copy(f"{scratch}/all/{name}", landing)
+    dedup = streams.stream_dedup_transactions(spark, landing, f"{scratch}/dedup", f"{scratch}/ck1", **kw)
+    revenue = streams.stream_monthly_revenue(spark, landing, f"{scratch}/state", f"{scratch}/ck2", **kw)
+    assert canonical(dedup.collect()) == canonical(jobs.deduplicated_transactions(spark, sf001).collect())
+    assert canonical(revenue.collect()) == canonical(jobs.revenue_per_month(spark, sf001).collect())
