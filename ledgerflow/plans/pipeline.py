@@ -82,8 +82,9 @@ def warehouse_build(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     checks, then publish the six KPI views as temporary views.
 
     Each layer reads the layer below as written, so marts are built from the
-    stored staging tables and views from the stored marts.  In ``strict``
-    mode a failed check raises before any view is published; in ``report``
+    stored staging tables and views from the stored marts.  The check
+    results are always stored (``quality_checks``); in ``strict`` mode a
+    failed check then raises before any view is published, in ``report``
     mode the build goes on.  Views are computed on read.
     """
     raw = read_raw_tables(spark, raw_dir)
@@ -94,8 +95,14 @@ def warehouse_build(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     write_tables({name: layered.table(name) for name in MART_TABLES}, warehouse_dir)
     built.update({name: read_table(spark, warehouse_dir, name) for name in MART_TABLES})
     model = FinanceModel(spark, raw, tables=built)
-    gate = checks.quality_gate(spark, model.check_tables(), mode=mode)
+    if mode not in ("strict", "report"):
+        raise ValueError(f"unknown gate mode: {mode}")
+    gate = checks.quality_gate(spark, model.check_tables(), mode="report")
     write_table(gate.results, warehouse_dir, "quality_checks")
+    if mode == "strict" and gate.failed:
+        listing = ", ".join(f"{t}.{c} {k} ({n})" for t, c, k, n in gate.failed)
+        raise checks.QualityGateError(
+            f"{len(gate.failed)} data checks failed, views not published: {listing}")
     for view in KPI_VIEWS:
         model.table(view).createOrReplaceTempView(view)
     objects = {name: built[name] for name in STAGING_TABLES + MART_TABLES}

@@ -48,6 +48,7 @@ def test_warehouse_strict_mode_stops_before_views(spark, scratch, sf0001):
     with pytest.raises(QualityGateError):
         pipeline.warehouse_build(spark, raw_dir, f"{scratch}/wh", mode="strict")
     assert not spark.catalog.tableExists("monthly_fcf")
+    assert spark.read.parquet(f"{scratch}/wh/quality_checks").count() == 60
     result = pipeline.warehouse_build(spark, raw_dir, f"{scratch}/wh", mode="report")
     counts = {r.table_name: r.row_count for r in result.row_counts.collect()}
     assert len(counts) == 19 and counts["dim_date"] == 366
