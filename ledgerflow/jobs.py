@@ -231,7 +231,10 @@ def revenue_per_currency(spark, data_dir):
 
 # ------------------------------------------------------------------ analysis
 
-def _analysis(spark, data_dir, names=ALL_ANALYSIS, stored: bool = False) -> Analysis:
+def _analysis(spark, data_dir, names=ALL_ANALYSIS, stored: bool = True) -> Analysis:
+    """The analysis over the three KPI views.  The views are small monthly
+    aggregates; computing them as three concurrent jobs and storing them is
+    cheaper than planning all three pipelines inside every analysis plan."""
     return Analysis.of(_model(spark, data_dir, names), stored=stored)
 
 
@@ -256,15 +259,15 @@ def series_forecasts(spark, data_dir):
 
 
 def forecast_margin(spark, data_dir):
-    return _analysis(spark, data_dir, stored=True).margin
+    return _analysis(spark, data_dir).margin
 
 
 def analysis_digest(spark, data_dir):
-    return _analysis(spark, data_dir, stored=True).digest
+    return _analysis(spark, data_dir).digest
 
 
 def analysis_outlook(spark, data_dir):
-    return _analysis(spark, data_dir, stored=True).outlook
+    return _analysis(spark, data_dir).outlook
 
 
 def revenue_trend_per_country(spark, data_dir):
