@@ -2,9 +2,11 @@
 and the folder holding the source exports, and returning a DataFrame.
 
 Each function reads only the sources it needs, so Spark scans nothing
-else.  Reports that write tables (ingest, warehouse build, quarantine,
-streams) put them in a fresh folder under the session's shared checkpoint
-folder and return what they wrote, read back.
+else.  Reports that write tables (ingest, warehouse build, full refresh,
+quarantine) are the ``*_job`` functions of ``ledgerflow.plans.pipeline``, and
+the streams those of ``ledgerflow.streaming.streams``; they write to a fresh
+folder under the session's shared checkpoint folder and return what they
+wrote, read back.
 """
 
 from __future__ import annotations
