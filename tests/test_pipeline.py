@@ -101,3 +101,16 @@ def test_ingest_audit_equals_standalone_audit(spark, scratch, sf001):
     from ledgerflow import jobs
     result = pipeline.ingest_raw_tables(spark, sf001, f"{scratch}/raw")
     assert sorted(result.audit.collect()) == sorted(jobs.source_cleaning_audit(spark, sf001).collect())
+
+
+def test_csv_quoted_text_round_trips(spark, scratch):
+    import pandas as pd
+    # Provider names made up for the test, with commas, quotes and accents.
+    frame = pd.DataFrame({
+        "expense_id": [1, 2], "date": ["2024-05-01", "2024-05-02"],
+        "provider": ['Cóndor, "Datos" S.A.', "Logística Norte SpA"],
+        "category": ["Cloud", "Legal"], "amount_usd": [10.5, 20.25], "country": ["Chile", "Perú"]})
+    frame.to_csv(f"{scratch}/expenses.csv", index=False)
+    rows = read_csv_source(spark, scratch, "expenses").orderBy("expense_id").collect()
+    assert [r.provider for r in rows] == list(frame.provider)
+    assert [r.amount_usd for r in rows] == [10.5, 20.25]
