@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import analysis, kpis, marts, staging
@@ -208,9 +209,15 @@ class Analysis:
 
     @classmethod
     def from_views(cls, spark: SparkSession) -> "Analysis":
-        """Read the published views whole, by name."""
-        return cls(spark.table("monthly_revenue"), spark.table("monthly_expenses"),
-                   spark.table("monthly_mrr"))
+        """Read the published views whole, by name; a missing view raises
+        ``RuntimeError`` naming it."""
+        views = []
+        for name in ("monthly_revenue", "monthly_expenses", "monthly_mrr"):
+            try:
+                views.append(spark.table(name))
+            except AnalysisException as exc:
+                raise RuntimeError(f"view '{name}' is not published; build the warehouse first") from exc
+        return cls(*views)
 
     @cached_property
     def series(self) -> DataFrame:

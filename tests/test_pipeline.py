@@ -114,3 +114,11 @@ def test_csv_quoted_text_round_trips(spark, scratch):
     rows = read_csv_source(spark, scratch, "expenses").orderBy("expense_id").collect()
     assert [r.provider for r in rows] == list(frame.provider)
     assert [r.amount_usd for r in rows] == [10.5, 20.25]
+
+
+def test_reading_unpublished_views_names_them(spark):
+    from ledgerflow.plans.model import Analysis
+    for view in ("monthly_revenue", "monthly_expenses", "monthly_mrr"):
+        spark.catalog.dropTempView(view)
+    with pytest.raises(RuntimeError, match="monthly_revenue"):
+        Analysis.from_views(spark)
