@@ -6,10 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
 # Bytes of text handled at once.  It bounds the temporary arrays of a task;
 # a single longer text is still handled whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -28,16 +30,45 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """The texts in order, in pieces of about ``limit`` bytes."""
-    _, offsets = utf8(texts)
+def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The texts or byte strings in order, in pieces of about ``limit`` bytes."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
-    while start < len(texts):
-        end = int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1
-        end = min(max(end, start + 1), len(texts))
-        yield texts.slice(start, end - start)
+    while start < len(values):
+        before = upto[start - 1] if start else 0
+        end = min(max(int(np.searchsorted(upto, before + limit, side="right")), start + 1), len(values))
+        yield values.slice(start, end - start)
         start = end
 
 
 def binary_array(values: list[bytes | None]) -> pa.Array:
     return pa.array(values, type=pa.binary())
+
+
+_IS_SPACE = np.zeros(256, bool)
+_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a word begins at each byte; a word is a run without ASCII white space inside one text."""
+    word = ~_IS_SPACE[data]
+    starts = word.copy()
+    starts[1:] &= ~word[:-1]
+    begin = offsets[:-1][offsets[:-1] < offsets[1:]]
+    starts[begin] = word[begin]
+    return starts
+
+
+def word_counter():
+    """A column function: the number of words of a text, 0 for null."""
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            out = []
+            for texts in slices(batch):
+                data, offsets = utf8(texts)
+                upto = np.concatenate([[0], np.cumsum(word_starts(data, offsets))])
+                out.append(np.diff(upto[offsets]))
+            yield pa.array(np.concatenate(out) if out else np.zeros(0, np.int64), pa.int64())
+
+    return count

@@ -30,7 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Distinct words whose ids a worker process remembers between batches.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
+# Words that one recursive query contracts; it bounds the query's memory.
+QUERY_WORDS = 16_384
 # Words of more bytes contract all pairs of the lowest rank in one step.
 LONG_WORD = 48
 
@@ -133,7 +135,7 @@ class Codec:
                 if left is not None and right is not None:
                     merges.append((left, right, rank))
                     early |= {part for part in (left, right) if part > rank}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         a, b, merged = np.array(merges, np.int32).reshape(-1, 3).T
         self._store("merges", a=np.ascontiguousarray(a), b=np.ascontiguousarray(b), merged=np.ascontiguousarray(merged))
         self._store("early", t=np.array(sorted(early), np.int32))
@@ -187,7 +189,9 @@ class Codec:
             else:
                 (short if len(data) <= LONG_WORD else long).append((word, data))
         for query, part in ((_SHORT, short), (_LONG, long)):
-            ids.update(zip((w for w, _ in part), self._contract(query, [d for _, d in part])))
+            for begin in range(0, len(part), QUERY_WORDS):
+                some = part[begin:begin + QUERY_WORDS]
+                ids.update(zip((w for w, _ in some), self._contract(query, [d for _, d in some])))
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -258,8 +262,8 @@ def decoder(spark: SparkSession, ranks: bytes):
         codec = Codec.of(shared.value)
         for batch in batches:
             out: list[bytes | None] = []
-            for begin in range(0, len(batch), 512):
-                values = batch.slice(begin, 512).to_pylist()
+            for packed in slices(batch):
+                values = packed.to_pylist()
                 found = iter(codec.decode([v for v in values if v is not None]))
                 out += [None if v is None else next(found) for v in values]
             yield binary_array(out)
