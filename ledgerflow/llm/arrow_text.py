@@ -59,6 +59,34 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return starts
 
 
+# A word's hash is a polynomial over random numbers for its bytes; the tables
+# fold A-Z to a-z.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_OF_BYTE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+_OF_BYTE[65:91] = _OF_BYTE[97:123]
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers evenly."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word without regard to ASCII case, and the n + 1 offsets of the texts in them."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts = word_starts(data, offsets)
+    powers = np.cumprod(np.full(len(data), _BASE))
+    terms = np.where(_IS_SPACE[data], np.uint64(0), _OF_BYTE[data]) * powers
+    at = np.flatnonzero(starts)
+    sums = np.add.reduceat(terms, at) if len(at) else np.zeros(0, np.uint64)
+    back = np.cumprod(np.full(len(data), _BASE_INVERSE))[at]
+    return mixed(sums * back), np.concatenate([[0], np.cumsum(starts)])[offsets]
+
+
 def word_counter():
     """A column function: the number of words of a text, 0 for null."""
     @F.arrow_udf("long")

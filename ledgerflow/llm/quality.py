@@ -1,8 +1,8 @@
 """A quality classifier trained by co-training two views of a document.
 
 The content view sees the byte n-grams of the text, the page view its
-metadata (source, language, length) and layout (lines, and shares of kinds of
-characters).  Each view labels the unlabelled documents it is most sure of for
+metadata (source, language, length) and layout (lines, shares of kinds of
+characters, repeated words).  Each view labels the unlabelled documents it is most sure of for
 the other view, over several rounds.  The calibrated views together then score
 every document.
 
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrow_text import slices
+from ledgerflow.llm.arrow_text import slices, word_hashes
 from ledgerflow.llm.ngram_weights import Ngrams, padded
 
 # About so many documents are sampled of those with and without a label.
@@ -43,10 +43,13 @@ def content_view(data: np.ndarray, offsets: np.ndarray) -> Ngrams:
 
 
 def page_view(data: np.ndarray, offsets: np.ndarray, source: list, lang: list) -> np.ndarray:
-    """A row per document: log length, shares of kinds of bytes, and slots of its source and language."""
+    """A row per document: log length, shares of kinds of bytes and of repeated words, and slots of its source and language."""
     size = np.maximum(np.diff(offsets), 1)
     shares = [np.diff(np.concatenate([[0], np.cumsum(_KIND[:, k][data], dtype=np.float64)])[offsets]) / size
               for k in range(_KIND.shape[1])]
+    words, begin = word_hashes(data, offsets)
+    again = np.concatenate([[0], np.cumsum(np.append(False, words[1:] == words[:-1]))])[begin] if len(words) else begin
+    shares.append(np.diff(again) / np.maximum(np.diff(begin), 1))
     names = np.zeros((len(size), 2 * NAMES))
     for k, values in enumerate((source, lang)):
         names[np.arange(len(size)), [k * NAMES + crc32(repr(v).encode()) % NAMES for v in values]] = 1
@@ -62,11 +65,11 @@ class View:
     bias: float
 
     @staticmethod
-    def fit(features: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 25) -> View:
-        """Newton steps on few features; both classes weigh the same."""
+    def fit(features: np.ndarray, labels: np.ndarray, penalty: float, balanced: bool = True, steps: int = 25) -> View:
+        """Newton steps on few features; if ``balanced``, both classes weigh the same."""
         mean, spread = features.mean(0), features.std(0) + 1e-6
         x = np.column_stack([(features - mean) / spread, np.ones(len(features))]).astype(np.float64)
-        weigh = np.where(labels, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
+        weigh = np.where(labels, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9)) if balanced else np.ones(len(x))
         w = np.zeros(x.shape[1])
         ridge = np.full(len(w), penalty * len(x))
         ridge[-1] = 1e-6
@@ -128,7 +131,7 @@ def co_train(content: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds:
             own[1 - k][rows] = given
     judged = apart if len({*labels[apart]}) > 1 else train
     both = np.stack([fitted[k].logits(views[k][judged]) for k in range(2)], 1)
-    return QualityModel(*fitted, View.fit(both, labels[judged] == 1, 0.01))
+    return QualityModel(*fitted, View.fit(both, labels[judged] == 1, 0.001, balanced=False))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:

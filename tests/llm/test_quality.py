@@ -16,7 +16,7 @@ def test_accuracy_on_unseen_labels(spark, data_root):
     truth = [(r.quality, keep[r.doc_id]) for r in labels.where(unseen).collect() if r.doc_id in texts]
     for value in (0, 1):
         judged = [kept for given, kept in truth if given == value]
-        assert sum(kept == value for kept in judged) / len(judged) > 0.95, value
+        assert sum(kept == value for kept in judged) / len(judged) > 0.97, value
 
 
 def test_odd_inputs(spark):
