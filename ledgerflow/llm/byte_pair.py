@@ -36,24 +36,25 @@ QUERY_WORDS = 16_384
 # Words of more bytes contract all pairs of the lowest rank in one step.
 LONG_WORD = 48
 
-# A word's rows carry their position, token and the next token.  The pair at
-# b.p contracts into the row after it; positions stay dense.
+# A row's key k is its word and, in the last bits, its position; with it are its
+# token and the next token.  The pair at b.k contracts into the row after it, and
+# positions stay dense.
 _SHORT = """
 WITH RECURSIVE step(i, k, t, n) AS (
-  SELECT 0, k, t, lead(t) OVER (PARTITION BY k >> 32 ORDER BY k) FROM start
+  SELECT 0, k, t, lead(t) OVER (PARTITION BY k >> 6 ORDER BY k) FROM start
   UNION ALL
-  SELECT i + 1, s.k - (s.k > b.k)::BIGINT,
+  SELECT i + 1, s.k - (s.k > b.k)::INT,
          CASE WHEN s.k = b.k + 1 THEN b.t ELSE s.t END,
          CASE WHEN s.k = b.k - 1 THEN b.t ELSE s.n END
   FROM step s JOIN (
-    SELECT w, (w << 32) | (first_pair & 4294967295) k, (first_pair >> 32)::INT t
-    FROM (SELECT s.k >> 32 w, min((m.merged::BIGINT << 32) | (s.k & 4294967295)) first_pair
+    SELECT w, (w << 6) | (first_pair & 63) k, first_pair >> 6 t
+    FROM (SELECT s.k >> 6 w, min((m.merged << 6) | (s.k & 63)) first_pair
           FROM step s JOIN merges m ON m.a = s.t AND m.b = s.n GROUP BY 1)
-  ) b ON b.w = s.k >> 32
+  ) b ON b.w = s.k >> 6
   WHERE s.k <> b.k
 )
 SELECT s.k, s.t FROM step s
-JOIN (SELECT k >> 32 w, max(i) i FROM step GROUP BY 1) l ON l.w = s.k >> 32 AND l.i = s.i
+JOIN (SELECT k >> 6 w, max(i) i FROM step GROUP BY 1) l ON l.w = s.k >> 6 AND l.i = s.i
 ORDER BY s.k
 """
 
@@ -124,7 +125,19 @@ class Codec:
     def __init__(self, content: bytes):
         pairs = (line.split() for line in content.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         self.split = regex.compile(SPLIT_PATTERN)
+        self.first: dict[str, bytes] = {}
+        self.after_space: dict[str, bytes] = {}
+        self.ready: set = set()
+
+    def _once(self, prepare) -> None:
+        """Most workers only encode or only decode, so tables are made on first use."""
+        if prepare not in self.ready:
+            self.ready.add(prepare)
+            prepare()
+
+    def _for_encoding(self) -> None:
         self.of_byte = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         merges, early = [], set()
         self.adjacent = np.zeros(65536, bool)  # byte pairs that some token holds side by side
@@ -135,21 +148,20 @@ class Codec:
                 if left is not None and right is not None:
                     merges.append((left, right, rank))
                     early |= {part for part in (left, right) if part > rank}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         a, b, merged = np.array(merges, np.int32).reshape(-1, 3).T
         self._store("merges", a=np.ascontiguousarray(a), b=np.ascontiguousarray(b), merged=np.ascontiguousarray(merged))
         self._store("early", t=np.array(sorted(early), np.int32))
+
+    def _for_decoding(self) -> None:
         self._store("vocabulary", t=np.array(list(self.ranks.values()), np.int32),
                     s=[token.decode("latin-1") for token in self.ranks])
-        self.first: dict[str, bytes] = {}
-        self.after_space: dict[str, bytes] = {}
 
     def _store(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def _contract(self, query: str, words: list[bytes]) -> list[bytes]:
+    def _contract(self, long: bool, words: list[bytes]) -> list[bytes]:
         """The packed ids of each word, by the recursive query."""
         if not words:
             return []
@@ -163,12 +175,13 @@ class Codec:
         cut[ends[:-1]] = True
         part = np.cumsum(cut) - 1
         at = np.flatnonzero(cut)
-        keys = (part << 32) | (np.arange(len(data)) - at[part])
+        bits, kind, query = (32, np.int64, _LONG) if long else (6, np.int32, _SHORT)
+        keys = ((part << bits) | (np.arange(len(data)) - at[part])).astype(kind)
         self.db.register("start", pa.table({"k": keys, "t": self.of_byte[data]}))
         out = self.db.sql(query).to_arrow_table()
         self.db.unregister("start")
         ids = out["t"].to_numpy().astype("<u4")
-        counts = np.bincount(out["k"].to_numpy() >> 32, minlength=len(at))
+        counts = np.bincount(out["k"].to_numpy() >> bits, minlength=len(at))
         upto = np.concatenate([[0], np.cumsum(counts)])
         last = np.append(part[ends[:-1]], len(at))
         ends_at = (upto[last] * 4).tolist()
@@ -188,10 +201,10 @@ class Codec:
                 ids[word] = rank.to_bytes(4, "little")
             else:
                 (short if len(data) <= LONG_WORD else long).append((word, data))
-        for query, part in ((_SHORT, short), (_LONG, long)):
+        for is_long, part in ((False, short), (True, long)):
             for begin in range(0, len(part), QUERY_WORDS):
                 some = part[begin:begin + QUERY_WORDS]
-                ids.update(zip((w for w, _ in some), self._contract(query, [d for _, d in some])))
+                ids.update(zip((w for w, _ in some), self._contract(is_long, [d for _, d in some])))
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -201,6 +214,7 @@ class Codec:
         pattern, so texts are first cut there, and only chunks not seen
         before go through the pattern.
         """
+        self._once(self._for_encoding)
         if len(self.first) + len(self.after_space) > CACHED_WORDS:
             self.first, self.after_space = {}, {}
         cut = []
@@ -219,6 +233,7 @@ class Codec:
 
     def decode(self, packed: list[bytes]) -> list[bytes]:
         """The bytes that each text's packed ids stand for."""
+        self._once(self._for_decoding)
         ids = np.frombuffer(b"".join(packed), "<u4").astype(np.int32)
         counts = np.fromiter((len(p) // 4 for p in packed), np.int64, len(packed))
         self.db.register("tokens", pa.table({
