@@ -32,8 +32,8 @@ from ledgerflow.llm.arrow_text import mixed, slices, utf8, word_hashes
 from ledgerflow.llm.components import components
 from ledgerflow.session import new_work_dir
 
-WORDS = 4
-PERCENT = 85
+WORDS = 5
+PERCENT = 80
 # A set shares at least this part of its shingles, in per cent, within its first lists.
 SHARED_PERCENT = 6
 # Rows that one list entry costs over all steps, in rows of an enumerated subset.
@@ -247,5 +247,5 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of similar documents over all documents."""
-    return similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Groups of all documents that share at least 85 % of their four-word shingles."""
+    return similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), words=4, percent=85)

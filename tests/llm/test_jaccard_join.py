@@ -51,7 +51,8 @@ def test_matches_all_pairs(spark):
     line = "a common line of several words that very many texts share "
     rows += [(1000 + i, line + " ".join(f"u{rng.randrange(10 ** 6)}" for _ in range(rng.choice([1, 3, 40])))) for i in range(150)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, name int")
-    assert sorted(map(tuple, jaccard_join.similar_groups(docs).collect())) == brute_force(rows)
+    assert sorted(map(tuple, jaccard_join.similar_groups(docs, words=4, percent=85).collect())) == brute_force(rows)
+    assert sorted(map(tuple, jaccard_join.similar_groups(docs).collect())) == brute_force(rows, 5, 80)
     assert jaccard_join.similar_groups(docs.limit(0)).count() == 0
 
 
