@@ -1,10 +1,9 @@
 """Order-independent money sums.
 
 A double sum depends on the order rows meet in, which varies with
-partitioning.  Money is summed as whole ten-thousandths in a 64-bit integer
-(exact for any realistic total, and overflow raises under ANSI mode), then
-turned back into a double, so every run and every partitioning gives the
-same figure.
+partitioning.  Money is summed as decimals with eight places, which is exact
+up to about 10^30 dollars, then turned back into a double, so every run and
+every partitioning gives the same figure.
 """
 
 from __future__ import annotations
@@ -12,19 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCALE = 10000.0
 
-
-def money_units(col: Column | str) -> Column:
+def exact_money(col: Column | str) -> Column:
+    """A money column as decimals; amounts that are not numbers give null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.rint(c * F.lit(_SCALE)).cast("long")
+    return c.try_cast("decimal(28,8)")
 
 
 def money_sum(col: Column | str) -> Column:
     """Sum of a money column; null when every value is null."""
-    return (F.sum(money_units(col)) / F.lit(_SCALE)).cast("double")
-
-
-def money_from_units(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return (c / F.lit(_SCALE)).cast("double")
+    return F.sum(exact_money(col)).cast("double")

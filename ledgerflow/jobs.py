@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import analysis, checks, cleaning, kpis, marts, questions, staging
 from ledgerflow.operators import anomalies as anomaly_ops
 from ledgerflow.operators import fx as fx_ops
+from ledgerflow.plans import pipeline
 from ledgerflow.plans.model import MART_TABLES, Analysis, FinanceModel
+from ledgerflow.session import new_work_dir
 from ledgerflow.sources.readers import read_source, read_sources
 from ledgerflow.sources.schemas import FINANCE_SOURCES, SUBSCRIPTIONS, TRANSACTIONS
 
@@ -269,7 +271,8 @@ def analysis_digest(spark, data_dir):
 
 
 def analysis_outlook(spark, data_dir):
-    return _analysis(spark, data_dir).outlook
+    """The outlook; the projected margin and the digest are written beside it."""
+    return pipeline.write_analysis(spark, _analysis(spark, data_dir), new_work_dir(spark, "outlook")).outlook
 
 
 def revenue_trend_per_country(spark, data_dir):
@@ -299,12 +302,10 @@ def spend_forecast_per_category(spark, data_dir):
 
 # ------------------------------------------------------------------ checks
 
-def _check_model(spark, data_dir, stored: bool = False) -> FinanceModel:
-    """The raw and mart tables the checks read.  With ``stored`` they are
-    computed once and kept, as the warehouse build keeps them, for the full
-    suite, which reads each table several times."""
-    model = FinanceModel.from_sources(spark, data_dir)
-    return model.materialized_raw().materialized(MART_TABLES) if stored else model
+def _check_model(spark, data_dir) -> FinanceModel:
+    """The raw and mart tables the checks read, each computed and stored once
+    as the warehouse build stores them."""
+    return FinanceModel.from_sources(spark, data_dir).materialized_raw().materialized(MART_TABLES)
 
 
 def uniqueness_checks(spark, data_dir):
@@ -326,20 +327,21 @@ def reference_checks(spark, data_dir):
 
 
 def money_type_checks(spark, data_dir):
-    model = _model(spark, data_dir, ("txns", "payments", "expenses", "subscriptions"))
-    tables = {n: model.table(n) for n in
-              ("fact_expenses", "fact_payments", "fact_subscriptions", "fact_transactions")}
+    """The types that the facts have as stored."""
+    names = ("fact_expenses", "fact_payments", "fact_subscriptions", "fact_transactions")
+    model = _model(spark, data_dir, ("txns", "payments", "expenses", "subscriptions")).materialized(names)
+    tables = {n: model.table(n) for n in names}
     return checks.check_column_type(spark, tables)
 
 
 def all_quality_checks(spark, data_dir):
     """Every declared check in report mode."""
-    model = _check_model(spark, data_dir, stored=True)
+    model = _check_model(spark, data_dir)
     return checks.quality_gate(spark, model.check_tables(), mode="report").results
 
 
 # ------------------------------------------------------------------ anomalies
 
 def unusual_expenses(spark, data_dir):
-    model = _model(spark, data_dir, SPEND)
+    model = _model(spark, data_dir, SPEND).materialized(("fact_expenses",))
     return anomaly_ops.expense_anomalies(model.fact_expenses)

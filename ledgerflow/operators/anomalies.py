@@ -4,9 +4,9 @@ An expense is unusual when its amount lies more than ``expense_z`` standard
 deviations above the mean of its category; a category's month is unusual
 when its total spend lies more than ``month_z`` standard deviations from
 that category's mean month.  Statistics are per-category aggregates (one
-row per category, partial on the map side), joined back to the rows they
-assess; the join is left to adaptive execution, which broadcasts the small
-statistics table.
+row per category, partial on the map side).  They are read first, so that the
+planner knows their size and can send them to the expenses instead of
+shuffling the expenses onto a few categories.
 """
 
 from __future__ import annotations
@@ -22,6 +22,16 @@ EXPENSE_Z = 3.0
 MONTH_Z = 2.0
 
 
+# More categories than this stay a distributed table.
+KNOWN_ROWS = 100_000
+
+
+def _of_known_size(small: DataFrame) -> DataFrame:
+    """The rows of a table as a local one, whose size the planner can see; a large table stays as it is."""
+    rows = small.limit(KNOWN_ROWS + 1).toArrow()
+    return small if rows.num_rows > KNOWN_ROWS else small.sparkSession.createDataFrame(rows)
+
+
 def expense_anomalies(fact_expenses: DataFrame, expense_z: float = EXPENSE_Z,
                       month_z: float = MONTH_Z) -> DataFrame:
     """``(kind, category, period, expense_key, amount_usd, expected_usd, z_score)``.
@@ -33,6 +43,7 @@ def expense_anomalies(fact_expenses: DataFrame, expense_z: float = EXPENSE_Z,
     rows = fact_expenses.filter(F.col("category").isNotNull() & F.col("date_key").isNotNull())
     stats = rows.groupBy("category").agg(
         F.avg("amount_usd").alias("_mean"), F.stddev_samp("amount_usd").alias("_std"))
+    stats = _of_known_size(stats)
     z = F.try_divide(F.col("amount_usd") - F.col("_mean"), F.col("_std"))
     expenses = (
         rows.join(stats, "category").withColumn("_z", z).filter(F.col("_z") > expense_z)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import analysis, kpis, marts, staging
 from ledgerflow.operators.cleaning import clean_source
 from ledgerflow.operators.marts import CALENDAR_END, CALENDAR_START
-from ledgerflow.session import shared_dir
+from ledgerflow.session import new_work_dir
 from ledgerflow.sources.readers import read_source, read_sources
 from ledgerflow.sources.schemas import FINANCE_SOURCES
 
@@ -34,17 +34,22 @@ KPI_VIEWS = ("monthly_revenue", "monthly_expenses", "monthly_mrr", "quarterly_ne
 
 
 def materialize(frames: dict[str, DataFrame], max_parallel: int = 4) -> dict[str, DataFrame]:
-    """Compute several DataFrames once each and cut their lineage.
+    """Compute several DataFrames once each and read them back as Parquet tables.
 
-    Each is checkpointed eagerly into the session's checkpoint folder (the
-    cluster's shared folder, so the data survives the loss of an executor),
-    from a few threads so that independent jobs run side by side.  Reports
-    that read one layer many times read the stored copy instead of
-    re-deriving it in every branch of a large plan.
+    They are written to the cluster's shared folder, so the data survives the
+    loss of an executor, from a few threads so that independent jobs run side
+    by side.  Reports that read one layer many times read the stored columns
+    they need instead of re-deriving the layer in every branch of a large plan.
     """
-    shared_dir(next(iter(frames.values())).sparkSession)
+    spark = next(iter(frames.values())).sparkSession
+    folder = new_work_dir(spark, "layers")
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
-        futures = {name: pool.submit(df.checkpoint, True) for name, df in frames.items()}
+        futures = {name: pool.submit(store, name, df) for name, df in frames.items()}
         return {name: fut.result() for name, fut in futures.items()}
 
 
@@ -201,11 +206,13 @@ class Analysis:
     def of(cls, model: FinanceModel, stored: bool = False) -> "Analysis":
         """The analysis of a model's views; ``stored`` computes the three views
         once (they are small aggregates) for reports that read them often."""
-        if stored:
-            views = materialize({"r": model.monthly_revenue, "e": model.monthly_expenses,
-                                 "m": model.monthly_mrr}, max_parallel=3)
-            return cls(views["r"], views["e"], views["m"])
-        return cls(model.monthly_revenue, model.monthly_expenses, model.monthly_mrr)
+        views = cls(model.monthly_revenue, model.monthly_expenses, model.monthly_mrr)
+        return views.stored() if stored else views
+
+    def stored(self) -> "Analysis":
+        """The same analysis over copies of its three small views, stored once."""
+        views = materialize({"revenue": self.monthly_revenue, "expenses": self.monthly_expenses, "mrr": self.monthly_mrr}, max_parallel=3)
+        return Analysis(views["revenue"], views["expenses"], views["mrr"])
 
     @classmethod
     def from_views(cls, spark: SparkSession) -> "Analysis":

@@ -19,7 +19,7 @@ from ledgerflow.operators import checks
 from ledgerflow.operators.cleaning import clean_source, cleaning_audit_with_output
 from ledgerflow.plans.model import KPI_VIEWS, MART_TABLES, STAGING_TABLES, Analysis, FinanceModel
 from ledgerflow.session import new_work_dir
-from ledgerflow.sources.readers import read_sources
+from ledgerflow.sources.readers import path_exists, read_sources
 from ledgerflow.sources.schemas import FINANCE_SOURCES
 from ledgerflow.sources.sinks import read_table, write_table, write_tables
 
@@ -87,6 +87,8 @@ def warehouse_build(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     failed check then raises before any view is published, in ``report``
     mode the build goes on.  Views are computed on read.
     """
+    if mode not in ("strict", "report"):
+        raise ValueError(f"unknown gate mode: {mode}")
     raw = read_raw_tables(spark, raw_dir)
     staging_model = FinanceModel(spark, raw)
     write_tables({name: staging_model.table(name) for name in STAGING_TABLES}, warehouse_dir)
@@ -95,22 +97,38 @@ def warehouse_build(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     write_tables({name: layered.table(name) for name in MART_TABLES}, warehouse_dir)
     built.update({name: read_table(spark, warehouse_dir, name) for name in MART_TABLES})
     model = FinanceModel(spark, raw, tables=built)
-    if mode not in ("strict", "report"):
-        raise ValueError(f"unknown gate mode: {mode}")
     gate = checks.quality_gate(spark, model.check_tables(), mode="report")
     write_table(gate.results, warehouse_dir, "quality_checks")
     if mode == "strict" and gate.failed:
         listing = ", ".join(f"{t}.{c} {k} ({n})" for t, c, k, n in gate.failed)
         raise checks.QualityGateError(
             f"{len(gate.failed)} data checks failed, views not published: {listing}")
-    for view in KPI_VIEWS:
-        model.table(view).createOrReplaceTempView(view)
+    publish_views(model)
     objects = {name: built[name] for name in STAGING_TABLES + MART_TABLES}
     objects.update({view: spark.table(view) for view in KPI_VIEWS})
     return WarehouseResult(_row_counts(spark, objects), read_table(spark, warehouse_dir, "quality_checks"),
                            gate.failed, model)
 
 
+def publish_views(model: FinanceModel) -> None:
+    """Make the six KPI views of a model readable by name in its session."""
+    for view in KPI_VIEWS:
+        model.table(view).createOrReplaceTempView(view)
+
+
+def publish_stored_views(spark: SparkSession, warehouse_dir: str) -> None:
+    """Publish the KPI views over a warehouse that an earlier run has stored.
+
+    A missing warehouse or table raises ``FileNotFoundError`` naming it.
+    """
+    if not path_exists(spark, warehouse_dir):
+        raise FileNotFoundError(f"warehouse not found: {warehouse_dir}")
+    for name in MART_TABLES:
+        if not path_exists(spark, f"{warehouse_dir}/{name}"):
+            raise FileNotFoundError(f"the warehouse lacks table '{name}': {warehouse_dir}")
+    publish_views(FinanceModel(spark, {}, tables={name: read_table(spark, warehouse_dir, name) for name in MART_TABLES}))
+
+
 # ------------------------------------------------------------------ analysis
 
 @dataclass
@@ -123,7 +141,10 @@ class OutlookResult:
 def financial_outlook(spark: SparkSession, out_dir: str) -> OutlookResult:
     """Read the three published KPI views whole and write the outlook, the
     projected margin and the digest."""
-    step = Analysis.from_views(spark)
+    return write_analysis(spark, Analysis.from_views(spark).stored(), out_dir)
+
+
+def write_analysis(spark: SparkSession, step: Analysis, out_dir: str) -> OutlookResult:
     write_tables({"financial_outlook": step.outlook, "projected_margin": step.margin,
                   "financial_digest": step.digest}, out_dir)
     return OutlookResult(read_table(spark, out_dir, "financial_outlook"),
@@ -164,6 +185,17 @@ def warehouse_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_build(spark, f"{work}/raw", f"{work}/warehouse", mode="report").row_counts
 
 
+def stored_warehouse_outlook_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse, then run the analysis alone on it in a new session."""
+    work = new_work_dir(spark, "stored-warehouse")
+    ingest_raw_tables(spark, data_dir, f"{work}/raw")
+    warehouse_build(spark, f"{work}/raw", f"{work}/warehouse", mode="report")
+    later = spark.newSession()
+    publish_stored_views(later, f"{work}/warehouse")
+    financial_outlook(later, f"{work}/analysis")
+    return read_table(spark, f"{work}/analysis", "financial_outlook")
+
+
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh(spark, data_dir, new_work_dir(spark, "refresh")).outlook
 
@@ -171,4 +203,5 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_orphan_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = FinanceModel.from_source(
         spark, data_dir, ("txns", "payments", "expenses", "customers", "subscriptions"))
+    model = model.materialized(("dim_customers", "fact_expenses", "fact_payments", "fact_subscriptions", "fact_transactions"))
     return quarantine_orphan_rows(spark, model, new_work_dir(spark, "quarantine"))

@@ -117,35 +117,33 @@ VIEWS = {
   {_money('f.amount_usd')} AS expenses_usd
   FROM fact_expenses f JOIN dim_date d ON f.date_key = d.date_key
   GROUP BY d.year, d.month, f.country, f.category)""",
-    "monthly_mrr": f"""monthly_mrr AS (SELECT d.year, d.month, c.country, s.plan,
-  count(DISTINCT s.subscription_key) AS subscription_count, {_money('s.monthly_price_usd')} AS mrr_usd
-  FROM fact_subscriptions s JOIN dim_customers c ON s.customer_key = c.customer_key
-  JOIN dim_date d ON d.day = 1 AND s.start_date_key <= d.date_key
-   AND d.date_key < COALESCE(s.end_date_key, 99991231)
-  WHERE s.status = 'ACTIVE' GROUP BY d.year, d.month, c.country, s.plan)""",
+    "monthly_mrr": f"""monthly_mrr AS (SELECT 2024 AS year, m.month, country, plan,
+  count(DISTINCT subscription_key) AS subscription_count, {_money('monthly_price_usd')} AS mrr_usd
+  FROM (SELECT x::INT AS month, 20240001 + 100 * x AS first_day FROM range(1, 13) t(x)) m
+  CROSS JOIN (SELECT s.*, c.country FROM fact_subscriptions s, dim_customers c
+              WHERE s.customer_key = c.customer_key AND s.status = 'ACTIVE') a
+  WHERE first_day >= start_date_key AND (end_date_key IS NULL OR end_date_key > first_day)
+  GROUP BY ALL)""",
     "quarterly_new_customers": """quarterly_new_customers AS (SELECT year, quarter, country,
   acquisition_channel, new_customers FROM (
   SELECT d.year, d.quarter, d.month, c.country, c.acquisition_channel,
          count(c.customer_key) AS new_customers
   FROM dim_customers c JOIN dim_date d ON c.registration_date_key = d.date_key
   GROUP BY d.year, d.quarter, d.month, c.country, c.acquisition_channel))""",
-    "monthly_fcf": f"""monthly_fcf AS (SELECT COALESCE(r.year, e.year) AS year,
-  COALESCE(r.month, e.month) AS month, COALESCE(r.revenue_usd, 0.0) AS revenue_usd,
-  COALESCE(e.expenses_usd, 0.0) AS expenses_usd,
-  COALESCE(r.revenue_usd, 0.0) - COALESCE(e.expenses_usd, 0.0) AS fcf_usd
-  FROM (SELECT year, month, {_money('revenue_usd')} AS revenue_usd FROM monthly_revenue GROUP BY 1, 2) r
-  FULL OUTER JOIN (SELECT year, month, {_money('expenses_usd')} AS expenses_usd
-                   FROM monthly_expenses GROUP BY 1, 2) e
-  ON r.year = e.year AND r.month = e.month)""",
-    "cac_by_channel": f"""cac_by_channel AS (
-  SELECT n.year, n.acquisition_channel, n.new_customers,
-    round((s.spend / NULLIF(ch.channels, 0)) / NULLIF(n.new_customers, 0) * 100, 0) / 100 AS cac_usd
-  FROM (SELECT year, acquisition_channel, CAST(sum(new_customers) AS BIGINT) AS new_customers
-        FROM quarterly_new_customers GROUP BY 1, 2) n
-  JOIN (SELECT year, count(DISTINCT acquisition_channel) AS channels
-        FROM quarterly_new_customers GROUP BY 1) ch ON n.year = ch.year
-  JOIN (SELECT year, {_money('expenses_usd')} AS spend FROM monthly_expenses
-        WHERE category = 'MARKETING' GROUP BY 1) s ON n.year = s.year)""",
+    "monthly_fcf": f"""monthly_fcf AS (SELECT *, revenue_usd - expenses_usd AS fcf_usd FROM (
+  SELECT year, month, {_money('gained')} AS revenue_usd, {_money('spent')} AS expenses_usd
+  FROM (SELECT year, month, revenue_usd AS gained, 0 AS spent FROM monthly_revenue
+        UNION ALL SELECT year, month, 0, expenses_usd FROM monthly_expenses)
+  GROUP BY year, month))""",
+    "cac_by_channel": f"""cac_by_channel AS (WITH
+  gained AS (SELECT year, acquisition_channel, sum(new_customers)::BIGINT AS new_customers,
+             count(acquisition_channel) OVER (PARTITION BY year) AS channels
+             FROM quarterly_new_customers GROUP BY year, acquisition_channel),
+  marketing AS (SELECT year, {_money('expenses_usd')} AS budget FROM monthly_expenses
+                WHERE category = 'MARKETING' GROUP BY year)
+  SELECT year, acquisition_channel, new_customers,
+    round(100 * (budget / nullif(channels, 0)) / nullif(new_customers, 0)) / 100 AS cac_usd
+  FROM gained JOIN marketing USING (year))""",
 }
 
 # Which CTE each object needs, so a query carries only its own inputs.

@@ -8,7 +8,6 @@ several tasks instead of one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,8 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir``.  Only when the session names
-    none (a local test run) is a fresh local folder made and registered as
-    the checkpoint folder.
+    none and runs on one machine is a fresh local folder made and registered
+    as the checkpoint folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -69,14 +68,12 @@ def shared_dir(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
+    if not sc.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A folder of its own for one run of ``job`` under the shared folder."""
-    base = shared_dir(spark)
-    path = f"{base}/ledgerflow/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder for one run of ``job`` under the shared folder; writers create it."""
+    return f"{shared_dir(spark)}/ledgerflow/{job}-{uuid.uuid4().hex[:12]}"

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.sources.schemas import (
     FINANCE_SOURCES,
@@ -22,7 +23,7 @@ from ledgerflow.sources.schemas import (
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "#N/A", "n/a")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -37,11 +38,11 @@ def check_sources_exist(
     spark: SparkSession, data_dir: str, names: list[str], fmt: str = "parquet"
 ) -> None:
     """Raise ``FileNotFoundError`` naming the folder or the first missing source."""
-    if not _path_exists(spark, data_dir):
+    if not path_exists(spark, data_dir):
         raise FileNotFoundError(f"source folder not found: {data_dir}")
     for name in names:
         path = source_path(data_dir, name, fmt)
-        if not _path_exists(spark, path):
+        if not path_exists(spark, path):
             raise FileNotFoundError(f"missing source '{name}': {path}")
 
 
@@ -60,24 +61,30 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise
 
 
-def read_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+def read_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet", multi_line: bool = False) -> dict[str, DataFrame]:
     """All six finance sources (``fmt`` is ``parquet`` or ``csv``); fails
-    before reading if any one is missing."""
+    before reading if any one is missing.  ``multi_line`` is for CSV, see
+    ``read_csv_source``."""
     names = [spec.name for spec in FINANCE_SOURCES]
     check_sources_exist(spark, data_dir, names, fmt)
     if fmt == "csv":
-        return {name: read_csv_source(spark, data_dir, name) for name in names}
+        return {name: read_csv_source(spark, data_dir, name, multi_line) for name in names}
     if fmt != "parquet":
         raise ValueError(f"unsupported source format: {fmt}")
     return {name: read_source(spark, data_dir, name) for name in names}
 
 
-def read_csv_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_csv_source(spark: SparkSession, data_dir: str, name: str, multi_line: bool = False) -> DataFrame:
     """A CSV export with a header row, cast by column name to the declared schema.
 
     Every field is read as text so that a column's position in the file does
     not matter; missing-value tokens become null and values that do not fit
-    the declared type become null instead of failing the job.
+    the declared type become null instead of failing the job.  Whole numbers
+    may be written with a zero fraction, as some exports do where a column has
+    missing values.  A declared column that the file lacks is an error.
+
+    Set ``multi_line`` if quoted fields may hold line breaks; each file is then
+    read by one task.
     """
     spec = SOURCES_BY_NAME[name]
     path = source_path(data_dir, name, "csv")
@@ -85,16 +92,17 @@ def read_csv_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     text = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
         .csv(path)
     )
-    present = set(text.columns)
+    missing = [field.name for field in spec.schema.fields if field.name not in text.columns]
+    if missing:
+        raise ValueError(f"source '{name}' lacks columns: {', '.join(missing)} ({path})")
     cols = []
     for field in spec.schema.fields:
-        if field.name in present:
-            raw = F.col(f"`{field.name}`")
-            value = F.when(raw.isin(*MISSING_TOKENS), F.lit(None)).otherwise(raw)
-            cols.append(value.try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        raw = F.col(f"`{field.name}`")
+        value = F.when(raw.isin(*MISSING_TOKENS), F.lit(None)).otherwise(raw)
+        if isinstance(field.dataType, T.IntegralType):
+            value = F.regexp_replace(value, r"\.0*\z", "")
+        cols.append(value.try_cast(field.dataType).alias(field.name))
     return text.select(*cols)

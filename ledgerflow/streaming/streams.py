@@ -29,15 +29,17 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import date_key, parse_date_text
 from ledgerflow.functions.labels import normalize_label
-from ledgerflow.functions.money import money_from_units, money_units
+from ledgerflow.functions.money import exact_money
 from ledgerflow.operators.cleaning import negative_rule
 from ledgerflow.operators.kpis import key_month, key_year
 from ledgerflow.operators.marts import in_calendar
-from ledgerflow.session import new_work_dir
+from ledgerflow.session import DEFAULT_CONF, new_work_dir
 from ledgerflow.sources.readers import source_path
 from ledgerflow.sources.schemas import EXPENSES, TRANSACTIONS
 
 VERSION_PREFIX = "v="
+KEPT_VERSIONS = 3
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -77,13 +79,21 @@ def read_latest_version(spark: SparkSession, table_dir: str, schema: str,
 def upsert_version(spark: SparkSession, table_dir: str, keys: list[str], schema: str):
     """A ``foreachBatch`` function that merges each batch's changed groups
     into the result table under a new version named by the batch id."""
+    written: list[str] = []  # by this run; older ones go once newer ones stand
+
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # it is read twice, and its stateful stage must run once
         base = read_latest_version(spark, table_dir, schema, before=batch_id)
         same_key = reduce(lambda a, b: a & b,
                           [base[k].eqNullSafe(batch[k]) for k in keys])
         kept = base.join(batch, same_key, "left_anti")
         merged = kept.unionByName(batch.select(*base.columns))
-        merged.coalesce(1).write.mode("overwrite").parquet(_version_path(table_dir, batch_id))
+        merged.repartition(1).write.mode("overwrite").parquet(_version_path(table_dir, batch_id))
+        batch.unpersist()
+        written.append(_version_path(table_dir, batch_id))
+        while len(written) > KEPT_VERSIONS:
+            fs, old = _hadoop_fs(spark, written.pop(0))
+            fs.delete(old, True)
     return merge
 
 
@@ -106,7 +116,10 @@ def _read_stream(spark: SparkSession, path: str, schema, max_files: int | None)
     if fs.isFile(hpath):
         reader = reader.option("pathGlobFilter", hpath.getName())
         path = hpath.getParent().toString()
-    return reader.parquet(path)
+    spark.conf.set(STATE_STORE, DEFAULT_CONF[STATE_STORE])
+    rows = reader.parquet(path)
+    # 0.0 and -0.0 are one value, but state keys compare their bytes.
+    return rows.withColumns({c: F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) for c, kind in rows.dtypes if kind == "double"})
 
 
 def _run(query_writer, checkpoint: str):
@@ -132,7 +145,7 @@ def stream_dedup_transactions(spark: SparkSession, source: str, out_dir: str, ch
 
 REVENUE_STATE_SCHEMA = (
     "year int, month int, country string, has_id boolean, total_class double, "
-    "price_class double, quantity_class double, rows long, total_units long"
+    "price_class double, quantity_class double, rows long, total_usd_sum decimal(38,8)"
 )
 REVENUE_KEYS = ["year", "month", "country", "has_id", "total_class", "price_class", "quantity_class"]
 
@@ -150,9 +163,9 @@ def revenue_class_aggregates(deduped: DataFrame) -> DataFrame:
         _amount_class(F.col("total_usd"), True).alias("total_class"),
         _amount_class(F.col("unit_price_usd"), False).alias("price_class"),
         _amount_class(F.col("quantity").cast("double"), False).alias("quantity_class"),
-        F.when(total > 0, money_units(total)).alias("_units"),
+        F.when(total > 0, exact_money(total)).alias("_money"),
     ).groupBy(*REVENUE_KEYS).agg(
-        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_units"), F.lit(0)).alias("total_units"))
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_money"), F.lit(0)).cast("decimal(38,8)").alias("total_usd_sum"))
 
 
 def revenue_from_classes(state: DataFrame) -> DataFrame:
@@ -167,7 +180,7 @@ def revenue_from_classes(state: DataFrame) -> DataFrame:
         kept.filter(in_calendar(key))
         .groupBy("year", "month", "country")
         .agg(F.sum("rows").cast("long").alias("transaction_count"),
-             money_from_units(F.sum("total_units")).alias("revenue_usd"))
+             F.sum("total_usd_sum").cast("double").alias("revenue_usd"))
     )
 
 
@@ -185,7 +198,7 @@ def stream_monthly_revenue(spark: SparkSession, source: str, state_dir: str, che
 
 EXPENSE_STATE_SCHEMA = (
     "year int, month int, country string, category string, has_id boolean, "
-    "amount_class double, rows long, amount_units long"
+    "amount_class double, rows long, amount_usd_sum decimal(38,8)"
 )
 EXPENSE_KEYS = ["year", "month", "country", "category", "has_id", "amount_class"]
 
@@ -201,9 +214,9 @@ def expense_class_aggregates(deduped: DataFrame) -> DataFrame:
         normalize_label("category").alias("category"),
         F.col("expense_id").isNotNull().alias("has_id"),
         _amount_class(F.col("amount_usd"), True).alias("amount_class"),
-        F.when(amount > 0, money_units(amount)).alias("_units"),
+        F.when(amount > 0, exact_money(amount)).alias("_money"),
     ).groupBy(*EXPENSE_KEYS).agg(
-        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_units"), F.lit(0)).alias("amount_units"))
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_money"), F.lit(0)).cast("decimal(38,8)").alias("amount_usd_sum"))
 
 
 def expenses_from_classes(state: DataFrame) -> DataFrame:
@@ -214,7 +227,7 @@ def expenses_from_classes(state: DataFrame) -> DataFrame:
     return (
         kept.filter(in_calendar(key))
         .groupBy("year", "month", "country", "category")
-        .agg(money_from_units(F.sum("amount_units")).alias("expenses_usd"))
+        .agg(F.sum("amount_usd_sum").cast("double").alias("expenses_usd"))
     )
 
 

@@ -60,7 +60,7 @@ def test_mrr_expansion_equals_inequality_join(spark, sf001):
     subs = model.fact_subscriptions.filter(F.col("status") == "ACTIVE")
     months = model.dim_date.filter(F.col("day") == 1).select("date_key")
     brute = (subs.join(months, (subs.start_date_key <= months.date_key) &
-                       (months.date_key < F.coalesce(subs.end_date_key, F.lit(99991231))))
+                       (subs.end_date_key.isNull() | (subs.end_date_key > months.date_key)))
              .groupBy("subscription_key").count())
     fast = kpis.subscription_months(subs).groupBy("subscription_key").count()
     assert sorted(brute.collect()) == sorted(fast.collect())

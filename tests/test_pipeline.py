@@ -95,6 +95,9 @@ def test_csv_exports_ingest_like_parquet(spark, scratch, sf0001):
     from_csv = pipeline.ingest_raw_tables(spark, csv_dir, f"{scratch}/raw_csv", fmt="csv")
     from_parquet = pipeline.ingest_raw_tables(spark, sf0001, f"{scratch}/raw_pq")
     assert sorted(from_csv.row_counts.collect()) == sorted(from_parquet.row_counts.collect())
+    for spec in FINANCE_SOURCES:
+        rows = [spark.read.parquet(f"{scratch}/{raw}/{spec.raw_table}") for raw in ("raw_csv", "raw_pq")]
+        assert rows[0].exceptAll(rows[1]).isEmpty() and rows[1].exceptAll(rows[0]).isEmpty(), spec.name
 
 
 def test_ingest_audit_equals_standalone_audit(spark, scratch, sf001):
