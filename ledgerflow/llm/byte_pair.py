@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Distinct words whose ids a worker process remembers between batches.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
 # Words that one recursive query contracts; it bounds the query's memory.
 QUERY_WORDS = 16_384
 # Words of more bytes contract all pairs of the lowest rank in one step.
@@ -125,7 +125,7 @@ class Codec:
     def __init__(self, content: bytes):
         pairs = (line.split() for line in content.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.split = regex.compile(SPLIT_PATTERN)
         self.first: dict[str, bytes] = {}
         self.after_space: dict[str, bytes] = {}
@@ -300,6 +300,30 @@ def decode_ids(docs: DataFrame, ranks: bytes, ids: str = "token_ids", decoded: s
     return docs.withColumn(decoded, decoder(docs.sparkSession, ranks)(F.col(ids)))
 
 
+def encode_and_decode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """``encode_text`` and ``decode_ids`` in one pass, with one worker process per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec.of(shared.value)
+        for batch in batches:
+            packed: list[bytes | None] = []
+            back: list[bytes | None] = []
+            for texts in slices(batch):
+                values = texts.to_pylist()
+                found = codec.encode([v for v in values if v is not None])
+                pairs = iter(zip(found, codec.decode(found)))
+                for value in values:
+                    one, other = (None, None) if value is None else next(pairs)
+                    packed.append(one)
+                    back.append(other)
+            yield pa.StructArray.from_arrays([binary_array(packed), binary_array(back)], ["ids", "decoded"])
+
+    coded = docs.withColumn("_coded", code(text))
+    return coded.withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document, with the digest of its decoded text.
 
@@ -307,8 +331,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ranks = read_ranks()
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = encode_text(docs, ranks).drop("text")
-    return decode_ids(encoded, ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -53,6 +53,7 @@ def test_dataframe_columns(spark, ranks):
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
     out = byte_pair.decode_ids(byte_pair.encode_text(docs, ranks), ranks)
     assert out.columns == ["doc_id", "text", "token_ids", "decoded"]
+    assert sorted(out.collect(), key=str) == sorted(byte_pair.encode_and_decode(docs, ranks).collect(), key=str)
     got = [(r.doc_id, None if r.decoded is None else bytes(r.decoded).decode()) for r in out.collect()]
     assert sorted(got, key=str) == [(1, "hello world"), (2, None), (3, ""), (3, "hello world")]
     assert byte_pair.encode_text(docs.limit(0), ranks).count() == 0
