@@ -43,8 +43,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives its text back."""
-    ranks = byte_pair.read_ranks()
-    tokens = byte_pair.decode_ids(byte_pair.encode_text(docs.select("doc_id", "source", "lang", "text"), ranks), ranks)
+    tokens = byte_pair.encode_and_decode(docs.select("doc_id", "source", "lang", "text"), byte_pair.read_ranks())
     return tokens.select("doc_id", "source", "lang", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
                          (F.col("decoded") == F.encode("text", "UTF-8")).alias("lossless"))
 
