@@ -11,7 +11,7 @@ Training uses samples of bounded size, scoring reads every document whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -56,6 +56,22 @@ def page_view(data: np.ndarray, offsets: np.ndarray, source: list, lang: list) -
     return np.column_stack([np.log(size), *shares, *(np.sqrt(s) for s in shares), names])
 
 
+def _solved(product: Callable[[np.ndarray], np.ndarray], right: np.ndarray) -> np.ndarray:
+    """The x with ``product(x) = right`` to about one part in a hundred, by conjugate gradients."""
+    x, rest, way = np.zeros(len(right)), right, right
+    size = rest @ rest
+    enough = 1e-4 * size
+    for _ in range(2 * len(right)):
+        if size <= enough:
+            break
+        image = product(way)
+        step = size / (way @ image)
+        x, rest = x + step * way, rest - step * image
+        size, before = rest @ rest, size
+        way = rest + size / before * way
+    return x
+
+
 @dataclass
 class View:
     """Logistic regression on standardised features."""
@@ -66,17 +82,24 @@ class View:
 
     @staticmethod
     def fit(features: np.ndarray, labels: np.ndarray, penalty: float, balanced: bool = True, steps: int = 25) -> View:
-        """Newton steps on few features; if ``balanced``, both classes weigh the same."""
-        mean, spread = features.mean(0), features.std(0) + 1e-6
-        x = np.column_stack([(features - mean) / spread, np.ones(len(features))]).astype(np.float64)
+        """Newton steps; if ``balanced``, both classes weigh the same."""
+        mean, spread = features.mean(0, dtype=np.float64), features.std(0, dtype=np.float64) + 1e-6
+        x = np.column_stack([(features - mean) / spread, np.ones(len(features))]).astype(np.float32)
         weigh = np.where(labels, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9)) if balanced else np.ones(len(x))
         w = np.zeros(x.shape[1])
         ridge = np.full(len(w), penalty * len(x))
         ridge[-1] = 1e-6
+
+        def times(v: np.ndarray) -> np.ndarray:
+            return (x @ v.astype(np.float32)).astype(np.float64)
+
+        def sums(v: np.ndarray) -> np.ndarray:
+            return (v.astype(np.float32) @ x).astype(np.float64)
+
         for _ in range(steps):
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            slope = x.T @ (weigh * (p - labels)) + ridge * w
-            step = np.linalg.solve((x * (weigh * np.maximum(p * (1 - p), 1e-5))[:, None]).T @ x + np.diag(ridge), slope)
+            p = 1 / (1 + np.exp(-np.clip(times(w), -30, 30)))
+            bend = weigh * np.maximum(p * (1 - p), 1e-5)
+            step = _solved(lambda v: sums(bend * times(v)) + ridge * v, sums(weigh * (p - labels)) + ridge * w)
             w -= step
             if np.abs(step).max() < 1e-4:
                 break
