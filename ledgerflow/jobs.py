@@ -14,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import analysis, checks, cleaning, kpis, marts, questions, staging
+from ledgerflow.operators import analysis, checks, cleaning, kpis, marts, movements, questions, reconcile, staging
 from ledgerflow.operators import anomalies as anomaly_ops
 from ledgerflow.operators import fx as fx_ops
 from ledgerflow.plans import pipeline
 from ledgerflow.plans.model import MART_TABLES, Analysis, FinanceModel
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.readers import read_source, read_sources
-from ledgerflow.sources.schemas import FINANCE_SOURCES, SUBSCRIPTIONS, TRANSACTIONS
+from ledgerflow.sources.schemas import EXPENSES, FINANCE_SOURCES, SUBSCRIPTIONS, TRANSACTIONS
 
 SALES = ("txns",)
 SPEND = ("expenses",)
@@ -140,8 +140,11 @@ def recurring_revenue_per_month(spark, data_dir):
 def recurring_revenue_open_ended(spark, data_dir):
     """Recurring revenue where subscriptions without an end count from their start on."""
     model = _model(spark, data_dir, SUBS)
-    stg = staging.stg_subscriptions(model.raw["raw_subscriptions"], open_ended=True)
-    return kpis.monthly_mrr(marts.fact_subscriptions(stg), model.dim_customers)
+    return kpis.monthly_mrr(_open_ended_subscriptions(model), model.dim_customers)
+
+
+def _open_ended_subscriptions(model: FinanceModel) -> DataFrame:
+    return marts.fact_subscriptions(staging.stg_subscriptions(model.raw["raw_subscriptions"], open_ended=True))
 
 
 def recurring_revenue_approximate(spark, data_dir):
@@ -168,6 +171,40 @@ def acquisition_cost_per_channel(spark, data_dir):
     return _model(spark, data_dir, ("expenses", "customers")).cac_by_channel
 
 
+# ------------------------------------------------------------------ movements
+
+def recurring_revenue_lost(spark, data_dir):
+    return movements.churned_mrr(_model(spark, data_dir, ("subscriptions",)).fact_subscriptions)
+
+
+def recurring_revenue_movements(spark, data_dir):
+    return movements.mrr_movements(_open_ended_subscriptions(_model(spark, data_dir, ("subscriptions",))))
+
+
+def revenue_per_cohort(spark, data_dir):
+    model = _model(spark, data_dir, ("txns", "customers"))
+    return movements.cohort_revenue(model.dim_customers, model.fact_transactions)
+
+
+# ------------------------------------------------------------------ reconciliation
+
+def sales_against_payments(spark, data_dir):
+    model = _model(spark, data_dir, ("txns", "payments"))
+    return reconcile.payments_coverage(model.fact_transactions, model.fact_payments)
+
+
+def salaries_against_payroll(spark, data_dir):
+    model = _model(spark, data_dir, ("employees", "expenses"))
+    return reconcile.headcount_cost(model.dim_employees, model.monthly_expenses)
+
+
+def received_against_reported(spark, data_dir):
+    """The steps from received to reported rows and dollars, for sales and expenses."""
+    sales, spend = (read_source(spark, data_dir, s.name) for s in (TRANSACTIONS, EXPENSES))
+    return reconcile.source_to_kpi_bridge(sales, TRANSACTIONS, "total_usd").unionByName(
+        reconcile.source_to_kpi_bridge(spend, EXPENSES, "amount_usd"))
+
+
 # ------------------------------------------------------------------ questions
 
 def recurring_revenue_in_month(spark, data_dir, year: int = 2024, month: int = 8):
@@ -262,6 +299,10 @@ def series_forecasts(spark, data_dir):
     return _analysis(spark, data_dir).forecasts
 
 
+def series_forecast_errors(spark, data_dir):
+    return analysis.forecast_backtest(_analysis(spark, data_dir).series)
+
+
 def forecast_margin(spark, data_dir):
     return _analysis(spark, data_dir).margin
 

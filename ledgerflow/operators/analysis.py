@@ -158,6 +158,36 @@ def linear_forecast(series: DataFrame, keys: list[str] | tuple[str, ...] = ("ser
     )
 
 
+def forecast_backtest(series: DataFrame, keys: list[str] | tuple[str, ...] = ("series",),
+                      horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """How far straight-line forecasts would have missed the months that followed.
+
+    At each point from the third on, the line through the points so far is
+    evaluated for the next months, floored at 0 and compared with the series'
+    own value there; a month that the series lacks gives no comparison.
+    Errors are averaged per series and months ahead, and nothing is rounded.
+    Percentages leave out months whose value is 0.
+    """
+    keys = list(keys)
+    by_period = Window.partitionBy(*keys).orderBy("period")
+    so_far = by_period.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fits = series.withColumn("_x", (F.row_number().over(by_period) - 1).cast("double")).select(
+        *keys, "period", "_x",
+        F.regr_slope("value", "_x").over(so_far).alias("_b"),
+        F.regr_intercept("value", "_x").over(so_far).alias("_a"),
+    ).filter(F.col("_x") >= 2)
+    ahead = fits.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
+        *keys, "months_ahead", F.add_months("period", F.col("months_ahead")).alias("period"),
+        F.greatest(F.col("_a") + F.col("_b") * (F.col("_x") + F.col("months_ahead")), F.lit(0.0)).alias("_forecast"))
+    miss = F.col("_forecast") - F.col("value")
+    return ahead.join(series, [*keys, "period"]).groupBy(*keys, "months_ahead").agg(
+        F.count(F.lit(1)).alias("comparisons"),
+        F.avg(F.abs(miss)).alias("mean_abs_error_usd"),
+        F.avg(miss).alias("bias_usd"),
+        F.avg(F.when(F.col("value") != 0, F.abs(miss) / F.col("value") * 100.0)).alias("mean_abs_pct_error"),
+    )
+
+
 def projected_margin(forecasts: DataFrame, series_col: str = "series") -> DataFrame:
     """Projected margin per forecast period of the revenue series.
 

@@ -55,6 +55,13 @@ def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALE
     )
 
 
+def calendar_months(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
+    """One row (year, month) per month that the calendar touches."""
+    month = F.explode(F.sequence(F.lit(start.replace(day=1)), F.lit(end.replace(day=1)), F.expr("interval 1 month")))
+    return spark.range(1).select(month.alias("first_day")).select(
+        F.year("first_day").alias("year"), F.month("first_day").alias("month"))
+
+
 def dim_customers(stg: DataFrame) -> DataFrame:
     return stg.select(
         F.col("customer_id").alias("customer_key"),

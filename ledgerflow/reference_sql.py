@@ -190,6 +190,38 @@ def _select_all(name: str) -> str:
     return _ctes(name) + f"SELECT * FROM {name}"
 
 
+LOST_RECURRING_REVENUE_SQL = f"""SELECT d.year, d.month, plan, count(DISTINCT subscription_key) AS subscription_count,
+  {_money('monthly_price_usd')} AS churned_mrr_usd
+  FROM fact_subscriptions JOIN dim_date d ON end_date_key = date_key GROUP BY ALL"""
+
+SALES_AND_PAYMENTS_SQL = f"""SELECT CAST(first_key // 10000 AS INTEGER) AS year, CAST(first_key // 100 % 100 AS INTEGER) AS month,
+  count(*) AS sale_count, {_money('sold')} AS revenue_usd, {_money('paid')} AS paid_usd,
+  count(*) FILTER (WHERE sold - paid >= 0.005) AS unpaid_sales,
+  COALESCE(CAST(sum(sold - paid) FILTER (WHERE sold > paid) AS DOUBLE), 0) AS unpaid_usd,
+  count(*) FILTER (WHERE paid - sold >= 0.005) AS overpaid_sales,
+  COALESCE(CAST(sum(paid - sold) FILTER (WHERE paid > sold) AS DOUBLE), 0) AS overpaid_usd
+  FROM (SELECT min(date_key) AS first_key, sum(CAST(total_usd AS DECIMAL(18,4))) AS sold,
+          COALESCE((SELECT sum(CAST(p.amount_usd AS DECIMAL(18,4))) FROM fact_payments p
+                    WHERE p.transaction_key = t.transaction_key), 0) AS paid
+        FROM fact_transactions t JOIN dim_date USING (date_key) GROUP BY t.transaction_key)
+  GROUP BY 1, 2"""
+
+COHORT_REVENUE_SQL = f"""SELECT registered, channel, CAST(date_trunc('month', d.date_day) AS DATE) AS sale_month,
+  any_value(size) AS cohort_customers, count(DISTINCT m.customer_key) AS buyers, {_money('f.total_usd')} AS revenue_usd
+  FROM (SELECT *, count(*) OVER (PARTITION BY registered, channel) AS size FROM (
+          SELECT DISTINCT CAST(date_trunc('month', date_day) AS DATE) AS registered, acquisition_channel AS channel, customer_key
+          FROM dim_customers JOIN dim_date ON registration_date_key = date_key WHERE customer_key IS NOT NULL)) m
+  JOIN fact_transactions f ON f.customer_key = m.customer_key JOIN dim_date d ON f.date_key = d.date_key
+  GROUP BY 1, 2, 3"""
+
+SALARIES_AND_PAYROLL_SQL = f"""SELECT year, month,
+  (SELECT count(DISTINCT employee_key) FROM dim_employees WHERE hire_date_key <= last_key) AS headcount,
+  COALESCE((SELECT {_money('salary_usd')} FROM dim_employees WHERE hire_date_key <= last_key), 0) AS salaries_usd,
+  COALESCE((SELECT {_money('expenses_usd')} FROM monthly_expenses e
+            WHERE e.year = m.year AND e.month = m.month AND category = 'PAYROLL'), 0) AS payroll_expenses_usd
+  FROM (SELECT year, month, max(date_key) AS last_key FROM dim_date GROUP BY year, month) m"""
+
+
 def reference_queries() -> dict[str, str]:
     q = {name: _select_all(name) for name in list(STG) + list(MARTS) + list(VIEWS)}
     q["dedup_transactions"] = "SELECT DISTINCT * FROM txns"
@@ -251,6 +283,10 @@ def reference_queries() -> dict[str, str]:
         "CAST(sum(subscription_count) AS BIGINT) AS subscription_months FROM monthly_mrr "
         "WHERE plan IS NOT NULL GROUP BY plan)")
     q["monthly_series"] = _ctes("monthly_revenue", "monthly_expenses", "monthly_mrr") + SERIES_SQL
+    q["churned_mrr"] = _ctes("fact_subscriptions", "dim_date") + LOST_RECURRING_REVENUE_SQL
+    q["payments_coverage"] = _ctes("fact_transactions", "fact_payments", "dim_date") + SALES_AND_PAYMENTS_SQL
+    q["cohort_revenue"] = _ctes("fact_transactions", "dim_customers", "dim_date") + COHORT_REVENUE_SQL
+    q["headcount_cost"] = _ctes("dim_employees", "monthly_expenses") + SALARIES_AND_PAYROLL_SQL
     q["monthly_mrr_open_ended"] = _open_ended_mrr_sql()
     q["null_profile"] = _null_profile_sql()
     q["read_source_files"] = _source_sizes_sql()

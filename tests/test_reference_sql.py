@@ -37,6 +37,8 @@ REPORTS = {
     "null_profile": jobs.source_null_profile, "read_source_files": jobs.source_sizes,
     "check_unique": jobs.uniqueness_checks, "check_not_null": jobs.completeness_checks,
     "check_relationships": jobs.reference_checks,
+    "churned_mrr": jobs.recurring_revenue_lost, "payments_coverage": jobs.sales_against_payments,
+    "cohort_revenue": jobs.revenue_per_cohort, "headcount_cost": jobs.salaries_against_payroll,
 }
 SQL = reference_queries()
 TABLES = ("txns", "payments", "expenses", "customers", "employees", "subscriptions",
