@@ -9,19 +9,21 @@ wrote in the same call.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.operators import checks
 from ledgerflow.operators.cleaning import clean_source, cleaning_audit_with_output
 from ledgerflow.plans.model import KPI_VIEWS, MART_TABLES, STAGING_TABLES, Analysis, FinanceModel
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.readers import path_exists, read_sources
-from ledgerflow.sources.schemas import FINANCE_SOURCES
-from ledgerflow.sources.sinks import read_table, write_table, write_tables
+from ledgerflow.sources.schemas import FINANCE_SOURCES, SourceSpec
+from ledgerflow.sources.sinks import read_table, table_path, write_table, write_tables
 
 
 def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -162,6 +164,41 @@ def full_refresh(spark: SparkSession, source_dir: str, work_dir: str,
     return financial_outlook(spark, f"{work_dir}/analysis")
 
 
+def received_rows(spark: SparkSession, work_dir: str, spec: SourceSpec) -> DataFrame:
+    """Every distinct row of a source that ``add_delivery`` has stored, with its ``delivery``."""
+    path = table_path(f"{work_dir}/received", spec.name)
+    schema = StructType([*spec.schema.fields, StructField("delivery", StringType())])
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def add_delivery(spark: SparkSession, sources: dict[str, DataFrame], work_dir: str, delivery: str,
+                 mode: str = "report") -> OutlookResult:
+    """Add a delivery of rows of the six sources to the warehouse in ``work_dir``.
+
+    The first delivery builds the warehouse.  Afterwards all tables, views and
+    the analysis are as if every delivery had come at once.  Each delivery's
+    rows that no other one holds are stored as received, so earlier source
+    files are never read again.  The raw tables are drawn from these rows each
+    time, because one new negative amount can remove earlier rows or let
+    dropped ones return; as no stored row repeats, that needs no shuffle.
+
+    ``delivery`` names the delivery (letters, digits, ``-`` and ``_``).  Adding
+    one again, under the same name or another, changes nothing, so a run that
+    was stopped is simply repeated.
+    """
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", delivery):
+        raise ValueError(f"a delivery's name takes letters, digits, '-' and '_': {delivery!r}")
+    new = {}
+    for spec in FINANCE_SOURCES:
+        others = received_rows(spark, work_dir, spec).where(F.col("delivery") != delivery).drop("delivery")
+        new[f"{spec.name}/delivery={delivery}"] = sources[spec.name].select(*others.columns).subtract(others)
+    write_tables(new, f"{work_dir}/received")
+    write_tables({spec.raw_table: clean_source(received_rows(spark, work_dir, spec).drop("delivery"), spec, distinct=True)
+                  for spec in FINANCE_SOURCES}, f"{work_dir}/raw")
+    warehouse_build(spark, f"{work_dir}/raw", f"{work_dir}/warehouse", mode=mode)
+    return financial_outlook(spark, f"{work_dir}/analysis")
+
+
 def quarantine_orphan_rows(spark: SparkSession, model: FinanceModel, out_dir: str) -> DataFrame:
     """Write the fact rows that fail a reference check aside and return them."""
     tables = {n: model.table(n) for n in
