@@ -1,15 +1,16 @@
 """Main text of web pages by comparing each page with its neighbour on the same host.
 
 Every page is cut into lines at its block elements.  Pages are paired with the
-next one by URL path within their host, the lines of the two are aligned by
-longest common subsequence, and lines that both pages have are deleted as part
-of the site's frame.  Markup decides where it speaks plainly: lines in menus,
+next one by URL path within their host that is not a copy, the lines of the two
+are aligned by longest common subsequence, and lines that both pages have are
+deleted as part of the site's frame.  Markup decides where it speaks plainly: lines in menus,
 footers, adverts and the like always go, and lines of an ``article`` element
 always stay, for neighbouring articles may quote the same passage.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -126,58 +127,77 @@ def common_lines(a: list, b: list) -> set[int]:
     return found
 
 
-def main_text(page: str, neighbour: list[str]) -> str:
-    """The page's main text, one line per block, given the neighbour's lines outside articles."""
+def text_key(text: str) -> int:
+    """A 64-bit hash that stands for a text where only equality counts."""
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def main_text(page: str, neighbour: list[int]) -> str:
+    """The page's main text, one line per block, given the keys of the neighbour's lines outside articles."""
     lines = lines_of(page)
     outside = [i for i, line in enumerate(lines) if not line.article]
-    shared = {outside[i] for i in common_lines([lines[i].text for i in outside], neighbour)}
+    shared = {outside[i] for i in common_lines([text_key(lines[i].text) for i in outside], neighbour)} if neighbour else set()
     return "\n".join(line.text for i, line in enumerate(lines) if not line.frame and i not in shared)
 
 
+def content_key(lines: list[Line]) -> int:
+    """Equal for pages that differ at most in their marked frames, such as copies with other adverts."""
+    return text_key("\n".join(line.text for line in lines if not line.frame))
+
+
 def neighbours(pages: DataFrame, folder: str) -> DataFrame:
-    """(id, neighbour): the page before each page by URL path within its host, or after the first; none if it is alone.
+    """(id, neighbour) for pages (id, url, content): the nearest page by URL path within the host that has another text.
 
-    Pages are dealt out by ranges of host and path, so that a large host spans
-    many tasks; the pages at the ends of a range are handed to the next ones.
+    It is the page before, or after the first; pages whose host has no other
+    text are left out.  Copies have the same content key and are paired as one
+    page, as a page compared with its own copy would lose everything.  Pages are dealt
+    out by ranges of host and path, so that a large host spans many tasks; the
+    pages at the ends of a range are handed to the next ones.
     """
     order = ["host", "path", "id"]
     url = F.lower(F.coalesce("url", F.lit("")))
     keyed = pages.select(
         F.regexp_extract(url, r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1).alias("host"),
-        F.rtrim(F.regexp_extract(url, r"^(?:[a-z][a-z0-9+.-]*://[^/?#]*)?([^?#]*)", 1), F.lit("/")).alias("path"), "id").distinct()
-    keyed.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/order")
+        F.rtrim(F.regexp_extract(url, r"^(?:[a-z][a-z0-9+.-]*://[^/?#]*)?([^?#]*)", 1), F.lit("/")).alias("path"), "id", "content")
+    keyed = keyed.withColumn("copies", F.xxhash64("host", "content"))
+    firsts = keyed.groupBy("copies").agg(F.min(F.struct(*order)).alias("first")).select("first.*", "copies")
+    firsts.repartitionByRange(*order).withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/order")
     placed = pages.sparkSession.read.parquet(f"{folder}/order")
     row = F.struct(*order)
     parts = Window.orderBy("part")  # one row per task of the step before
     ends = placed.groupBy("part").agg(F.min(row).alias("first"), F.max(row).alias("last"))
     ends = ends.select("part", F.array(F.lag("last").over(parts), F.lead("first").over(parts)).alias("rows"))
     ends = ends.select("part", F.explode("rows").alias("row")).where("row IS NOT NULL")
-    own = placed.withColumn("own", F.lit(True)).unionByName(ends.select("row.*", "part", F.lit(False).alias("own")))
+    own = placed.withColumn("own", F.lit(True)).unionByName(ends.select("row.*", "part", F.lit(False).alias("own")), allowMissingColumns=True)
     near = Window.partitionBy("part").orderBy(*order)
     before, after = F.lag(F.struct("host", "id")).over(near), F.lead(F.struct("host", "id")).over(near)
-    return own.withColumns({"before": before, "after": after}).where("own").select(
-        "id", F.when(F.col("before.host") == F.col("host"), F.col("before.id"))
-        .when(F.col("after.host") == F.col("host"), F.col("after.id")).alias("neighbour")).dropDuplicates(["id"])
+    paired = own.withColumns({"before": before, "after": after}).where("own").select(
+        "copies", F.when(F.col("before.host") == F.col("host"), F.col("before.id"))
+        .when(F.col("after.host") == F.col("host"), F.col("after.id")).alias("neighbour")).where("neighbour IS NOT NULL")
+    return keyed.select("id", "copies").join(paired, "copies").where("id <> neighbour").select("id", "neighbour").dropDuplicates(["id"])
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(page_id, url, text) for every page; the text is empty if there is none or ``html`` is null."""
     spark, folder = pages.sparkSession, new_work_dir(pages.sparkSession, "main-text")
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
+    kind = pa.struct([("content", pa.int64()), ("lines", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("content long, lines array<long>")
     def page_lines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([[line.text for line in lines_of(p.as_py() or "") if not line.article] for p in batch], pa.list_(pa.string()))
+            cut = (lines_of(p.as_py() or "") for p in batch)
+            yield pa.array([{"content": content_key(lines), "lines": [text_key(line.text) for line in lines if not line.article]} for lines in cut], kind)
 
     @F.arrow_udf("string")
     def text_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for page, near in batches:
             yield pa.array([main_text(p.as_py() or "", n.as_py() or []) for p, n in zip(page, near)], pa.string())
 
-    pages.select("id", page_lines("html").alias("lines")).write.parquet(f"{folder}/lines")
-    lines = spark.read.parquet(f"{folder}/lines").dropDuplicates(["id"]).withColumnRenamed("id", "neighbour")
-    neighbours(pages, folder).join(lines, "neighbour").select("id", "lines").write.parquet(f"{folder}/neighbours")
+    pages.select("id", "url", page_lines("html").alias("page")).write.parquet(f"{folder}/lines")
+    stored = spark.read.parquet(f"{folder}/lines")
+    lines = stored.select(F.col("id").alias("neighbour"), "page.lines").dropDuplicates(["neighbour"])
+    neighbours(stored.select("id", "url", "page.content"), folder).join(lines, "neighbour").select("id", "lines").write.parquet(f"{folder}/neighbours")
     near = spark.read.parquet(f"{folder}/neighbours")
     return pages.join(near, "id", "left").select(F.col("id").alias("page_id"), "url", text_of("html", "lines").alias("text"))
 

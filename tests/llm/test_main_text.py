@@ -48,6 +48,16 @@ def test_frame_without_markup_is_shared_by_neighbours(spark):
     assert main_text.extract(table.limit(0)).count() == 0
 
 
+def test_copies_keep_their_text(spark):
+    page = "<div>Welcome</div><div class='ad'>%s</div><div>Story %s</div>"
+    pages = [("http://x.example/post", "a", 1), ("http://x.example/post?ref=x", "b", 1), ("http://x.example/post/?ref=y", "c", 1),
+             ("http://x.example/mirror/post", "d", 1), ("http://x.example/zoo", "e", 2), ("http://x.example/zoo?ref=x", "f", 2),
+             ("http://y.example/post", "g", 3), ("http://y.example/post?ref=x", "h", 3)]
+    table = spark.createDataFrame([(i, url, page % (ad, story)) for i, (url, ad, story) in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract(table).collect()}
+    assert got == {i: f"Story {story}" if story < 3 else "Welcome\nStory 3" for i, (_, _, story) in enumerate(pages)}
+
+
 def test_job_returns_the_articles(spark, sf001):
     pages = {p.page_id: p for p in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     rows = main_text.page_texts(spark, sf001).collect()
