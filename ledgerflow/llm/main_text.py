@@ -14,7 +14,8 @@ import hashlib
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,6 +41,15 @@ FRAME_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored p
                         "sharing social related newsletter subscribe search login complementary contentinfo".split())
 
 
+# Comments are often articles themselves, so an article within does not make their list part of the layout.
+REPLY_WORDS = frozenset("comment comments disqus replies related".split())
+# What may stand beside a frame word in a compound name: "ad-slot" is an advert, but "has-sidebar" is no sidebar.
+PART_WORDS = frozenset("area bar block body box button buttons container form global group icons inner item items link links list main module "
+                       "page post posts primary secondary section signup site slot thread top trail unit widget wrap wrapper x".split())
+# Elements that hold the whole text, whatever their class says about the layout.
+WHOLE = ARTICLE | {"html", "body"}
+
+
 @dataclass
 class Line:
     text: str
@@ -47,23 +57,61 @@ class Line:
     article: bool
 
 
-def _is_frame(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds part of the frame; the header of an article does not."""
-    words = {w for m in _HINTS.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return bool((name in FRAME and not (name == "header" and in_article)) or (words & FRAME_WORDS) - ({"header"} if in_article else set()))
+@lru_cache(10_000)
+def _frame_words(token: str) -> frozenset[str]:
+    """The frame words of a class, id or role, if it names a part of the frame."""
+    parts = frozenset(filter(None, re.split(r"[^a-z]+", token)))
+    return parts & FRAME_WORDS if parts <= FRAME_WORDS | PART_WORDS else frozenset()
+
+
+def _marks(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element certainly holds part of the frame, and whether its class, id or role says so.
+
+    The header of an article does not.
+    """
+    if name in FRAME and not (name == "header" and in_article):
+        return True, False
+    if name in WHOLE or not attributes:
+        return False, False
+    words = {w for m in _HINTS.finditer(attributes) for token in (m[1] or m[2] or m[3] or "").lower().split() for w in _frame_words(token)}
+    return bool(words & REPLY_WORDS), bool(words - ({"header"} if in_article else set()))
+
+
+@dataclass(frozen=True)
+class _Place:
+    """Where a text stands: in the frame for certain, in which elements that are frame by their names, and in which article."""
+
+    frame: bool = False
+    named: tuple[int, ...] = ()
+    article: int = 0
+
+
+def _layout(found: list[tuple[str, _Place]], articles: list[_Place]) -> set[int]:
+    """The elements named like frame that are layout: those around an article with more text than the page has outside its frame."""
+    if not any(around.named and not around.frame for around in articles):
+        return set()
+    sizes = [0] * len(articles)
+    for text, place in found:
+        if place.article and not place.frame and place.named == articles[place.article - 1].named:
+            sizes[place.article - 1] += len(text)
+    largest = max(range(len(articles)), key=sizes.__getitem__)
+    clear = sum(len(text) for text, place in found if not place.frame and not place.named)
+    return set(articles[largest].named) if sizes[largest] > clear else set()
 
 
 def lines_of(page: str) -> list[Line]:
     """The page's lines of text in order, without scripts, styles and comments in the markup."""
-    lines: list[Line] = []
+    found: list[tuple[str, _Place]] = []
     parts: list[str] = []
-    open_elements: list[tuple[str, bool, bool]] = []  # name, in the frame, in an article
-    frame = article = False
+    open_elements: list[tuple[str, _Place]] = []
+    articles: list[_Place] = []  # where each outermost article stands
+    outside = place = _Place()
+    named = 0
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append(Line(text, frame, article))
+            found.append((text, place))
         parts.clear()
 
     at = 0
@@ -86,18 +134,28 @@ def lines_of(page: str) -> list[Line]:
         elif not m[4].endswith("/") and (name not in INLINE or m[4]):
             if name not in INLINE and open_elements and open_elements[-1][0] in ("p", name if name == "li" else "p"):
                 open_elements.pop()  # its end tag may be left out
-                frame, article = open_elements[-1][1:] if open_elements else (False, False)
-            open_elements.append((name, frame or _is_frame(name, m[4], article), article or name in ARTICLE))
+                place = open_elements[-1][1] if open_elements else outside
+            inner = place
+            certain, by_name = _marks(name, m[4], bool(place.article))
+            if certain and not place.frame:
+                inner = replace(inner, frame=True)
+            elif by_name:
+                named += 1
+                inner = replace(inner, named=(*inner.named, named))
+            if name in ARTICLE and not place.article:
+                articles.append(inner)
+                inner = replace(inner, article=len(articles))
+            open_elements.append((name, inner))
         else:
             continue
-        if parts:  # an inline element that may change where the text belongs
-            now = open_elements[-1][1] if open_elements else False
-            if now != frame:
-                end_line()
-        frame, article = open_elements[-1][1:] if open_elements else (False, False)
+        now = open_elements[-1][1] if open_elements else outside
+        if parts and (now.frame, now.named) != (place.frame, place.named):  # an inline element that changes where the text belongs
+            end_line()
+        place = now
     parts.append(page[at:])
     end_line()
-    return lines
+    layout = _layout(found, articles)
+    return [Line(text, p.frame or not layout.issuperset(p.named), bool(p.article)) for text, p in found]
 
 
 def common_lines(a: list, b: list) -> set[int]:

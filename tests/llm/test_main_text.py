@@ -36,6 +36,17 @@ def test_article_page():
     assert main_text.main_text(PAGE % article, []) == "Ti & tle\nOne two\nThree <b>\nFour"
 
 
+def test_names_of_the_layout_do_not_drop_the_text():
+    for page in ('<body class="single has-sidebar sidebar"><p>Text</p>', '<div class="content-with-sidebar"><p>Text</p></div>',
+                 '<article class="post category-social social"><p>Text</p></article>', '<html id="menu"><main class="search"><p>Text</p></main>',
+                 '<div class="layout sidebar"><div class="ad">Buy</div><article><p>Text</p><div class="share">Share</div></article></div><p>By</p>'):
+        assert main_text.main_text(page, []).split("\n")[0] == "Text", page
+        assert "Buy" not in main_text.main_text(page, []) and "Share" not in main_text.main_text(page, [])
+    for page in ('<div class="sidebar"><article>Teaser</article></div>', '<div id="comment-list"><article>A much longer reply</article></div>',
+                 '<div class="ad-slot">Buy</div>', '<div class="big site-footer">Imprint</div>', '<ul class="main-nav"><li>Home</ul>'):
+        assert main_text.main_text(page + "<div>Some text</div>", []) == "Some text", page
+
+
 def test_frame_without_markup_is_shared_by_neighbours(spark):
     pages = [(i, f"http://x.example/{i:03}", f"<div>Welcome to X</div><div>Story {i} begins</div><div>{'long ' * 20_000 if i == 3 else 'short'} {i}</div><div>All rights</div>")
              for i in range(40)]
