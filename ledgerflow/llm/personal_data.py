@@ -96,7 +96,7 @@ _LOOK_ALIKES = str.maketrans(
     "авекмнорстухіјѕԁԛԝАВЕКМНОРСТУХІЈЅαοεικνρτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
     "abekmhopctyxijsdqwABEKMHOPCTYXIJSaoeiknptuxABEZHIKMNOPTYX")
 _LOOK_ALIKES |= {0xFF01 + i: chr(0x21 + i) for i in range(94)}  # full-width forms
-_LOOK_ALIKES |= {c: "-" for c in (*range(0x2010, 0x2016), 0x2212)} | {c: " " for c in (0xA0, 0x202F, 0x3000, *range(0x2000, 0x200B))}
+_LOOK_ALIKES |= {c: "-" for c in (*range(0x2010, 0x2013), 0x2212)} | {c: " " for c in (0xA0, 0x202F, 0x3000, *range(0x2000, 0x200B))}
 _LOOK_ALIKES |= {c: str(unicodedata.digit(chr(c))) for c in range(0x660, 0x2000) if unicodedata.category(chr(c)) == "Nd"}
 
 # Zero to nine in English, German, French and Spanish.
@@ -106,8 +106,10 @@ _SPELLED = {w: str(i) for words in (
     for i, w in enumerate(words.split())}
 _WORD = "(?:" + "|".join(sorted(_SPELLED, key=len, reverse=True)) + ")"
 
+# Longer dashes also part sentences, so they are hyphens only beside digits and spaces.
+_DASH = re.compile("(?<=[0-9 )])[\u2013-\u2015](?=[0-9 (])")
 _HIDDEN = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]+")
-_NUMBER_WORD = re.compile(rf"(?i)\b({_WORD})\b(?:[\s,-]+(?={_WORD}\b))?")
+_NUMBER_WORD = re.compile(rf"(?i)\b({_WORD})\b(?:[\s,\u2013-\u2015-]+(?={_WORD}\b))?")
 _PLUS_WORD = re.compile(rf"(?i)\bplus[\s-]+(?={_WORD}\b|[0-9])")
 # Without brackets, "at" and "dot" count only before a common ending of host names.
 _HOST_END = r"(?:com|org|net|edu|gov|info|io|co|uk|eu|de|fr|es|at|ch|us)\b"
@@ -116,7 +118,7 @@ _DOT = re.compile(rf"(?i)\s*[\[({{<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}}>]\s
 
 # Any of these shows that a text may hold a disguise.
 _SIGNS = (
-    re.compile("[" + re.escape("".join(map(chr, sorted(c for c in _LOOK_ALIKES if c != 0xA0)))) + r"\u00ad\u200b-\u200f\u2060\ufeff]"),
+    re.compile("[" + re.escape("".join(map(chr, sorted(c for c in _LOOK_ALIKES if c != 0xA0)))) + r"\u00ad\u200b-\u200f\u2013-\u2015\u2060\ufeff]"),
     re.compile(r"(?i)[\[({<]\s*(?:at|@|arroba|dot|punkt|point|punto|\.)\s*[\])}>]|\sdot\s"),
     re.compile(rf"(?i)\b{_WORD}[\s,-]+{_WORD}[\s,-]+{_WORD}\b"),
 )
@@ -124,12 +126,12 @@ _SIGNS = (
 
 def normalised(text: str) -> Traced:
     traced = Traced(text.translate(_LOOK_ALIKES), list(range(len(text))), list(range(1, len(text) + 1)))
-    traced = traced.rewrite(_HIDDEN, lambda m: "").rewrite(_AT, lambda m: "@").rewrite(_DOT, lambda m: ".")
+    traced = traced.rewrite(_HIDDEN, lambda m: "").rewrite(_DASH, lambda m: "-").rewrite(_AT, lambda m: "@").rewrite(_DOT, lambda m: ".")
     return traced.rewrite(_PLUS_WORD, lambda m: "+").rewrite(_NUMBER_WORD, lambda m: _SPELLED[m[1].lower()])
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """What only the normalised text shows, as spans of ``text`` that overlap no plain span."""
+    """What only the normalised text shows, as spans of ``text`` that lie in no plain span."""
     if text.isascii():
         if not any(sign.search(text) for sign in _SIGNS[1:]):
             return []
@@ -139,7 +141,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     found = []
     for kind, start, end in plain_spans(traced.text):
         start, end = traced.starts[start], traced.ends[end - 1]
-        if all(end <= s or e <= start for _, s, e in plain):
+        if not any(s <= start and end <= e for _, s, e in plain):
             found.append((kind, start, end))
     return found
 

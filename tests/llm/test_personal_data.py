@@ -44,7 +44,15 @@ def test_disguises_map_back():
     assert shown("plus one five five five one two three four five six seven, call") == [
         ("phone", "plus one five five five one two three four five six seven", False)]
     assert shown("card ４１１１ 1111 1111 1111.") == [("card", "４１１１ 1111 1111 1111", False)]
-    assert shown("ip 10.0.0.1 and ja​ne@example.com") == [("email", "ne@example.com", True), ("ip", "10.0.0.1", True)]
+    assert shown("ip 10.0.0.1 and ja​ne@example.com") == [
+        ("email", "ja​ne@example.com", False), ("email", "ne@example.com", True), ("ip", "10.0.0.1", True)]
+
+
+def test_disguised_parts_beside_plain_ones_are_found():
+    assert shown("to jаne@example.com") == [("email", "jаne@example.com", False), ("email", "ne@example.com", True)]
+    assert ("phone", "+49 151 2345 six seven eight", False) in shown("call +49 151 2345 six seven eight")
+    assert pd_._redact("to jаne@example.com or +49 151 2345 six seven eight.") == "to [email] or [phone]."
+    assert shown("Contact—jane@example.com") == [("email", "jane@example.com", True)]
 
 
 def test_clean_text_stays_clean():
