@@ -116,11 +116,15 @@ _HOST_END = r"(?:com|org|net|edu|gov|info|io|co|uk|eu|de|fr|es|at|ch|us)\b"
 _AT = re.compile(rf"(?i)\s*[\[({{<]\s*(?:at|@|arroba)\s*[\])}}>]\s*|(?<=[\w-])\s+at\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)*\s+dot\s+{_HOST_END})")
 _DOT = re.compile(rf"(?i)\s*[\[({{<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}}>]\s*|(?<=[\w-])\s+dot\s+(?=(?:[\w-]+\s+dot\s+)*{_HOST_END})")
 
-# Any of these shows that a text may hold a disguise.
+# Any of these shows that a text may hold a disguise; each step of the normalising that can reveal something has one.
+_BETWEEN = r"[\s,().\u2013-\u2015-]"
 _SIGNS = (
-    re.compile("[" + re.escape("".join(map(chr, sorted(c for c in _LOOK_ALIKES if c != 0xA0)))) + r"\u00ad\u200b-\u200f\u2013-\u2015\u2060\ufeff]"),
+    re.compile("[" + re.escape("".join(map(chr, sorted(c for c in _LOOK_ALIKES if c != 0xA0)))) + r"\u00ad\u200b-\u200f\u2013-\u2015\u2060\ufeff]"
+               r"|[0-9().+-]\s*\u00a0|\u00a0\s*[0-9().+-]"),
     re.compile(r"(?i)[\[({<]\s*(?:at|@|arroba|dot|punkt|point|punto|\.)\s*[\])}>]|\sdot\s"),
-    re.compile(rf"(?i)\b{_WORD}[\s,-]+{_WORD}[\s,-]+{_WORD}\b"),
+    _PLUS_WORD,
+    re.compile(rf"(?i)\b{_WORD}\b{_BETWEEN}*+(?:[0-9]|{_WORD}\b)"),
+    re.compile(rf"(?i)[0-9]{_BETWEEN}++{_WORD}\b"),
 )
 
 

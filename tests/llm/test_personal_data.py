@@ -55,6 +55,12 @@ def test_disguised_parts_beside_plain_ones_are_found():
     assert shown("Contact—jane@example.com") == [("email", "jane@example.com", True)]
 
 
+def test_every_disguise_is_noticed_without_another_sign():
+    assert shown("carte 4111\u00a01111\u00a01111\u00a01111") == [("card", "4111\u00a01111\u00a01111\u00a01111", False)]
+    for number in ("+49\u00a030\u00a01234567", "plus 49 30 1234567", "+49 30 five five 12345"):
+        assert ("phone", number, False) in shown(f"call {number}"), number
+
+
 def test_clean_text_stays_clean():
     for text in ("We met at the dot on the map.", "one two three four", "Он был дома в 1999 году.", "(at) noon", "10 – 20 – 30", "", "at dot"):
         assert pd_.find(text) == [], text
