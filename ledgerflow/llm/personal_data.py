@@ -111,17 +111,35 @@ _DASH = re.compile("(?<=[0-9 )])[\u2013-\u2015](?=[0-9 (])")
 _HIDDEN = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]+")
 _NUMBER_WORD = re.compile(rf"(?i)\b({_WORD})\b(?:[\s,\u2013-\u2015-]+(?={_WORD}\b))?")
 _PLUS_WORD = re.compile(rf"(?i)\bplus[\s-]+(?={_WORD}\b|[0-9])")
-# Without brackets, "at" and "dot" count only before a common ending of host names.
-_HOST_END = r"(?:com|org|net|edu|gov|info|io|co|uk|eu|de|fr|es|at|ch|us)\b"
-_AT = re.compile(rf"(?i)\s*[\[({{<]\s*(?:at|@|arroba)\s*[\])}}>]\s*|(?<=[\w-])\s+at\s+(?=[\w-]+(?:\s+dot\s+[\w-]+)*\s+dot\s+{_HOST_END})")
+# Without brackets, "at" and "dot" count only before a top-level domain: those of countries, and generic ones.
+_HOST_END = "(?:" + "|".join((
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci ck cl cm cn co "
+    "cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn "
+    "hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml "
+    "mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw "
+    "sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg "
+    "vi vn vu wf ws ye yt za zm zw com org net edu gov mil int info biz name pro mobi aero coop museum jobs travel asia cat tel app dev online "
+    "site website shop store tech xyz cloud club blog live email agency company digital media network systems solutions services academy "
+    "berlin london paris wien nyc example test").split()) + r")\b"
+_NO_HOST = r"(?!(?:the|an?|this|that|each|every|one|its|his|her|my|our|your|their|any|some)\s)"
+_AT = re.compile(rf"(?i)\s*[\[({{<]\s*(?:at|@|arroba)\s*[\])}}>]\s*|(?<=[\w-])\s+at\s+{_NO_HOST}(?=[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+)*\s+dot\s+{_HOST_END})")
 _DOT = re.compile(rf"(?i)\s*[\[({{<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}}>]\s*|(?<=[\w-])\s+dot\s+(?=(?:[\w-]+\s+dot\s+)*{_HOST_END})")
+_DOT_NUMBER = re.compile(r"(?i)(?:(?<=\b[0-9])|(?<=\b[0-9]{2})|(?<=\b[0-9]{3}))\s+dot\s+(?=[0-9]{1,3}\b)")
+# "jane at example.com" is an address, "available at example.com" is a site: these words and endings come before sites.
+_BEFORE_SITE = (r"(?:\w+(?:ed|ing|ly|able|ible|tion|tions|ment|ments)|us|me|you|him|them|it|he|she|we|they|this|that|these|those|one|all|more|look|"
+                r"looks|visit|see|read|find|found|buy|get|go|sold|bought|seen|read|shown|begin|start|stop|be|is|are|was|were|been|not|now|new|free|"
+                r"here|there|only|also|even|and|or|but|out|up|on|off|in|over|back|home|today|online|live|work|works|worked|stay|join|shop|store|site|"
+                r"website|web|page|pages|blog|article|articles|post|posts|book|books|list|version|copy|code|data|details|story|news|report|reports|"
+                r"team|people|staff|editor|writer|engineer|developer|manager|time|tickets|prices|products|video|videos|everyone|anyone|friends|"
+                r"resources|guide|docs|www|http|https)")
+_AT_HOST = re.compile(rf"(?i)(?<![\w.%+-])(?!{_BEFORE_SITE}\s)([\w.%+-]++)\s+at\s+(?=(?:[\w-]++\.)+{_HOST_END}(?![/\w-]))")
 
 # Any of these shows that a text may hold a disguise; each step of the normalising that can reveal something has one.
 _BETWEEN = r"[\s,().\u2013-\u2015-]"
 _SIGNS = (
     re.compile("[" + re.escape("".join(map(chr, sorted(c for c in _LOOK_ALIKES if c != 0xA0)))) + r"\u00ad\u200b-\u200f\u2013-\u2015\u2060\ufeff]"
                r"|[0-9().+-]\s*\u00a0|\u00a0\s*[0-9().+-]"),
-    re.compile(r"(?i)[\[({<]\s*(?:at|@|arroba|dot|punkt|point|punto|\.)\s*[\])}>]|\sdot\s"),
+    re.compile(r"(?i)[\[({<]\s*(?:at|@|arroba|dot|punkt|point|punto|\.)\s*[\])}>]|\sdot\s|\sat\s+[\w-]++\."),
     _PLUS_WORD,
     re.compile(rf"(?i)\b{_WORD}\b{_BETWEEN}*+(?:[0-9]|{_WORD}\b)"),
     re.compile(rf"(?i)[0-9]{_BETWEEN}++{_WORD}\b"),
@@ -131,7 +149,8 @@ _SIGNS = (
 def normalised(text: str) -> Traced:
     traced = Traced(text.translate(_LOOK_ALIKES), list(range(len(text))), list(range(1, len(text) + 1)))
     traced = traced.rewrite(_HIDDEN, lambda m: "").rewrite(_DASH, lambda m: "-").rewrite(_AT, lambda m: "@").rewrite(_DOT, lambda m: ".")
-    return traced.rewrite(_PLUS_WORD, lambda m: "+").rewrite(_NUMBER_WORD, lambda m: _SPELLED[m[1].lower()])
+    traced = traced.rewrite(_AT_HOST, lambda m: m[1] + "@")
+    return traced.rewrite(_PLUS_WORD, lambda m: "+").rewrite(_NUMBER_WORD, lambda m: _SPELLED[m[1].lower()]).rewrite(_DOT_NUMBER, lambda m: ".")
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:

@@ -61,6 +61,15 @@ def test_every_disguise_is_noticed_without_another_sign():
         assert ("phone", number, False) in shown(f"call {number}"), number
 
 
+def test_spelled_at_and_dot():
+    for ending in ("nl", "it", "ca", "be", "mx", "pl", "com"):
+        assert shown(f"ask jane at example dot {ending}, please") == [("email", f"jane at example dot {ending}", False)]
+    assert shown("mail jane.doe at example.com.") == [("email", "jane.doe at example.com", False)]
+    assert shown("host 192 dot 168 dot 1 dot 20") == [("ip", "192 dot 168 dot 1 dot 20", False)]
+    for text in ("It is available at example.com.", "Look at the dot in the middle", "Read more at example.com/jane", "version 3 dot 5"):
+        assert pd_.find(text) == [], text
+
+
 def test_clean_text_stays_clean():
     for text in ("We met at the dot on the map.", "one two three four", "Он был дома в 1999 году.", "(at) noon", "10 – 20 – 30", "", "at dot"):
         assert pd_.find(text) == [], text
