@@ -24,9 +24,11 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group with equal texts."""
-    dropped = exact_dedup.duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep one document of each group with equal texts, and one row of it if it was delivered more than once."""
+    key = ["doc_id", "_digest"]
+    dropped = exact_dedup.duplicate_groups(docs).where(~F.col("kept")).select("doc_id", F.col("text_sha256").alias("_digest"))
+    digests = docs.withColumn("_digest", F.sha2(exact_dedup.squeezed(F.col("text")), 256))
+    return digests.join(dropped, key, "left_anti").dropDuplicates(key).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +39,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source to its target weight: documents left out go, repeated ones come twice."""
-    copies = source_mix.mix(docs, F.array("source"))[0].where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text")))  # an id may have several texts
+    copies = source_mix.mix(rows, F.array("source"), "_row")[0].where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

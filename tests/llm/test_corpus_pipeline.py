@@ -21,3 +21,12 @@ def test_stages(spark, sf0001):
 def test_run(spark, sf0001):
     rows = corpus_pipeline.run(spark, sf0001).collect()
     assert rows and all(r.lossless and len(r.token_ids) == 4 * r.n_tokens for r in rows)
+
+
+def test_repeated_deliveries_count_once(spark):
+    rows = [(i, f"story {i} " * 5, "en", "web", 40) for i in range(20)]
+    docs = spark.createDataFrame(rows * 3 + [(7, "another text of seven", "en", "web", 21)], "doc_id long, text string, lang string, source string, n_chars long")
+    once = spark.createDataFrame(corpus_pipeline.without_copies(spark, docs, "").toArrow())
+    assert Counter(r.doc_id for r in once.collect()) == {i: 2 if i == 7 else 1 for i in range(20)}
+    mixed = Counter((r.doc_id, r.text) for r in corpus_pipeline.mixed_sources(spark, once, "").collect())
+    assert len(mixed) == 21 and max(mixed.values()) == 2
