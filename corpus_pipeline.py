@@ -19,7 +19,10 @@ JUDGED_CHARS = 200
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter, and longer ones whose language is ambiguous."""
-    found = language_id.identify(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), language_id.fit(docs))
+    model = language_id.fit(docs)
+    if not model.languages:  # without labels to learn from, no language can be judged
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), model)
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & ~(F.col("ambiguous") & (F.length("text") >= JUDGED_CHARS))).select("_row.*")
 
 

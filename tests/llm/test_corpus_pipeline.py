@@ -30,3 +30,8 @@ def test_repeated_deliveries_count_once(spark):
     assert Counter(r.doc_id for r in once.collect()) == {i: 2 if i == 7 else 1 for i in range(20)}
     mixed = Counter((r.doc_id, r.text) for r in corpus_pipeline.mixed_sources(spark, once, "").collect())
     assert len(mixed) == 21 and max(mixed.values()) == 2
+
+
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "Some text", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
