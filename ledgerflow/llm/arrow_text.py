@@ -49,9 +49,9 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Whether a word begins at each byte; a word is a run without ASCII white space inside one text."""
-    word = ~_IS_SPACE[data]
+def word_starts(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = _IS_SPACE) -> np.ndarray:
+    """Whether a word begins at each byte; a word is a run inside one text without the bytes of ``gap``, by default ASCII white space."""
+    word = ~gap[data]
     starts = word.copy()
     starts[1:] &= ~word[:-1]
     begin = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -74,13 +74,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word without regard to ASCII case, and the n + 1 offsets of the texts in them."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    starts = word_starts(data, offsets)
+    starts = word_starts(data, offsets, gap)
     powers = np.cumprod(np.full(len(data), _BASE))
-    terms = np.where(_IS_SPACE[data], np.uint64(0), _OF_BYTE[data]) * powers
+    terms = np.where(gap[data], np.uint64(0), _OF_BYTE[data]) * powers
     at = np.flatnonzero(starts)
     sums = np.add.reduceat(terms, at) if len(at) else np.zeros(0, np.uint64)
     back = np.cumprod(np.full(len(data), _BASE_INVERSE))[at]
