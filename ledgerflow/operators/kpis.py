@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import money_sum
+from ledgerflow.functions.money import exact_money, money_sum
 from ledgerflow.functions.rounding import round_half_up
 from ledgerflow.operators.marts import CALENDAR_END, CALENDAR_START, in_calendar
 
@@ -65,6 +65,23 @@ def monthly_expenses(fact_expenses: DataFrame,
     )
 
 
+def _in_force(fact_subscriptions: DataFrame, start: date, end: date) -> DataFrame:
+    """Subscriptions in force on the first of any calendar month, with the first
+    (``_lo``) and last (``_hi``) such day."""
+    first = F.lit(date(start.year, start.month, 1) if start.day == 1
+                  else date(start.year + (start.month // 12), start.month % 12 + 1, 1))
+    last = F.lit(date(end.year, end.month, 1))
+    s = key_date("start_date_key")
+    e = key_date("end_date_key")
+    lo = F.greatest(F.add_months(F.trunc(F.date_sub(s, 1), "MM"), 1), first)
+    hi = F.least(F.coalesce(F.trunc(F.date_sub(e, 1), "MM"), last), last)
+    return (
+        fact_subscriptions.filter(F.col("start_date_key").isNotNull())
+        .withColumns({"_lo": lo, "_hi": hi})
+        .filter(F.col("_lo") <= F.col("_hi"))
+    )
+
+
 def subscription_months(fact_subscriptions: DataFrame,
                         start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
     """Each subscription with one row per calendar month start it is in force on.
@@ -76,22 +93,30 @@ def subscription_months(fact_subscriptions: DataFrame,
     clamped to the calendar, so the output is at most twelve rows per
     subscription per calendar year.
     """
-    first = F.lit(date(start.year, start.month, 1) if start.day == 1
-                  else date(start.year + (start.month // 12), start.month % 12 + 1, 1))
-    last = F.lit(date(end.year, end.month, 1))
-    s = key_date("start_date_key")
-    e = key_date("end_date_key")
-    lo = F.greatest(F.add_months(F.trunc(F.date_sub(s, 1), "MM"), 1), first)
-    hi = F.least(F.coalesce(F.trunc(F.date_sub(e, 1), "MM"), last), last)
     return (
-        fact_subscriptions.filter(F.col("start_date_key").isNotNull())
-        .withColumns({"_lo": lo, "_hi": hi})
-        .filter(F.col("_lo") <= F.col("_hi"))
+        _in_force(fact_subscriptions, start, end)
         .withColumn("month_start", F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))))
         .drop("_lo", "_hi")
     )
 
 
+def subscription_month_bits(fact_subscriptions: DataFrame,
+                            start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
+    """The same months as ``subscription_months``, as one number per year.
+
+    Bit 0 of ``months`` stands for January, bit 11 for December.  A calendar
+    within one year needs one row per subscription, a longer one a row for each
+    year that the subscription touches.
+    """
+    spans = _in_force(fact_subscriptions, start, end)
+    if start.year == end.year:
+        spans = spans.withColumn("year", F.lit(start.year))
+    else:
+        spans = spans.withColumn("year", F.explode(F.sequence(F.year("_lo"), F.year("_hi"))))
+    return spans.withColumn("months", F.expr(
+        "shiftleft(1, if(year(_hi) > year, 12, month(_hi))) - shiftleft(1, if(year(_lo) < year, 0, month(_lo) - 1))")).drop("_lo", "_hi")
+
+
 def _active_with_customer(fact_subscriptions: DataFrame, dim_customers: DataFrame) -> DataFrame:
     active = fact_subscriptions.filter(F.col("status") == ACTIVE_STATUS)
     customers = dim_customers.select("customer_key", "country")
@@ -107,7 +132,13 @@ def monthly_mrr(fact_subscriptions: DataFrame, dim_customers: DataFrame,
     Only subscriptions whose status is ``ACTIVE`` count (today's status
     applies to all history).  The count is of distinct subscriptions; the sum
     runs over joined rows, so a customer with two dimension rows doubles the
-    sum but not the count.  ``approximate`` estimates the distinct count with
+    sum but not the count.
+
+    Months stay bits of one number until only few rows are left: one aggregate
+    merges the bits per subscription and sums the prices per set of months, and
+    its result is counted per set before it is spread over the months.
+
+    ``approximate`` estimates the distinct count with
     a mergeable HLL sketch instead of an exact distinct, which avoids the
     second shuffle of an exact distinct on very large inputs.  The sketch
     keeps exact hash lists for small groups and switches to HLL registers
@@ -115,14 +146,24 @@ def monthly_mrr(fact_subscriptions: DataFrame, dim_customers: DataFrame,
     groups are not undercounted by register collisions.
     """
     joined = _active_with_customer(fact_subscriptions, dim_customers)
-    months = subscription_months(joined, start, end)
-    count = (F.hll_sketch_estimate(F.hll_sketch_agg("subscription_key", APPROX_SKETCH_LG_K))
-             if approximate else F.count_distinct("subscription_key"))
+    if approximate:
+        return (
+            subscription_months(joined, start, end)
+            .groupBy(F.year("month_start").alias("year"), F.month("month_start").alias("month"), "country", "plan")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("subscription_key", APPROX_SKETCH_LG_K)).cast("long").alias("subscription_count"),
+                 money_sum("monthly_price_usd").alias("mrr_usd"))
+        )
+    group = ["year", "country", "plan"]
+    spans = subscription_month_bits(joined, start, end).select(*group, "subscription_key", "months", F.col("months").alias("bits"), "monthly_price_usd")
+    merged = spans.groupingSets([[*group, "subscription_key"], [*group, "months"]], *group, "subscription_key", "months").agg(
+        F.grouping("months").alias("_of_key"), F.bit_or("bits").alias("bits"), F.sum(exact_money("monthly_price_usd")).alias("amount"))
+    of_key = F.col("_of_key") == 1
+    per_bits = merged.groupBy(*group, "bits").agg(
+        F.count_if(of_key & F.col("subscription_key").isNotNull()).alias("n"), F.sum(F.when(~of_key, F.col("amount"))).alias("amount"))
+    month = F.explode(F.expr("filter(sequence(1, 12), m -> (bits & shiftleft(1, m - 1)) <> 0)"))
     return (
-        months.groupBy(F.year("month_start").alias("year"), F.month("month_start").alias("month"),
-                       "country", "plan")
-        .agg(count.cast("long").alias("subscription_count"),
-             money_sum("monthly_price_usd").alias("mrr_usd"))
+        per_bits.withColumn("month", month).groupBy("year", "month", "country", "plan")
+        .agg(F.sum("n").cast("long").alias("subscription_count"), F.sum("amount").cast("double").alias("mrr_usd"))
     )
 
 

@@ -71,7 +71,7 @@ def headcount_cost(dim_employees: DataFrame, monthly_expenses: DataFrame,
     heads = hired.groupBy("employee_key").agg(F.min("since").alias("since")).groupBy("since").agg(
         F.count(F.lit(1)).alias("headcount"))
     salaries = hired.groupBy("since").agg(F.sum(exact_money("salary_usd")).alias("salaries"))
-    starts = heads.join(salaries, "since")
+    starts = heads.join(salaries, "since", "full").na.fill(0)  # a month may bring only second rows of known employees
     months = calendar_months(dim_employees.sparkSession, start, end)
     employed = months.join(F.broadcast(starts), F.col("since") <= F.col("year") * 100 + F.col("month")).groupBy("year", "month").agg(
         F.sum("headcount").alias("headcount"), F.sum("salaries").cast("double").alias("salaries_usd"))
