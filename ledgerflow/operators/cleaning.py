@@ -58,7 +58,8 @@ def _non_negative(name: str) -> Column:
     return (F.col(name) >= 0) & ~F.isnan(F.col(name))
 
 
-def _keep_before(columns: list[str], flags: tuple[bool, ...]) -> Column:
+def kept_with(columns: list[str] | tuple[str, ...], flags: tuple[bool, ...]) -> Column:
+    """The rule's row test where it is known which columns it filters."""
     cond = F.lit(True)
     for name, flagged in zip(columns, flags):
         if flagged:
@@ -106,7 +107,7 @@ def negative_rule(df: DataFrame, amount_columns: list[str] | tuple[str, ...],
     aggs = []
     for i, c in enumerate(columns):
         for flags in product((False, True), repeat=i):
-            cond = (F.col(c) < 0) & _keep_before(columns[:i], flags)
+            cond = (F.col(c) < 0) & kept_with(columns[:i], flags)
             tag = "".join("1" if f else "0" for f in flags)
             if weight is None:
                 aggs.append(F.count_if(cond).alias(f"n{i}_{tag}"))
@@ -197,19 +198,20 @@ def _missing(name: str, dtype: T.DataType) -> Column:
     return c.isNull()
 
 
-def amount_patterns(distinct: DataFrame, amount_columns: tuple[str, ...] | list[str]) -> DataFrame:
+def amount_patterns(distinct: DataFrame, amount_columns: tuple[str, ...] | list[str], by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct rows folded into amount classes: per amount column the value
     -1.0 (negative), 0.0 (zero or positive) or null (missing or NaN), with
     ``_rows`` rows per pattern.  At most 3^k rows for k amount columns, and
     the negative-amount rule gives the same flags, counts and kept rows on
-    this table (weighted by ``_rows``) as on the rows themselves."""
+    this table (weighted by ``_rows``) as on the rows themselves.  Pattern
+    tables of separate rows add up; ``by`` keeps further columns apart."""
     dtypes = dict((f.name, f.dataType) for f in distinct.schema.fields)
     classes = [
         F.when(_missing(c, dtypes[c]), F.lit(None).cast("double"))
         .when(F.col(c) < 0, F.lit(-1.0)).otherwise(F.lit(0.0)).alias(c)
         for c in amount_columns
     ]
-    return distinct.groupBy(*classes).agg(F.count(F.lit(1)).alias("_rows"))
+    return distinct.groupBy(*by, *classes).agg(F.count(F.lit(1)).alias("_rows"))
 
 
 def rule_over_patterns(patterns: DataFrame, amount_columns: tuple[str, ...] | list[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.money import exact_money, money_sum
 from ledgerflow.functions.rounding import round_half_up
 from ledgerflow.operators.marts import CALENDAR_END, CALENDAR_START, in_calendar
+from ledgerflow.sources.sinks import PERIOD, carried
 
 # Label values the views select on (after normalisation).
 ACTIVE_STATUS = "ACTIVE"
@@ -43,12 +44,25 @@ def month_quarter(month: Column) -> Column:
     return F.concat(F.lit("Q"), (F.floor((month - 1) / 3) + 1).cast("string"))
 
 
+def _by_month(facts: DataFrame, start: date, end: date) -> DataFrame:
+    """The facts of the calendar with their ``year`` and ``month``.
+
+    Stored facts are partitioned by month.  Both columns then come from the
+    partition, so a query for some months reads the files of those only.
+    """
+    facts = facts.filter(in_calendar(F.col("date_key"), start, end))
+    month = F.floor(F.col("date_key") / 100)
+    if carried(facts):
+        month = F.col(PERIOD)
+        facts = facts.filter(month.between(start.year * 100 + start.month, end.year * 100 + end.month))
+    return facts.withColumns({"year": F.floor(month / 100).cast("int"), "month": (month % 100).cast("int")})
+
+
 def monthly_revenue(fact_transactions: DataFrame,
                     start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
     """Sales count and summed totals per calendar month and sale country."""
     return (
-        fact_transactions.filter(in_calendar(F.col("date_key"), start, end))
-        .groupBy(key_year("date_key").alias("year"), key_month("date_key").alias("month"), "country")
+        _by_month(fact_transactions, start, end).groupBy("year", "month", "country")
         .agg(F.count(F.lit(1)).alias("transaction_count"),
              money_sum("total_usd").alias("revenue_usd"))
     )
@@ -58,9 +72,7 @@ def monthly_expenses(fact_expenses: DataFrame,
                      start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
     """Summed spend per calendar month, country and category."""
     return (
-        fact_expenses.filter(in_calendar(F.col("date_key"), start, end))
-        .groupBy(key_year("date_key").alias("year"), key_month("date_key").alias("month"),
-                 "country", "category")
+        _by_month(fact_expenses, start, end).groupBy("year", "month", "country", "category")
         .agg(money_sum("amount_usd").alias("expenses_usd"))
     )
 

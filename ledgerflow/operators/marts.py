@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import date_key, monday_week_of_year, quarter_label
+from ledgerflow.sources.sinks import carried
 
 # The business calendar: the year 2024, both ends included.
 CALENDAR_START = date(2024, 1, 1)
@@ -67,6 +68,7 @@ def dim_customers(stg: DataFrame) -> DataFrame:
         F.col("customer_id").alias("customer_key"),
         "country", "acquisition_channel", "segment",
         date_key("registration_date").alias("registration_date_key"),
+        *carried(stg),
     ).distinct()
 
 
@@ -75,6 +77,7 @@ def dim_employees(stg: DataFrame) -> DataFrame:
         F.col("employee_id").alias("employee_key"),
         "area", "salary_usd", "country",
         date_key("hire_date").alias("hire_date_key"),
+        *carried(stg),
     ).distinct()
 
 
@@ -83,6 +86,7 @@ def fact_expenses(stg: DataFrame) -> DataFrame:
         F.col("expense_id").alias("expense_key"),
         date_key("date").alias("date_key"),
         "provider", "category", "amount_usd", "country",
+        *carried(stg),
     )
 
 
@@ -93,6 +97,7 @@ def fact_payments(stg: DataFrame) -> DataFrame:
         date_key("payment_date").alias("payment_date_key"),
         F.col("method").alias("payment_method"),
         "amount_usd",
+        *carried(stg),
     )
 
 
@@ -103,6 +108,7 @@ def fact_subscriptions(stg: DataFrame) -> DataFrame:
         date_key("start_date").alias("start_date_key"),
         date_key("end_date").alias("end_date_key"),
         "plan", "status", "monthly_price_usd",
+        *carried(stg),
     )
 
 
@@ -112,4 +118,5 @@ def fact_transactions(stg: DataFrame) -> DataFrame:
         F.col("customer_id").alias("customer_key"),
         date_key("date").alias("date_key"),
         "country", "quantity", "unit_price_usd", "total_usd",
+        *carried(stg),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.labels import normalize_label
+from ledgerflow.sources.sinks import carried
 
 
 def _id_text(name: str) -> Column:
@@ -24,6 +25,7 @@ def stg_customers(raw: DataFrame) -> DataFrame:
         normalize_label("acquisition_channel").alias("acquisition_channel"),
         normalize_label("segment").alias("segment"),
         F.col("registration_date").cast("timestamp_ntz").alias("registration_date"),
+        *carried(raw),
     )
 
 
@@ -34,6 +36,7 @@ def stg_employees(raw: DataFrame) -> DataFrame:
         F.col("salary_usd").cast("double").alias("salary_usd"),
         normalize_label("country").alias("country"),
         F.col("hire_date").cast("timestamp_ntz").alias("hire_date"),
+        *carried(raw),
     )
 
 
@@ -45,6 +48,7 @@ def stg_expenses(raw: DataFrame) -> DataFrame:
         normalize_label("category").alias("category"),
         F.col("amount_usd").cast("double").alias("amount_usd"),
         normalize_label("country").alias("country"),
+        *carried(raw),
     )
 
 
@@ -55,6 +59,7 @@ def stg_payments(raw: DataFrame) -> DataFrame:
         F.col("payment_date").cast("timestamp_ntz").alias("payment_date"),
         normalize_label("method").alias("method"),
         F.col("amount_usd").cast("double").alias("amount_usd"),
+        *carried(raw),
     )
 
 
@@ -92,6 +97,7 @@ def stg_subscriptions(raw: DataFrame, open_ended: bool = False) -> DataFrame:
         end.cast("timestamp_ntz").alias("end_date"),
         normalize_label("status").alias("status"),
         F.col("monthly_price_usd").cast("double").alias("monthly_price_usd"),
+        *carried(raw),
     )
 
 
@@ -110,4 +116,4 @@ def stg_transactions(raw: DataFrame, keep_currency: bool = False) -> DataFrame:
     ]
     if keep_currency:
         cols += [F.col("currency_key"), F.col("total_local_currency")]
-    return raw.filter(F.col("transaction_id").isNotNull() & (F.col("total_usd") > 0)).select(*cols)
+    return raw.filter(F.col("transaction_id").isNotNull() & (F.col("total_usd") > 0)).select(*cols, *carried(raw))

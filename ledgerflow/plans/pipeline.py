@@ -1,29 +1,33 @@
 """End-to-end jobs: ingest, warehouse build, analysis, and all three in order.
 
-Every table is rebuilt in full (overwrite), so a rerun after a stop at any
-point converges to the tables of one uninterrupted run and writes no row
-twice.  A step that fails raises, and later steps never run on the stale
-output of an earlier run: each step reads only what the step before it
-wrote in the same call.
+Each step writes its tables anew and puts them in force together when all are
+done, so a rerun after a stop at any point converges to the tables of one
+uninterrupted run and writes no row twice.  A step that fails raises, and later
+steps never run on the stale output of an earlier run: each step reads only what
+the step before it wrote in the same call.
+
+A warehouse may also be fed by deliveries; each changes only the periods that
+its rows touch (see ``add_delivery``).
 """
 
 from __future__ import annotations
 
-import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerflow.functions.dates import parse_date_text
 from ledgerflow.operators import checks
-from ledgerflow.operators.cleaning import clean_source, cleaning_audit_with_output
+from ledgerflow.operators.cleaning import (amount_patterns, clean_source, cleaning_audit_with_output, coerce_dates, kept_with, nan_to_null,
+                                           negative_rule)
 from ledgerflow.plans.model import KPI_VIEWS, MART_TABLES, STAGING_TABLES, Analysis, FinanceModel
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.readers import path_exists, read_sources
 from ledgerflow.sources.schemas import FINANCE_SOURCES, SourceSpec
-from ledgerflow.sources.sinks import read_table, table_path, write_table, write_tables
+from ledgerflow.sources.sinks import PERIOD, Draft, by_period, read_table, write_tables
 
 
 def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -45,27 +49,32 @@ class IngestResult:
     audit: DataFrame
 
 
+def period_of(spec: SourceSpec, day: Column) -> Column:
+    """The period that a row of a source is stored in: its month as yyyyMM or its year, and 0 without a date."""
+    period = F.year(day) * 100 + F.month(day) if spec.monthly else F.year(day)
+    return F.coalesce(period, F.lit(0)).cast("int")
+
+
 def ingest_raw_tables(spark: SparkSession, source_dir: str, raw_dir: str,
-                      fmt: str = "parquet") -> IngestResult:
+                      fmt: str = "parquet", multi_line: bool = False) -> IngestResult:
     """Read the six exports (Parquet or CSV), clean each, and replace the six
     raw tables.
 
     All six sources are checked first, so a missing one stops the job with
     an error naming it before any raw table is replaced.  The cleaning audit
     is written beside the raw tables; it reads them back instead of
-    deduplicating each source a second time.
+    deduplicating each source a second time.  ``multi_line`` is for CSV exports
+    whose quoted fields may hold line breaks.
     """
-    sources = read_sources(spark, source_dir, fmt)
-    write_tables({spec.raw_table: clean_source(sources[spec.name], spec) for spec in FINANCE_SOURCES},
-                 raw_dir)
-    written = {s.raw_table: read_table(spark, raw_dir, s.raw_table) for s in FINANCE_SOURCES}
+    sources = read_sources(spark, source_dir, fmt, multi_line)
+    draft = Draft(spark, raw_dir)
+    draft.write({spec.raw_table: by_period(clean_source(sources[spec.name], spec).withColumn(PERIOD, period_of(spec, F.col(spec.date_columns[0]))))
+                 for spec in FINANCE_SOURCES})
+    written = {s.raw_table: draft.read(s.raw_table) for s in FINANCE_SOURCES}
     audit = [cleaning_audit_with_output(sources[s.name], written[s.raw_table], s) for s in FINANCE_SOURCES]
-    write_table(reduce(DataFrame.unionByName, audit), raw_dir, "cleaning_audit")
-    return IngestResult(_row_counts(spark, written), read_table(spark, raw_dir, "cleaning_audit"))
-
-
-def read_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    return {s.raw_table: read_table(spark, raw_dir, s.raw_table) for s in FINANCE_SOURCES}
+    draft.write({"cleaning_audit": reduce(DataFrame.unionByName, audit)})
+    draft.publish()
+    return IngestResult(_row_counts(spark, written), draft.read("cleaning_audit"))
 
 
 # ------------------------------------------------------------------ warehouse
@@ -86,30 +95,62 @@ def warehouse_build(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     Each layer reads the layer below as written, so marts are built from the
     stored staging tables and views from the stored marts.  The check
     results are always stored (``quality_checks``); in ``strict`` mode a
-    failed check then raises before any view is published, in ``report``
-    mode the build goes on.  Views are computed on read.
+    failed check then raises, and an earlier warehouse stays in force with its
+    views, in ``report`` mode the build goes on.  Views are computed on read.
     """
+    _require_mode(mode)
+    raw_tables = Draft(spark, raw_dir)
+    raw = {s.raw_table: raw_tables.read(s.raw_table) for s in FINANCE_SOURCES}
+    draft = Draft(spark, warehouse_dir)
+    _build_layers(draft, raw)
+    draft.write({"dim_date": FinanceModel(spark, raw).dim_date})
+    return _checked(draft, raw, mode)
+
+
+def _require_mode(mode: str) -> None:
     if mode not in ("strict", "report"):
         raise ValueError(f"unknown gate mode: {mode}")
-    raw = read_raw_tables(spark, raw_dir)
-    staging_model = FinanceModel(spark, raw)
-    write_tables({name: staging_model.table(name) for name in STAGING_TABLES}, warehouse_dir)
-    built = {name: read_table(spark, warehouse_dir, name) for name in STAGING_TABLES}
-    layered = FinanceModel(spark, raw, tables=built)
-    write_tables({name: layered.table(name) for name in MART_TABLES}, warehouse_dir)
-    built.update({name: read_table(spark, warehouse_dir, name) for name in MART_TABLES})
-    model = FinanceModel(spark, raw, tables=built)
-    gate = checks.quality_gate(spark, model.check_tables(), mode="report")
-    write_table(gate.results, warehouse_dir, "quality_checks")
+
+
+def _layers_of(raw_table: str) -> tuple[str, str]:
+    """The staging and the mart table that come from a raw table."""
+    subject = raw_table.removeprefix("raw_")
+    return f"stg_{subject}", next(t for t in MART_TABLES if t.split("_", 1)[1] == subject)
+
+
+def _build_layers(draft: Draft, raw: dict[str, DataFrame], periods: dict[str, list[int]] | None = None) -> None:
+    """Derive the staging and mart tables of the given raw tables, or only the rows of the given periods of each.
+
+    No row leaves its period on the way, so each period is built from its own files.
+    """
+    names = {table: _layers_of(table) for table in raw}
+    only = None if periods is None else {layer: periods[table] for table, layers in names.items() for layer in layers}
+
+    def part(df: DataFrame, table: str) -> DataFrame:
+        return df if periods is None else df.where(F.col(PERIOD).isin(periods[table]))
+
+    model = FinanceModel(draft.spark, {table: part(df, table) for table, df in raw.items()})
+    draft.write({staged: model.table(staged) for staged, _ in names.values()}, only)
+    model = FinanceModel(draft.spark, {}, tables={staged: part(draft.read(staged), table) for table, (staged, _) in names.items()})
+    # A dimension drops repeated rows, which deals them out anew.
+    draft.write({mart: by_period(model.table(mart)) if mart.startswith("dim_") else model.table(mart) for _, mart in names.values()}, only)
+
+
+def _checked(draft: Draft, raw: dict[str, DataFrame], mode: str, state: str = "") -> WarehouseResult:
+    """Run the checks over a draft of the warehouse, put it in force and publish its views."""
+    built = {name: draft.read(name) for name in STAGING_TABLES + MART_TABLES}
+    model = FinanceModel(draft.spark, raw, tables=built)
+    gate = checks.quality_gate(draft.spark, model.check_tables(), mode="report")
+    draft.write({"quality_checks": gate.results})
     if mode == "strict" and gate.failed:
+        draft.publish(only=["quality_checks"])
         listing = ", ".join(f"{t}.{c} {k} ({n})" for t, c, k, n in gate.failed)
         raise checks.QualityGateError(
             f"{len(gate.failed)} data checks failed, views not published: {listing}")
+    draft.publish(state)
     publish_views(model)
-    objects = {name: built[name] for name in STAGING_TABLES + MART_TABLES}
-    objects.update({view: spark.table(view) for view in KPI_VIEWS})
-    return WarehouseResult(_row_counts(spark, objects), read_table(spark, warehouse_dir, "quality_checks"),
-                           gate.failed, model)
+    objects = built | {view: draft.spark.table(view) for view in KPI_VIEWS}
+    return WarehouseResult(_row_counts(draft.spark, objects), draft.read("quality_checks"), gate.failed, model)
 
 
 def publish_views(model: FinanceModel) -> None:
@@ -118,17 +159,21 @@ def publish_views(model: FinanceModel) -> None:
         model.table(view).createOrReplaceTempView(view)
 
 
-def publish_stored_views(spark: SparkSession, warehouse_dir: str) -> None:
-    """Publish the KPI views over a warehouse that an earlier run has stored.
+def stored_model(spark: SparkSession, warehouse_dir: str, state: str | None = None) -> FinanceModel:
+    """The marts and views of a stored warehouse, as it is or as it was in an earlier state.
 
-    A missing warehouse or table raises ``FileNotFoundError`` naming it.
+    A missing warehouse or table raises ``FileNotFoundError`` naming it, an
+    unknown state ``KeyError``.
     """
     if not path_exists(spark, warehouse_dir):
         raise FileNotFoundError(f"warehouse not found: {warehouse_dir}")
-    for name in MART_TABLES:
-        if not path_exists(spark, f"{warehouse_dir}/{name}"):
-            raise FileNotFoundError(f"the warehouse lacks table '{name}': {warehouse_dir}")
-    publish_views(FinanceModel(spark, {}, tables={name: read_table(spark, warehouse_dir, name) for name in MART_TABLES}))
+    draft = Draft(spark, warehouse_dir, state)
+    return FinanceModel(spark, {}, tables={name: draft.read(name) for name in MART_TABLES})
+
+
+def publish_stored_views(spark: SparkSession, warehouse_dir: str) -> None:
+    """Publish the KPI views over a warehouse that an earlier run has stored."""
+    publish_views(stored_model(spark, warehouse_dir))
 
 
 # ------------------------------------------------------------------ analysis
@@ -155,20 +200,53 @@ def write_analysis(spark: SparkSession, step: Analysis, out_dir: str) -> Outlook
 
 
 def full_refresh(spark: SparkSession, source_dir: str, work_dir: str,
-                 mode: str = "report", fmt: str = "parquet") -> OutlookResult:
+                 mode: str = "report", fmt: str = "parquet", multi_line: bool = False) -> OutlookResult:
     """Ingest, warehouse build and analysis in order, each on the previous
     step's output.  Any error propagates and stops the later steps."""
     raw_dir = f"{work_dir}/raw"
-    ingest_raw_tables(spark, source_dir, raw_dir, fmt)
+    ingest_raw_tables(spark, source_dir, raw_dir, fmt, multi_line)
     warehouse_build(spark, raw_dir, f"{work_dir}/warehouse", mode=mode)
     return financial_outlook(spark, f"{work_dir}/analysis")
 
 
-def received_rows(spark: SparkSession, work_dir: str, spec: SourceSpec) -> DataFrame:
-    """Every distinct row of a source that ``add_delivery`` has stored, with its ``delivery``."""
-    path = table_path(f"{work_dir}/received", spec.name)
-    schema = StructType([*spec.schema.fields, StructField("delivery", StringType())])
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+# ------------------------------------------------------------------ deliveries
+
+def _filtered_columns(patterns: DataFrame | None, spec: SourceSpec) -> tuple[bool, ...]:
+    """Which amount columns the negative-amount rule filters, from the amount patterns of all rows."""
+    if patterns is None or not spec.amount_columns:
+        return (False,) * len(spec.amount_columns)
+    found = negative_rule(patterns, spec.amount_columns, weight="_rows").summary.first()
+    return tuple(bool(found[f"{c}__flag"]) for c in spec.amount_columns)
+
+
+def _receive(draft: Draft, delivered: DataFrame, spec: SourceSpec) -> list[int]:
+    """Add delivered rows of one source to the draft; returns the periods whose raw rows change."""
+    received, amounts, columns = f"received_{spec.name}", f"amounts_{spec.name}", list(spec.amount_columns)
+    rows = delivered.select(*spec.schema.names).withColumn(PERIOD, period_of(spec, parse_date_text(spec.date_columns[0])))
+    patterns = None
+    if received in draft.tables:
+        # Equal rows have equal dates, so only the delivered periods can hold them already.
+        touched = [r[0] for r in rows.select(PERIOD).distinct().collect()]
+        rows = rows.subtract(draft.read(received).where(F.col(PERIOD).isin(touched)))
+        patterns = draft.read(amounts)
+    else:
+        rows = rows.distinct()
+    before = _filtered_columns(patterns, spec)
+    draft.write({received: by_period(rows)}, {received: []})
+
+    new = amount_patterns(draft.read_new(received), columns, (PERIOD,)).withColumnRenamed(PERIOD, "in_period")
+    changed = {r[0] for r in new.select("in_period").distinct().collect()}
+    if not changed and patterns is not None:
+        return []
+    merged = new if patterns is None else new.unionByName(patterns)
+    draft.write({amounts: merged.groupBy("in_period", *columns).agg(F.sum("_rows").alias("_rows"))})
+    after = _filtered_columns(draft.read(amounts), spec)
+    if before != after:
+        was, now = (F.coalesce(kept_with(columns, flags), F.lit(False)) for flags in (before, after))
+        changed |= {r[0] for r in draft.read(amounts).where(was != now).select("in_period").distinct().collect()}
+    kept = draft.read(received).where(F.col(PERIOD).isin(list(changed)) & kept_with(columns, after))
+    draft.write({spec.raw_table: nan_to_null(coerce_dates(kept, spec.date_columns))}, {spec.raw_table: list(changed)})
+    return sorted(changed)
 
 
 def add_delivery(spark: SparkSession, sources: dict[str, DataFrame], work_dir: str, delivery: str,
@@ -176,26 +254,44 @@ def add_delivery(spark: SparkSession, sources: dict[str, DataFrame], work_dir: s
     """Add a delivery of rows of the six sources to the warehouse in ``work_dir``.
 
     The first delivery builds the warehouse.  Afterwards all tables, views and
-    the analysis are as if every delivery had come at once.  Each delivery's
-    rows that no other one holds are stored as received, so earlier source
-    files are never read again.  The raw tables are drawn from these rows each
-    time, because one new negative amount can remove earlier rows or let
-    dropped ones return; as no stored row repeats, that needs no shuffle.
-
-    ``delivery`` names the delivery (letters, digits, ``-`` and ``_``).  Adding
-    one again, under the same name or another, changes nothing, so a run that
-    was stopped is simply repeated.
+    the analysis are as if every delivery had come at once, and earlier source
+    files are never read again.  Only what changes is written: a delivery's new
+    rows are stored, and the raw, staging and mart tables get new files for the
+    periods of these rows.
+
+    One new negative amount can remove earlier rows or let dropped ones return.
+    Counts of the kinds of amounts per period, to which each delivery adds its
+    own, tell whether the rule has changed and which other periods it concerns.
+
+    ``delivery`` names the resulting state, to which ``restore_delivery`` can
+    return.  Adding the same rows again changes nothing, and a run that was
+    stopped is simply repeated.
+    """
+    _require_mode(mode)
+    draft = Draft(spark, f"{work_dir}/warehouse")
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        found = dict(zip((s.raw_table for s in FINANCE_SOURCES), pool.map(lambda s: _receive(draft, sources[s.name], s), FINANCE_SOURCES)))
+    raw = {table: draft.read(table) for table in found}
+    changed = {table: periods for table, periods in found.items() if periods or _layers_of(table)[0] not in draft.tables}
+    if changed:
+        _build_layers(draft, {table: raw[table] for table in changed}, changed)
+        if "dim_date" not in draft.tables:
+            draft.write({"dim_date": FinanceModel(spark, raw).dim_date})
+        _checked(draft, raw, mode, delivery)
+    else:
+        publish_stored_views(spark, draft.root)
+    return financial_outlook(spark, f"{work_dir}/analysis")
+
+
+def restore_delivery(spark: SparkSession, work_dir: str, delivery: str) -> OutlookResult:
+    """Put the warehouse back to its state after ``delivery``, without reading any source.
+
+    All tables change at once, and later states can still be read or restored.
+    A delivery that the warehouse doesn't know raises ``KeyError`` naming it and
+    changes nothing.
     """
-    if not re.fullmatch(r"[A-Za-z0-9_-]+", delivery):
-        raise ValueError(f"a delivery's name takes letters, digits, '-' and '_': {delivery!r}")
-    new = {}
-    for spec in FINANCE_SOURCES:
-        others = received_rows(spark, work_dir, spec).where(F.col("delivery") != delivery).drop("delivery")
-        new[f"{spec.name}/delivery={delivery}"] = sources[spec.name].select(*others.columns).subtract(others)
-    write_tables(new, f"{work_dir}/received")
-    write_tables({spec.raw_table: clean_source(received_rows(spark, work_dir, spec).drop("delivery"), spec, distinct=True)
-                  for spec in FINANCE_SOURCES}, f"{work_dir}/raw")
-    warehouse_build(spark, f"{work_dir}/raw", f"{work_dir}/warehouse", mode=mode)
+    Draft(spark, f"{work_dir}/warehouse", delivery).publish(delivery)
+    publish_stored_views(spark, f"{work_dir}/warehouse")
     return financial_outlook(spark, f"{work_dir}/analysis")
 
 
@@ -204,7 +300,7 @@ def quarantine_orphan_rows(spark: SparkSession, model: FinanceModel, out_dir: st
     tables = {n: model.table(n) for n in
               ("dim_date", "dim_customers", "fact_expenses", "fact_payments",
                "fact_subscriptions", "fact_transactions")}
-    write_table(checks.orphan_fact_rows(tables), out_dir, "orphan_fact_rows")
+    write_tables({"orphan_fact_rows": checks.orphan_fact_rows(tables)}, out_dir)
     return read_table(spark, out_dir, "orphan_fact_rows")
 
 

@@ -22,6 +22,7 @@ class SourceSpec:
     date_columns: tuple[str, ...]
     amount_columns: tuple[str, ...]
     id_column: str
+    monthly: bool = False  # stored by month of the first date column, otherwise by year
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -41,6 +42,7 @@ TRANSACTIONS = SourceSpec(
     date_columns=("date",),
     amount_columns=("total_usd", "unit_price_usd", "quantity"),
     id_column="transaction_id",
+    monthly=True,
 )
 
 PAYMENTS = SourceSpec(
@@ -53,6 +55,7 @@ PAYMENTS = SourceSpec(
     date_columns=("payment_date",),
     amount_columns=("amount_usd",),
     id_column="payment_id",
+    monthly=True,
 )
 
 EXPENSES = SourceSpec(
@@ -65,6 +68,7 @@ EXPENSES = SourceSpec(
     date_columns=("date",),
     amount_columns=("amount_usd",),
     id_column="expense_id",
+    monthly=True,
 )
 
 CUSTOMERS = SourceSpec(

@@ -7,13 +7,14 @@ from ledgerflow.plans import pipeline
 from ledgerflow.plans.model import KPI_VIEWS, MART_TABLES, STAGING_TABLES
 from ledgerflow.sources.readers import read_sources
 from ledgerflow.sources.schemas import FINANCE_SOURCES
-from ledgerflow.sources.sinks import read_table
+from ledgerflow.sources.sinks import Draft, read_table
 from tests.helpers import canonical
+from tests.test_plans import plan_text
 
 
-def contents(spark, work_dir):
-    tables = {s.raw_table: read_table(spark, f"{work_dir}/raw", s.raw_table) for s in FINANCE_SOURCES}
-    tables |= {n: read_table(spark, f"{work_dir}/warehouse", n) for n in STAGING_TABLES + MART_TABLES}
+def contents(spark, raw_dir, warehouse_dir):
+    tables = {s.raw_table: read_table(spark, raw_dir, s.raw_table) for s in FINANCE_SOURCES}
+    tables |= {n: read_table(spark, warehouse_dir, n) for n in STAGING_TABLES + MART_TABLES}
     tables |= {v: spark.table(v) for v in KPI_VIEWS}
     return {name: canonical(df.select(*sorted(df.columns)).collect()) for name, df in tables.items()}
 
@@ -30,17 +31,68 @@ def test_deliveries_equal_one_build(spark, sf0001, scratch):
 
     first = {s.name: sources[s.name].where(early(s)) for s in FINANCE_SOURCES}
     second = {s.name: sources[s.name].where(~early(s)).unionByName(first[s.name].limit(20)) for s in FINANCE_SOURCES}
+    standing = [f"{scratch}/standing/warehouse"] * 2
     pipeline.add_delivery(spark, first, f"{scratch}/standing", "2024-01")
+    before = contents(spark, *standing)
     digest = canonical(pipeline.add_delivery(spark, second, f"{scratch}/standing", "2024-02").digest.collect())
-    standing = contents(spark, f"{scratch}/standing")
+    after = contents(spark, *standing)
     again = canonical(pipeline.add_delivery(spark, second, f"{scratch}/standing", "2024-02").digest.collect())
-    assert contents(spark, f"{scratch}/standing") == standing and again == digest
+    assert contents(spark, *standing) == after and again == digest
 
     at_once = canonical(pipeline.full_refresh(spark, sf0001, f"{scratch}/once").digest.collect())
-    assert contents(spark, f"{scratch}/once") == standing
+    assert contents(spark, f"{scratch}/once/raw", f"{scratch}/once/warehouse") == after
     assert at_once == digest
 
+    with pytest.raises(KeyError, match="2023-12"):
+        pipeline.restore_delivery(spark, f"{scratch}/standing", "2023-12")
+    pipeline.restore_delivery(spark, f"{scratch}/standing", "2024-01")
+    assert contents(spark, *standing) == before != after
+    assert canonical(pipeline.restore_delivery(spark, f"{scratch}/standing", "2024-02").digest.collect()) == digest
+    assert contents(spark, *standing) == after
 
-def test_delivery_names(spark, scratch):
-    with pytest.raises(ValueError):
-        pipeline.add_delivery(spark, {}, scratch, "a/b")
+
+def test_a_delivery_rewrites_only_its_periods(spark, sf0001, scratch):
+    sources = read_sources(spark, sf0001)
+    pipeline.add_delivery(spark, sources, scratch, "first")
+    before = Draft(spark, f"{scratch}/warehouse").tables
+    # One made-up sale in March and nothing else.
+    sale = spark.createDataFrame([(10 ** 9, 1, "PRD-00001", "2024-03-09", "Chile", 1, 5.0, 5.0, 1, 5.0)], sources["txns"].schema)
+    pipeline.add_delivery(spark, {name: sale if name == "txns" else df.limit(0) for name, df in sources.items()}, scratch, "second")
+    after = Draft(spark, f"{scratch}/warehouse").tables
+    for table, was in before.items():
+        lost = [part.split("/")[-1] for part in was["parts"] if part not in after[table]["parts"]]
+        if table in ("raw_transactions", "stg_transactions", "fact_transactions"):
+            assert set(lost) == {"period=202403"}, table
+        elif table not in ("amounts_txns", "quality_checks"):
+            assert not lost, table
+
+
+def test_tables_stay_as_they_were_after_a_failed_write(spark, scratch):
+    good = spark.range(5).withColumn("period", (F.col("id") % 2).cast("int"))
+    draft = Draft(spark, scratch)
+    draft.write({"a": good, "b": good.drop("period")})
+    draft.publish("good")
+    bad = good.withColumn("id", F.expr("if(id = 3, raise_error('made to fail'), id)").cast("long"))
+    draft = Draft(spark, scratch)
+    with pytest.raises(Exception, match="made to fail"):
+        draft.write({"b": good.limit(1).drop("period"), "a": bad})
+    assert read_table(spark, scratch, "a").count() == read_table(spark, scratch, "b").count() == 5
+    late, early = Draft(spark, scratch), Draft(spark, scratch)
+    for turn in (early, late):
+        turn.write({"a": good.where("id = 1")}, {"a": [1]})
+    early.publish()
+    with pytest.raises(RuntimeError, match="another run"):
+        late.publish()
+    assert sorted(r.id for r in read_table(spark, scratch, "a").collect()) == [0, 1, 2, 4]
+    assert read_table(spark, scratch, "a").columns == ["id"] and Draft(spark, scratch, "good").read("a").count() == 5
+    with pytest.raises(FileNotFoundError, match="'c'"):
+        read_table(spark, scratch, "c")
+
+
+def test_a_month_of_a_view_reads_the_files_of_that_month(spark, sf0001, scratch):
+    pipeline.full_refresh(spark, sf0001, scratch)
+    for view, fact in (("monthly_revenue", "fact_transactions"), ("monthly_expenses", "fact_expenses")):
+        march = spark.table(view).where("year = 2024 AND month = 3")
+        assert march.count() > 0 and "PartitionFilters: [isnotnull(period" in plan_text(march)
+        files = Draft(spark, f"{scratch}/warehouse").read(fact).where("period = 202403").select(F.input_file_name()).distinct().collect()
+        assert {f[0].split("/")[-2] for f in files} == {"period=202403"}

@@ -7,6 +7,7 @@ from ledgerflow.operators.checks import QualityGateError
 from ledgerflow.plans import pipeline
 from ledgerflow.sources.readers import read_csv_source, read_sources
 from ledgerflow.sources.schemas import FINANCE_SOURCES
+from ledgerflow.sources.sinks import read_table
 
 
 def test_missing_folder_and_source_are_named(spark, scratch, sf0001):
@@ -28,14 +29,14 @@ def test_missing_folder_and_source_are_named(spark, scratch, sf0001):
 def test_ingest_is_idempotent(spark, scratch, sf0001):
     raw_dir = f"{scratch}/raw"
     first = sorted(pipeline.ingest_raw_tables(spark, sf0001, raw_dir).row_counts.collect())
-    snapshot = {s.raw_table: sorted(map(tuple, spark.read.parquet(f"{raw_dir}/{s.raw_table}").collect()),
+    snapshot = {s.raw_table: sorted(map(tuple, read_table(spark, raw_dir, s.raw_table).collect()),
                                     key=str) for s in FINANCE_SOURCES}
     second = sorted(pipeline.ingest_raw_tables(spark, sf0001, raw_dir).row_counts.collect())
     assert first == second and len(first) == 6
     for s in FINANCE_SOURCES:
-        again = sorted(map(tuple, spark.read.parquet(f"{raw_dir}/{s.raw_table}").collect()), key=str)
+        again = sorted(map(tuple, read_table(spark, raw_dir, s.raw_table).collect()), key=str)
         assert again == snapshot[s.raw_table]
-    schema = spark.read.parquet(f"{raw_dir}/raw_transactions").schema
+    schema = read_table(spark, raw_dir, "raw_transactions").schema
     assert [f.name for f in schema.fields] == [f.name for f in FINANCE_SOURCES[0].schema.fields]
     assert schema["date"].dataType.typeName() == "timestamp_ntz"
 
@@ -48,7 +49,7 @@ def test_warehouse_strict_mode_stops_before_views(spark, scratch, sf0001):
     with pytest.raises(QualityGateError):
         pipeline.warehouse_build(spark, raw_dir, f"{scratch}/wh", mode="strict")
     assert not spark.catalog.tableExists("monthly_fcf")
-    assert spark.read.parquet(f"{scratch}/wh/quality_checks").count() == 60
+    assert read_table(spark, f"{scratch}/wh", "quality_checks").count() == 60
     result = pipeline.warehouse_build(spark, raw_dir, f"{scratch}/wh", mode="report")
     counts = {r.table_name: r.row_count for r in result.row_counts.collect()}
     assert len(counts) == 19 and counts["dim_date"] == 366
@@ -96,7 +97,7 @@ def test_csv_exports_ingest_like_parquet(spark, scratch, sf0001):
     from_parquet = pipeline.ingest_raw_tables(spark, sf0001, f"{scratch}/raw_pq")
     assert sorted(from_csv.row_counts.collect()) == sorted(from_parquet.row_counts.collect())
     for spec in FINANCE_SOURCES:
-        rows = [spark.read.parquet(f"{scratch}/{raw}/{spec.raw_table}") for raw in ("raw_csv", "raw_pq")]
+        rows = [read_table(spark, f"{scratch}/{raw}", spec.raw_table) for raw in ("raw_csv", "raw_pq")]
         assert rows[0].exceptAll(rows[1]).isEmpty() and rows[1].exceptAll(rows[0]).isEmpty(), spec.name
 
 
