@@ -56,15 +56,15 @@ def period_of(spec: SourceSpec, day: Column) -> Column:
 
 
 def ingest_raw_tables(spark: SparkSession, source_dir: str, raw_dir: str,
-                      fmt: str = "parquet", multi_line: bool = False) -> IngestResult:
+                      fmt: str = "parquet", multi_line: bool = True) -> IngestResult:
     """Read the six exports (Parquet or CSV), clean each, and replace the six
     raw tables.
 
     All six sources are checked first, so a missing one stops the job with
     an error naming it before any raw table is replaced.  The cleaning audit
     is written beside the raw tables; it reads them back instead of
-    deduplicating each source a second time.  ``multi_line`` is for CSV exports
-    whose quoted fields may hold line breaks.
+    deduplicating each source a second time.  ``multi_line`` may be
+    switched off for CSV exports without line breaks in quoted fields.
     """
     sources = read_sources(spark, source_dir, fmt, multi_line)
     draft = Draft(spark, raw_dir)
@@ -200,7 +200,7 @@ def write_analysis(spark: SparkSession, step: Analysis, out_dir: str) -> Outlook
 
 
 def full_refresh(spark: SparkSession, source_dir: str, work_dir: str,
-                 mode: str = "report", fmt: str = "parquet", multi_line: bool = False) -> OutlookResult:
+                 mode: str = "report", fmt: str = "parquet", multi_line: bool = True) -> OutlookResult:
     """Ingest, warehouse build and analysis in order, each on the previous
     step's output.  Any error propagates and stops the later steps."""
     raw_dir = f"{work_dir}/raw"

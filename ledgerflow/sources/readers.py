@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.sources.csv_records import csv_records
 from ledgerflow.sources.schemas import (
     FINANCE_SOURCES,
     REFERENCE_SCHEMAS,
@@ -65,7 +66,7 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise
 
 
-def read_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet", multi_line: bool = False) -> dict[str, DataFrame]:
+def read_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet", multi_line: bool = True) -> dict[str, DataFrame]:
     """All six finance sources (``fmt`` is ``parquet`` or ``csv``); fails
     before reading if any one is missing.  ``multi_line`` is for CSV, see
     ``read_csv_source``."""
@@ -78,7 +79,7 @@ def read_sources(spark: SparkSession, data_dir: str, fmt: str = "parquet", multi
     return {name: read_source(spark, data_dir, name) for name in names}
 
 
-def read_csv_source(spark: SparkSession, data_dir: str, name: str, multi_line: bool = False) -> DataFrame:
+def read_csv_source(spark: SparkSession, data_dir: str, name: str, multi_line: bool = True) -> DataFrame:
     """A CSV export with a header row, cast by column name to the declared schema.
 
     Every field is read as text so that a column's position in the file does
@@ -87,18 +88,17 @@ def read_csv_source(spark: SparkSession, data_dir: str, name: str, multi_line: b
     may be written with a zero fraction, as some exports do where a column has
     missing values.  A declared column that the file lacks is an error.
 
-    Set ``multi_line`` if quoted fields may hold line breaks; each file is then
-    read by one task.
+    Quoted fields may hold line breaks, and a large file is still read by many
+    tasks.  Without ``multi_line`` every line is a record, which saves a pass over
+    exports that have no such fields.
     """
     spec = SOURCES_BY_NAME[name]
     path = source_path(data_dir, name, "csv")
     check_sources_exist(spark, data_dir, [name], "csv")
-    text = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .csv(path)
-    )
+    text = spark.read.option("header", True).option("escape", '"').csv(path)
+    if multi_line:
+        fields = ", ".join(f"`{name}` string" for name in text.columns)
+        text = csv_records(spark, path).select(F.from_csv("record", fields, {"escape": '"'}).alias("row")).select("row.*")
     missing = [field.name for field in spec.schema.fields if field.name not in text.columns]
     if missing:
         raise ValueError(f"source '{name}' lacks columns: {', '.join(missing)} ({path})")
