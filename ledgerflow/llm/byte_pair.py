@@ -31,6 +31,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Distinct words whose ids a worker process remembers between batches.
 CACHED_WORDS = 400_000
+CACHED_BYTES = 32 << 20
 # Words that one recursive query contracts; it bounds the query's memory.
 QUERY_WORDS = 16_384
 # Words of more bytes contract all pairs of the lowest rank in one step.
@@ -129,6 +130,7 @@ class Codec:
         self.split = regex.compile(SPLIT_PATTERN)
         self.first: dict[str, bytes] = {}
         self.after_space: dict[str, bytes] = {}
+        self.held = 0  # bytes of the remembered chunks and their ids
         self.ready: set = set()
 
     def _once(self, prepare) -> None:
@@ -215,8 +217,8 @@ class Codec:
         before go through the pattern.
         """
         self._once(self._for_encoding)
-        if len(self.first) + len(self.after_space) > CACHED_WORDS:
-            self.first, self.after_space = {}, {}
+        if len(self.first) + len(self.after_space) > CACHED_WORDS or self.held > CACHED_BYTES:
+            self.first, self.after_space, self.held = {}, {}, 0
         cut = []
         for text in texts:
             chunks = text.split(" ") if not _SPACE_RUN.search(text) else _BEFORE_WORD.split(text)
@@ -227,7 +229,8 @@ class Codec:
         pieces = [(self.first, c, split(c)) for c in new_first] + [(self.after_space, c, split(" " + c)) for c in new_after]
         ids = self._encode_words({word for _, _, words in pieces for word in words})
         for cache, chunk, words in pieces:
-            cache[chunk] = ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words])
+            cache[chunk] = found = ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words])
+            self.held += 2 * len(chunk) + len(found)
         after = self.after_space.__getitem__
         return [self.first[c[0]] + b"".join(map(after, c[1:])) for c in cut]
 

@@ -13,10 +13,12 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?/a-z][^>]*>", re.S | re.I)
+    r"|<[!?/a-z][^>]*(?:>|\Z)", re.S | re.I)  # a tag that never ends reaches to the end of the page
 _HINTS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements within a line of text; all others end it.
@@ -46,6 +48,8 @@ REPLY_WORDS = frozenset("comment comments disqus replies related".split())
 # What may stand beside a frame word in a compound name: "ad-slot" is an advert, but "has-sidebar" is no sidebar.
 PART_WORDS = frozenset("area bar block body box button buttons container form global group icons inner item items link links list main module "
                        "page post posts primary secondary section signup site slot thread top trail unit widget wrap wrapper x".split())
+# Cells of the largest alignment table, a bit each.
+TABLE_CELLS = 1 << 24
 # Elements that hold the whole text, whatever their class says about the layout.
 WHOLE = ARTICLE | {"html", "body"}
 
@@ -82,11 +86,11 @@ class _Place:
     """Where a text stands: in the frame for certain, in which elements that are frame by their names, and in which article."""
 
     frame: bool = False
-    named: tuple[int, ...] = ()
+    named: int = 0  # the innermost one
     article: int = 0
 
 
-def _layout(found: list[tuple[str, _Place]], articles: list[_Place]) -> set[int]:
+def _layout(found: list[tuple[str, _Place]], articles: list[_Place], around_named: list[int]) -> set[int]:
     """The elements named like frame that are layout: those around an article with more text than the page has outside its frame."""
     if not any(around.named and not around.frame for around in articles):
         return set()
@@ -96,7 +100,11 @@ def _layout(found: list[tuple[str, _Place]], articles: list[_Place]) -> set[int]
             sizes[place.article - 1] += len(text)
     largest = max(range(len(articles)), key=sizes.__getitem__)
     clear = sum(len(text) for text, place in found if not place.frame and not place.named)
-    return set(articles[largest].named) if sizes[largest] > clear else set()
+    layout, named = set(), articles[largest].named if sizes[largest] > clear else 0
+    while named:
+        layout.add(named)
+        named = around_named[named]
+    return layout
 
 
 def lines_of(page: str) -> list[Line]:
@@ -106,7 +114,8 @@ def lines_of(page: str) -> list[Line]:
     open_elements: list[tuple[str, _Place]] = []
     articles: list[_Place] = []  # where each outermost article stands
     outside = place = _Place()
-    named = 0
+    around_named = [0]  # for each element named like frame, the one around it
+    opened: Counter[str] = Counter()
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -114,6 +123,11 @@ def lines_of(page: str) -> list[Line]:
             found.append((text, place))
         parts.clear()
 
+    def close() -> str:
+        name = open_elements.pop()[0]
+        opened[name] -= 1
+        return name
+
     at = 0
     for m in _TOKEN.finditer(page):
         parts.append(page[at:m.start()])
@@ -128,24 +142,24 @@ def lines_of(page: str) -> list[Line]:
         if name in VOID:
             continue
         if m[2]:
-            names = [e[0] for e in open_elements]
-            if name in names:
-                del open_elements[len(names) - 1 - names[::-1].index(name):]
+            while opened[name] and close() != name:
+                pass
         elif not m[4].endswith("/") and (name not in INLINE or m[4]):
             if name not in INLINE and open_elements and open_elements[-1][0] in ("p", name if name == "li" else "p"):
-                open_elements.pop()  # its end tag may be left out
+                close()  # its end tag may be left out
                 place = open_elements[-1][1] if open_elements else outside
             inner = place
             certain, by_name = _marks(name, m[4], bool(place.article))
             if certain and not place.frame:
                 inner = replace(inner, frame=True)
             elif by_name:
-                named += 1
-                inner = replace(inner, named=(*inner.named, named))
+                around_named.append(inner.named)
+                inner = replace(inner, named=len(around_named) - 1)
             if name in ARTICLE and not place.article:
                 articles.append(inner)
                 inner = replace(inner, article=len(articles))
             open_elements.append((name, inner))
+            opened[name] += 1
         else:
             continue
         now = open_elements[-1][1] if open_elements else outside
@@ -154,25 +168,58 @@ def lines_of(page: str) -> list[Line]:
         place = now
     parts.append(page[at:])
     end_line()
-    layout = _layout(found, articles)
-    return [Line(text, p.frame or not layout.issuperset(p.named), bool(p.article)) for text, p in found]
+    layout = _layout(found, articles, around_named) | {0}
+    return [Line(text, p.frame or p.named not in layout, bool(p.article)) for text, p in found]
 
 
 def common_lines(a: list, b: list) -> set[int]:
     """The places in ``a`` of a longest common subsequence with ``b``.
 
-    Rows of the usual table are bit sets: a zero marks a place of ``a`` where
-    the subsequence grows.
+    Common ends always belong to one.  What lies between is aligned by a table
+    if it is small, and otherwise halved first, so that memory grows with the
+    number of lines and not with its square.
     """
+    least = min(len(a), len(b))
+    begin = next((i for i in range(least) if a[i] != b[i]), least)
+    end = next((i for i in range(least - begin) if a[-1 - i] != b[-1 - i]), least - begin)
+    found = {*range(begin), *range(len(a) - end, len(a))}
+    a, b = a[begin:len(a) - end], b[begin:len(b) - end]
+    if not a or not b:
+        return found
+    if len(a) * len(b) <= TABLE_CELLS or len(b) == 1:
+        return found | {begin + i for i in _by_table(a, b)}
+    half = len(b) // 2
+    before, after = _common_upto(a, b[:half]), _common_upto(a[::-1], b[half:][::-1])[::-1]
+    cut = int(np.argmax(before + after))
+    found |= {begin + i for i in common_lines(a[:cut], b[:half])}
+    return found | {begin + cut + i for i in common_lines(a[cut:], b[half:])}
+
+
+def _rows(a: list, b: list) -> Iterator[int]:
+    """The rows of the usual table as bit sets, one per line of ``b``: a zero marks a place of ``a`` where the subsequence grows."""
     places: dict = {}
     for i, line in enumerate(a):
-        places[line] = places.get(line, 0) | 1 << i
-    full = (1 << len(a)) - 1
-    row, rows = full, [full]
+        places.setdefault(line, []).append(i)
+    # Only the sets of frequent lines are kept, as each takes a bit for every line of ``a``.
+    often = {line: sum(1 << i for i in at) for line, at in places.items() if len(at) > 64}
+    row = full = (1 << len(a)) - 1
+    yield row
     for line in b:
-        same = row & places.get(line, 0)
+        same = row & (often[line] if line in often else sum(1 << i for i in places.get(line, ())))
         row = (row + same | row & ~same) & full
-        rows.append(row)
+        yield row
+
+
+def _common_upto(a: list, b: list) -> np.ndarray:
+    """The length of the longest common subsequence of ``b`` with the first 0, 1, 2, ... lines of ``a``."""
+    for row in _rows(a, b):
+        pass
+    grown = np.unpackbits(np.frombuffer(row.to_bytes(len(a) // 8 + 1, "little"), np.uint8), bitorder="little")[:len(a)] == 0
+    return np.concatenate([[0], np.cumsum(grown)])
+
+
+def _by_table(a: list, b: list) -> set[int]:
+    rows = list(_rows(a, b))
     found, i, j = set(), len(a), len(b)
     while i and j:
         if rows[j] >> i - 1 & 1:

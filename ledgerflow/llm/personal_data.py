@@ -59,10 +59,15 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _at_most_255(digits: str) -> bool:
+    digits = digits.lstrip("0")  # a part may be longer than what int() takes
+    return len(digits) < 4 and int(digits or "0") <= 255
+
+
 def plain_spans(text: str) -> list[Span]:
     """What is found in ``text`` as it stands, by kind, then start.  A match that fails its check is dropped."""
     found = [("email", *span) for span in _emails(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_at_most_255(p) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = _digits(m[0])
         if len(digits) <= 19 and passes_luhn(digits):
@@ -122,8 +127,10 @@ _HOST_END = "(?:" + "|".join((
     "site website shop store tech xyz cloud club blog live email agency company digital media network systems solutions services academy "
     "berlin london paris wien nyc example test").split()) + r")\b"
 _NO_HOST = r"(?!(?:the|an?|this|that|each|every|one|its|his|her|my|our|your|their|any|some)\s)"
-_AT = re.compile(rf"(?i)\s*[\[({{<]\s*(?:at|@|arroba)\s*[\])}}>]\s*|(?<=[\w-])\s+at\s+{_NO_HOST}(?=[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+)*\s+dot\s+{_HOST_END})")
-_DOT = re.compile(rf"(?i)\s*[\[({{<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}}>]\s*|(?<=[\w-])\s+dot\s+(?=(?:[\w-]+\s+dot\s+)*{_HOST_END})")
+# White space before a bracket is matched from its first character only, and a host has at most 127 labels; both keep the time in
+# proportion to the text.
+_AT = re.compile(rf"(?i)(?<!\s)\s*[\[({{<]\s*(?:at|@|arroba)\s*[\])}}>]\s*|(?<=[\w-])\s+at\s+{_NO_HOST}(?=[\w-]+(?:(?:\s+dot\s+|\.)[\w-]+){{0,126}}\s+dot\s+{_HOST_END})")
+_DOT = re.compile(rf"(?i)(?<!\s)\s*[\[({{<]\s*(?:dot|punkt|point|punto|\.)\s*[\])}}>]\s*|(?<=[\w-])\s+dot\s+(?=(?:[\w-]+\s+dot\s+){{0,126}}{_HOST_END})")
 _DOT_NUMBER = re.compile(r"(?i)(?:(?<=\b[0-9])|(?<=\b[0-9]{2})|(?<=\b[0-9]{3}))\s+dot\s+(?=[0-9]{1,3}\b)")
 # "jane at example.com" is an address, "available at example.com" is a site: these words and endings come before sites.
 _BEFORE_SITE = (r"(?:\w+(?:ed|ing|ly|able|ible|tion|tions|ment|ments)|us|me|you|him|them|it|he|she|we|they|this|that|these|those|one|all|more|look|"
@@ -138,7 +145,7 @@ _AT_HOST = re.compile(rf"(?i)(?<![\w.%+-])(?!{_BEFORE_SITE}\s)([\w.%+-]++)\s+at\
 _BETWEEN = r"[\s,().\u2013-\u2015-]"
 _SIGNS = (
     re.compile("[" + re.escape("".join(map(chr, sorted(c for c in _LOOK_ALIKES if c != 0xA0)))) + r"\u00ad\u200b-\u200f\u2013-\u2015\u2060\ufeff]"
-               r"|[0-9().+-]\s*\u00a0|\u00a0\s*[0-9().+-]"),
+               r"|[0-9().+-]\s*\u00a0|\u00a0[^\S\u00a0]*[0-9().+-]"),
     re.compile(r"(?i)[\[({<]\s*(?:at|@|arroba|dot|punkt|point|punto|\.)\s*[\])}>]|\sdot\s|\sat\s+[\w-]++\."),
     _PLUS_WORD,
     re.compile(rf"(?i)\b{_WORD}\b{_BETWEEN}*+(?:[0-9]|{_WORD}\b)"),

@@ -68,3 +68,13 @@ def test_job_digests(spark, sf0001, library):
         assert got[doc_id].n_tokens == len(ids)
         assert got[doc_id].ids_sha256 == hashlib.sha256(ids.tobytes()).hexdigest()
         assert got[doc_id].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def test_texts_without_spaces_are_not_kept_for_good(monkeypatch):
+    monkeypatch.setattr(byte_pair, "CACHED_BYTES", 1 << 16)
+    codec = byte_pair.Codec(byte_pair.read_ranks())
+    rng = random.Random(2)
+    for _ in range(30):
+        texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(1000)) for _ in range(10)]
+        assert [d.decode() for d in codec.decode(codec.encode(texts))] == texts
+        assert codec.held == sum(2 * len(c) + len(i) for cache in (codec.first, codec.after_space) for c, i in cache.items()) < 1 << 18

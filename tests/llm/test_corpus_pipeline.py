@@ -35,3 +35,14 @@ def test_repeated_deliveries_count_once(spark):
 def test_documents_without_labels_stay(spark):
     docs = spark.createDataFrame([(1, "Some text", None), (2, "12 34", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
+def test_stages_with_odd_rows_and_clashing_names(spark):
+    """Null and empty texts, and columns named like those that the stages add."""
+    names = ["copies", "component_id", "kept", "lang_pred", "token_ids", "size", "name"]
+    rows = [(i, text, "en", source, *[i] * len(names)) for i, (text, source) in enumerate([(None, "a"), ("", None), (" \n", "a"), ("One text", "a"), ("Two texts", None)])]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, {', '.join(n + ' long' for n in names)}")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {3, 4}, name
+    assert {r.doc_id: r.n_tokens for r in corpus_pipeline.encoded(spark, docs, "").collect()}[1] == 0

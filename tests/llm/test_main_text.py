@@ -1,6 +1,10 @@
 """Main text extraction on hand-written pages, and the alignment against a plain table."""
 
 import random
+import time
+import tracemalloc
+
+import pytest
 import re
 from functools import lru_cache
 from html import unescape
@@ -17,7 +21,9 @@ def longest(a, b):
     return size(len(a), len(b))
 
 
-def test_common_lines_is_a_longest_common_subsequence():
+@pytest.mark.parametrize("cells", [main_text.TABLE_CELLS, 4])
+def test_common_lines_is_a_longest_common_subsequence(monkeypatch, cells):
+    monkeypatch.setattr(main_text, "TABLE_CELLS", cells)
     random.seed(8)
     for _ in range(500):
         a, b = (random.choices("abcd", k=random.randint(0, 12)) for _ in range(2))
@@ -78,3 +84,16 @@ def test_job_returns_the_articles(spark, sf001):
         blocks = re.split(r"</?(?:p|h1)>", re.sub(r"</?b>|<br>", " ", article[1])) if article else []
         want = "\n".join(filter(None, (" ".join(unescape(b).split()) for b in blocks)))
         assert (r.text, r.n_chars) == (want, len(want))
+
+
+def test_broken_and_very_long_pages_take_time_and_memory_in_proportion():
+    begin = time.monotonic()
+    assert main_text.main_text("<p>Text</p>" + "<a " * 100_000, []) == "Text"
+    assert main_text.main_text("<div class='sidebar'>" * 20_000 + "<p>Text" + "</div></b>" * 20_000 + "<p>End", []) == "End"
+    assert main_text.main_text("<i class=x>" * 20_000 + "Text" + "</p>" * 20_000, []) == "Text"
+    tracemalloc.start()
+    a, b = ([random.randrange(40_000) for _ in range(20_000)] for _ in range(2))
+    found = main_text.common_lines(a + ["same"] * 9, b + ["same"] * 9)
+    assert len(found) > 9 and tracemalloc.get_traced_memory()[1] < 40 << 20
+    tracemalloc.stop()
+    assert time.monotonic() - begin < 60

@@ -6,6 +6,7 @@ All names, numbers and addresses here are made up for the tests.
 import hashlib
 import random
 import re
+import time
 
 from ledgerflow.llm import personal_data as pd_
 
@@ -88,3 +89,13 @@ def test_job(spark, sf001):
         assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == kind for k, _, _ in base) for kind in pd_.KINDS]
         assert set(filter(None, listed.split(","))) <= set(r.spans.split(","))
+
+
+def test_extreme_texts():
+    """Very long numbers and runs of white space, made up for the test."""
+    begin = time.monotonic()
+    assert [s[:3] for s in pd_.find("0" * 5000 + "1.2.3.4 9" + "9" * 5000 + ".1.1.1")] == [("ip", 0, 5007)]
+    for run in (" ", "\u00a0", "\n", "x dot ", "at a.", "( ", "one ", "1 "):
+        pd_.find("[at] " + run * 50_000 + "plus")
+    assert time.monotonic() - begin < 60
+    assert [s[:3] for s in pd_.find("jane" + " " * 30_000 + "[at] example [dot] com")] == [("email", 0, 30_026)]
