@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import byte_pair, exact_dedup, jaccard_join, language_id, source_mix
 from ledgerflow.session import new_work_dir
 
-# An ambiguous language counts against a text only from this many characters on.
-JUDGED_CHARS = 200
-
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, and longer ones whose language is ambiguous."""
+    """Drop documents without a letter, null and empty ones included, and those whose language is ambiguous."""
     model = language_id.fit(docs)
     if not model.languages:  # without labels to learn from, no language can be judged
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", "text"), model)
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & ~(F.col("ambiguous") & (F.length("text") >= JUDGED_CHARS))).select("_row.*")
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & ~F.col("ambiguous")).select("_row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group with equal texts, and one row of it if it was delivered more than once."""
+    """Keep one document of each group with equal texts, and one row of it if it was delivered more than once.
+
+    Null and empty texts are equal, so one of them stays.
+    """
     key = ["doc_id", "_digest"]
     dropped = exact_dedup.duplicate_groups(docs).where(~F.col("kept")).select("doc_id", F.col("text_sha256").alias("_digest"))
     digests = docs.withColumn("_digest", F.sha2(exact_dedup.squeezed(F.col("text")), 256))
@@ -35,20 +35,23 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
+    """Keep the document with the smallest id of each group of similar ones; null and empty texts are similar to none."""
     dropped = jaccard_join.similar_groups(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each source to its target weight: documents left out go, repeated ones come twice."""
+    """Take each source to its target weight: documents left out go, repeated ones come twice.
+
+    A null source is one of its own; null and empty texts count no words.
+    """
     rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text")))  # an id may have several texts
-    copies = source_mix.mix(rows, F.array("source"), "_row")[0].where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
-    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    copies = source_mix.mix(rows, F.array("source"), "_row")[0].where("copies > 0").select(F.col("doc_id").alias("_row"), F.col("copies").alias("_times"))
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, and whether decoding them gives its text back."""
+    """Token ids of each document, and whether decoding them gives its text back; all are null for a null text."""
     tokens = byte_pair.encode_and_decode(docs.select("doc_id", "source", "lang", "text"), byte_pair.read_ranks())
     return tokens.select("doc_id", "source", "lang", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
                          (F.col("decoded") == F.encode("text", "UTF-8")).alias("lossless"))
