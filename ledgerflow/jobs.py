@@ -193,6 +193,16 @@ def sales_against_payments(spark, data_dir):
     return reconcile.payments_coverage(model.fact_transactions, model.fact_payments)
 
 
+def open_receivables(spark, data_dir):
+    """What each customer owes at the end of 2024."""
+    model = _model(spark, data_dir, ("txns", "payments"))
+    return reconcile.receivables_aging(model.fact_transactions, model.fact_payments)
+
+
+def spend_per_supplier(spark, data_dir):
+    return analysis.supplier_concentration(_model(spark, data_dir, SPEND).fact_expenses)
+
+
 def salaries_against_payroll(spark, data_dir):
     model = _model(spark, data_dir, ("employees", "expenses"))
     return reconcile.headcount_cost(model.dim_employees, model.monthly_expenses)

@@ -10,12 +10,15 @@ series and month, and are always partitioned by the series keys.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_start, period_label
-from ledgerflow.functions.money import money_sum
+from ledgerflow.functions.money import exact_money, money_sum
 from ledgerflow.functions.rounding import round_half_even
+from ledgerflow.operators.marts import CALENDAR_END, CALENDAR_START, in_calendar
 
 FORECAST_HORIZON = 3
 
@@ -259,3 +262,20 @@ def outlook_rows(forecasts: DataFrame, trends: DataFrame) -> DataFrame:
         "series", "period", "forecast_usd", "mean_usd", "max_usd", "min_usd",
         "change_pct", "volatility_pct", "n_periods",
     )
+
+
+def supplier_concentration(fact_expenses: DataFrame, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
+    """Each provider's spend per year and category, with its share of the category's and of the whole year's spend.
+
+    A null provider or category is a group of its own.  Totals come from the
+    sums per provider, so the expenses are read and shuffled once.
+    """
+    per = fact_expenses.filter(in_calendar(F.col("date_key"), start, end)).groupBy(
+        F.floor(F.col("date_key") / 10000).cast("int").alias("year"), "category", "provider").agg(F.sum(exact_money("amount_usd")).alias("spend"))
+    of_category = per.groupBy(F.col("year").alias("_year"), F.col("category").alias("_category")).agg(F.sum("spend").alias("in_category"))
+    of_year = of_category.groupBy(F.col("_year").alias("_of")).agg(F.sum("in_category").alias("in_year"))
+    totals = of_category.join(of_year, F.col("_year") == F.col("_of"))
+    spend = F.col("spend").cast("double")
+    return per.join(totals, (F.col("year") == F.col("_year")) & F.col("category").eqNullSafe(F.col("_category"))).select(
+        "year", "category", "provider", spend.alias("spend_usd"), F.try_divide(100 * spend, F.col("in_category").cast("double")).alias("category_pct"),
+        F.try_divide(100 * spend, F.col("in_year").cast("double")).alias("year_pct"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import date_key, parse_date_text
 from ledgerflow.functions.money import exact_money, money_sum
 from ledgerflow.operators.cleaning import dedup_rows, negative_rule
-from ledgerflow.operators.kpis import key_month, key_year
+from ledgerflow.operators.kpis import key_date, key_month, key_year
 from ledgerflow.operators.marts import CALENDAR_END, CALENDAR_START, calendar_months, in_calendar
 from ledgerflow.sources.schemas import SourceSpec
 
@@ -80,6 +80,50 @@ def headcount_cost(dim_employees: DataFrame, monthly_expenses: DataFrame,
     return months.join(employed, ["year", "month"], "left").join(payroll, ["year", "month"], "left").na.fill(0)
 
 
+def receivables_aging(fact_transactions: DataFrame, fact_payments: DataFrame, as_of: date = CALENDAR_END) -> DataFrame:
+    """What each customer still owes on a day, by how many days the sales have been open.
+
+    A sale is one transaction key with the earliest of its dates; payments
+    without a date count as received.  Sales open by less than half a cent are
+    settled, and overpaid ones settle no others.  Sales without a customer share
+    a row.
+    """
+    last = as_of.year * 10000 + as_of.month * 100 + as_of.day
+    sales = fact_transactions.filter(F.col("date_key") <= last).groupBy("transaction_key").agg(
+        F.sum(exact_money("total_usd")).alias("amount"), F.min("date_key").alias("date_key"), F.min("customer_key").alias("customer_key"))
+    paid = fact_payments.filter(F.col("transaction_key").isNotNull() & (F.col("payment_date_key").isNull() | (F.col("payment_date_key") <= last))).groupBy(
+        "transaction_key").agg(F.sum(exact_money("amount_usd")).alias("paid"))
+    none = F.lit(0).cast("decimal(38,8)")
+    still = sales.join(paid, "transaction_key", "left").select(
+        "customer_key", (F.col("amount") - F.coalesce("paid", none)).alias("open"), F.date_diff(F.lit(as_of), key_date("date_key")).alias("days"))
+
+    def between(first: int, end: int | None) -> Column:
+        inside = F.col("days") >= first if end is None else F.col("days").between(first, end)
+        return F.sum(F.when(inside, F.col("open")).otherwise(none)).cast("double")
+
+    return still.filter(F.col("open") >= LEAST_DIFFERENCE_USD).groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("open_sales"), F.sum("open").cast("double").alias("open_usd"), between(0, 30).alias("days_0_30_usd"),
+        between(31, 60).alias("days_31_60_usd"), between(61, 90).alias("days_61_90_usd"), between(91, None).alias("over_90_days_usd"))
+
+
+# The reported figures that may be restated: the amount of each view, and what it is split by beside month and country.
+RESTATED = {"monthly_revenue": ("revenue_usd", None), "monthly_expenses": ("expenses_usd", "category"), "monthly_mrr": ("mrr_usd", "plan")}
+
+
+def restated_figures(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """The cells of the monthly views whose amount differs by half a cent or more, or that only one side has, with both amounts."""
+    parts = []
+    for view, (amount, item) in RESTATED.items():
+        for side, views in (("before_usd", before), ("after_usd", after)):
+            values = {c: F.col(amount) if c == side else F.lit(None).cast("double") for c in ("before_usd", "after_usd")}
+            parts.append(views[view].select(F.lit(view).alias("view_name"), "year", "month", "country",
+                                            (F.col(item) if item else F.lit(None).cast("string")).alias("item"), *[v.alias(c) for c, v in values.items()]))
+    cells = reduce(DataFrame.unionByName, parts).groupBy("view_name", "year", "month", "country", "item").agg(
+        F.max("before_usd").alias("before_usd"), F.max("after_usd").alias("after_usd"))
+    one_side = F.col("before_usd").isNull() != F.col("after_usd").isNull()
+    return cells.filter(one_side | (F.abs(F.col("before_usd") - F.col("after_usd")) >= LEAST_DIFFERENCE_USD))
+
+
 def source_to_kpi_bridge(source: DataFrame, spec: SourceSpec, amount: str,
                          start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
     """Rows and dollars of one source from receipt to report, by the step that removes them.

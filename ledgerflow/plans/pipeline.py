@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import parse_date_text
-from ledgerflow.operators import checks
+from ledgerflow.operators import checks, reconcile
 from ledgerflow.operators.cleaning import (amount_patterns, clean_source, cleaning_audit_with_output, coerce_dates, kept_with, nan_to_null,
                                            negative_rule)
 from ledgerflow.plans.model import KPI_VIEWS, MART_TABLES, STAGING_TABLES, Analysis, FinanceModel
@@ -279,6 +279,7 @@ def add_delivery(spark: SparkSession, sources: dict[str, DataFrame], work_dir: s
             draft.write({"dim_date": FinanceModel(spark, raw).dim_date})
         _checked(draft, raw, mode, delivery)
     else:
+        draft.publish(delivery)
         publish_stored_views(spark, draft.root)
     return financial_outlook(spark, f"{work_dir}/analysis")
 
@@ -290,11 +291,22 @@ def restore_delivery(spark: SparkSession, work_dir: str, delivery: str) -> Outlo
     A delivery that the warehouse doesn't know raises ``KeyError`` naming it and
     changes nothing.
     """
-    Draft(spark, f"{work_dir}/warehouse", delivery).publish(delivery)
+    Draft(spark, f"{work_dir}/warehouse", delivery).publish()
     publish_stored_views(spark, f"{work_dir}/warehouse")
     return financial_outlook(spark, f"{work_dir}/analysis")
 
 
+def digest_after(spark: SparkSession, work_dir: str, delivery: str | None = None) -> DataFrame:
+    """The digest of the warehouse as it was after ``delivery``, or as it is."""
+    return Analysis.of(stored_model(spark, f"{work_dir}/warehouse", delivery), stored=True).digest
+
+
+def restated_since(spark: SparkSession, work_dir: str, delivery: str) -> DataFrame:
+    """The reported figures that later deliveries have changed since ``delivery``, with their old and new amounts."""
+    then, now = (stored_model(spark, f"{work_dir}/warehouse", state) for state in (delivery, None))
+    return reconcile.restated_figures(*({view: model.table(view) for view in reconcile.RESTATED} for model in (then, now)))
+
+
 def quarantine_orphan_rows(spark: SparkSession, model: FinanceModel, out_dir: str) -> DataFrame:
     """Write the fact rows that fail a reference check aside and return them."""
     tables = {n: model.table(n) for n in

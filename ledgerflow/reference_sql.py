@@ -287,6 +287,8 @@ def reference_queries() -> dict[str, str]:
     q["payments_coverage"] = _ctes("fact_transactions", "fact_payments", "dim_date") + SALES_AND_PAYMENTS_SQL
     q["cohort_revenue"] = _ctes("fact_transactions", "dim_customers", "dim_date") + COHORT_REVENUE_SQL
     q["headcount_cost"] = _ctes("dim_employees", "monthly_expenses") + SALARIES_AND_PAYROLL_SQL
+    q["supplier_concentration"] = _ctes("fact_expenses") + SPEND_PER_SUPPLIER_SQL
+    q["receivables_aging"] = _ctes("fact_transactions", "fact_payments") + OPEN_RECEIVABLES_SQL
     q["monthly_mrr_open_ended"] = _open_ended_mrr_sql()
     q["null_profile"] = _null_profile_sql()
     q["read_source_files"] = _source_sizes_sql()
@@ -386,3 +388,18 @@ def _relationship_checks_sql() -> str:
              f"(SELECT 1 FROM {p} y WHERE y.{pc} = x.{c})"
              for t, c, p, pc in RELATIONSHIP_CHECKS]
     return _check_ctes() + "SELECT *, failures = 0 AS passed FROM (" + "\nUNION ALL ".join(parts) + ")"
+
+
+SPEND_PER_SUPPLIER_SQL = f"""SELECT year, category, provider, spend, 100 * spend / sum(spend) OVER (PARTITION BY year, category),
+  100 * spend / sum(spend) OVER (PARTITION BY year)
+FROM (SELECT date_key // 10000 AS year, category, provider, {_money('amount_usd')} AS spend
+      FROM fact_expenses WHERE date_key // 10000 = 2024 GROUP BY ALL)"""
+
+OPEN_RECEIVABLES_SQL = f"""SELECT customer, count(*), sum(owed), coalesce(sum(owed) FILTER (days <= 30), 0), coalesce(sum(owed) FILTER (days BETWEEN 31 AND 60), 0),
+  coalesce(sum(owed) FILTER (days BETWEEN 61 AND 90), 0), coalesce(sum(owed) FILTER (days > 90), 0)
+FROM (SELECT customer, sold - coalesce((SELECT {_money('amount_usd')} FROM fact_payments p
+          WHERE p.transaction_key = s.transaction_key AND coalesce(payment_date_key, 0) <= 20241231), 0) AS owed,
+        DATE '2024-12-31' - strptime(first_day::VARCHAR, '%Y%m%d')::DATE AS days
+      FROM (SELECT transaction_key, min(customer_key) AS customer, min(date_key) AS first_day, {_money('total_usd')} AS sold
+            FROM fact_transactions WHERE date_key <= 20241231 GROUP BY transaction_key) s)
+WHERE owed >= 0.005 GROUP BY customer"""
