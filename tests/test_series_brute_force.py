@@ -3,6 +3,7 @@ plain pandas/NumPy computation of the same definitions."""
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from ledgerflow import jobs
 
@@ -48,6 +49,32 @@ def test_country_trends_equal_single_series_rule(spark, sf001):
         assert abs(t.mean_usd - expected[0]) <= 0.011
 
 
+@pytest.mark.parametrize("view, amount, key, forecast, trend", [
+    (jobs.revenue_per_month, "revenue_usd", "country", jobs.revenue_forecast_per_country, jobs.revenue_trend_per_country),
+    (jobs.recurring_revenue_per_month, "mrr_usd", "plan", jobs.recurring_revenue_forecast_per_plan, None),
+    (jobs.expenses_per_month, "expenses_usd", "category", jobs.spend_forecast_per_category, jobs.spend_trend_per_category),
+])
+def test_forecasts_and_trends_of_each_group(spark, sf0001, view, amount, key, forecast, trend):
+    groups = {}
+    for r in view(spark, sf0001).collect():
+        if r[key] is not None:
+            months = groups.setdefault(r[key], {})
+            months[r.year, r.month] = months.get((r.year, r.month), 0.0) + (r[amount] or 0.0)
+    series = {k: [v for _, v in sorted(months.items())] for k, months in groups.items() if len(months) > 2}  # fewer give no forecast
+    found = {}
+    for r in sorted(forecast(spark, sf0001).collect(), key=lambda r: r.period):
+        found.setdefault(r[key], []).append(r.forecast_usd)
+    assert series and found.keys() == series.keys()
+    for name, values in series.items():
+        line = np.poly1d(np.polyfit(np.arange(len(values)), values, 1))
+        assert np.allclose(found[name], np.maximum(line(len(values) + np.arange(3)), 0), atol=0.011), name
+    if trend:
+        trends = {r[key]: r for r in trend(spark, sf0001).collect()}
+        for name, values in series.items():
+            t, expected = trends[name], brute_trend(values)
+            assert np.allclose((t.mean_usd, t.max_usd, t.min_usd, t.n_periods), (*expected[:3], expected[5]), atol=0.011), name
+
+
 def test_approximate_mrr_within_five_percent(spark, sf001):
     exact = {(r.year, r.month, r.country, r.plan): r for r in
              jobs.recurring_revenue_per_month(spark, sf001).collect()}
