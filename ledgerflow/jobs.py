@@ -186,6 +186,12 @@ def revenue_per_cohort(spark, data_dir):
     return movements.cohort_revenue(model.dim_customers, model.fact_transactions)
 
 
+def acquisition_cost_payback(spark, data_dir):
+    """Reads the customers and their acquisition costs from stored copies, as several branches need them."""
+    model = _model(spark, data_dir, ("txns", "expenses", "customers")).materialized(("dim_customers",)).materialized(("cac_by_channel",))
+    return movements.cac_payback(model.dim_customers, model.fact_transactions, model.cac_by_channel)
+
+
 # ------------------------------------------------------------------ reconciliation
 
 def sales_against_payments(spark, data_dir):
@@ -280,6 +286,11 @@ def revenue_per_currency(spark, data_dir):
     return fx_ops.usd_monthly_revenue(conv, read_source(spark, data_dir, "currencies"))
 
 
+def revenue_from_moved_rates(spark, data_dir):
+    return fx_ops.currency_effect(_sales_for_fx(spark, data_dir), read_source(spark, data_dir, "daily_rates"),
+                                  read_source(spark, data_dir, "currencies"))
+
+
 # ------------------------------------------------------------------ analysis
 
 def _analysis(spark, data_dir, names=ALL_ANALYSIS, stored: bool = True) -> Analysis:

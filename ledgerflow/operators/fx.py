@@ -10,12 +10,15 @@ and falls back to a shuffled join if a rate table ever outgrows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import date_key
+from ledgerflow.functions.money import exact_money, money_sum
 from ledgerflow.operators.kpis import key_month, key_year
-from ledgerflow.operators.marts import in_calendar
+from ledgerflow.operators.marts import CALENDAR_END, CALENDAR_START, calendar_keys, in_calendar
 
 
 def sales_with_currency(stg_transactions_with_currency: DataFrame) -> DataFrame:
@@ -66,3 +69,40 @@ def usd_monthly_revenue(converted: DataFrame, currencies: DataFrame) -> DataFram
         .groupBy(key_year("date_key").alias("year"), key_month("date_key").alias("month"), "currency")
         .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("total_usd").alias("revenue_usd"))
     )
+
+
+def currency_effect(sales: DataFrame, daily_rates: DataFrame, currencies: DataFrame,
+                    start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
+    """How much of each month's dollar revenue per currency comes from rates that moved since ``start``.
+
+    Every sale is converted at the latest rate up to its own day, so weekend
+    sales count, and at the opening rate, the latest one before ``start``.  Of
+    several rates for a day, that with the highest ``conv_rate_key`` holds.
+    Sales without a local total, a known currency or both rates drop out.
+    ``rate_index`` above 1 means that rates raised revenue.
+
+    Local totals are summed per currency and day before they meet a rate, so
+    the join sees a few thousand rows whatever the number of sales.
+    """
+    per_day = (
+        sales.select("currency_key", "date_key", exact_money("total_local_currency").alias("amount"))
+        .where(F.col("amount").isNotNull() & in_calendar(F.col("date_key"), start, end))
+        .groupBy("currency_key", "date_key").agg(F.count(F.lit(1)).alias("sales"), F.sum("amount").cast("double").alias("local"))
+    )
+    rates = daily_rates.groupBy("currency_key", F.col("date_key").alias("since")).agg(F.max_by("usd_conv_rate", "conv_rate_key").alias("rate"))
+    following = F.lead("since").over(Window.partitionBy("currency_key").orderBy("since"))
+    spans = rates.withColumn("until", following)
+    opening = (rates.where(F.col("since") < calendar_keys(start, end)[0])
+               .groupBy("currency_key").agg(F.max_by("rate", "since").alias("opening_rate")))
+    in_span = (F.col("d.currency_key") == F.col("r.currency_key")) & (F.col("date_key") >= F.col("since")) & (
+        F.col("until").isNull() | (F.col("date_key") < F.col("until")))
+    converted = (
+        per_day.alias("d").join(spans.alias("r"), in_span).select("d.*", "rate")
+        .join(opening, "currency_key").join(currencies.select("currency_key", F.col("code").alias("currency")), "currency_key")
+    )
+    return (
+        converted.groupBy(key_year("date_key").alias("year"), key_month("date_key").alias("month"), "currency")
+        .agg(F.sum("sales").alias("sale_count"), money_sum(F.col("local") * F.col("rate")).alias("revenue_usd"),
+             money_sum(F.col("local") * F.col("opening_rate")).alias("opening_rate_usd"))
+        .withColumn("rate_index", F.try_divide("revenue_usd", "opening_rate_usd"))
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import exact_money, money_sum
@@ -69,6 +69,15 @@ def mrr_movements(fact_subscriptions: DataFrame,
             .join(moved, ["year", "month"], "left").na.fill(0))
 
 
+def cohort_members(dim_customers: DataFrame, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
+    """(registration_month, acquisition_channel, customer_key) of the customers gained within the calendar."""
+    return (
+        dim_customers.filter(F.col("customer_key").isNotNull() & in_calendar(F.col("registration_date_key"), start, end))
+        .select(F.trunc(key_date("registration_date_key"), "MM").alias("registration_month"), "acquisition_channel", "customer_key")
+        .distinct()
+    )
+
+
 def cohort_revenue(dim_customers: DataFrame, fact_transactions: DataFrame,
                    start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
     """Buyers and revenue per month of the customers gained in one month through one channel.
@@ -78,11 +87,7 @@ def cohort_revenue(dim_customers: DataFrame, fact_transactions: DataFrame,
     they meet the cohorts, so a customer with very many sales is a few rows there.
     """
     cohort = ["registration_month", "acquisition_channel"]
-    members = (
-        dim_customers.filter(F.col("customer_key").isNotNull() & in_calendar(F.col("registration_date_key"), start, end))
-        .select(F.trunc(key_date("registration_date_key"), "MM").alias("registration_month"), "acquisition_channel", "customer_key")
-        .distinct()
-    )
+    members = cohort_members(dim_customers, start, end)
     sales = (
         fact_transactions.filter(F.col("customer_key").isNotNull() & in_calendar(F.col("date_key"), start, end))
         .groupBy("customer_key", F.trunc(key_date("date_key"), "MM").alias("sale_month"))
@@ -95,3 +100,33 @@ def cohort_revenue(dim_customers: DataFrame, fact_transactions: DataFrame,
         "bought.acquisition_channel").eqNullSafe(F.col("sizes.acquisition_channel"))
     return bought.alias("bought").join(sizes, same).select(
         "bought.registration_month", "bought.acquisition_channel", "sale_month", "cohort_customers", "buyers", "revenue_usd")
+
+
+def cac_payback(dim_customers: DataFrame, fact_transactions: DataFrame, cac_by_channel: DataFrame,
+                start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
+    """After how many months the customers gained through each channel have brought in their acquisition cost.
+
+    ``months_since`` counts from the month of registration.  What a customer
+    brings in after so many months is an average over the cohorts old enough to
+    show it, those without any sale included; ``revenue_per_customer_usd`` adds
+    these averages up.  Sales before the registration month do not count.  The
+    cost is that of the year in which the calendar starts; without one,
+    ``cac_usd`` and ``paid_back`` are null.
+    """
+    def months_from(day) -> Column:
+        return ((F.year(day) - F.year("registration_month")) * 12 + F.month(day) - F.month("registration_month")).cast("int")
+
+    sizes = cohort_members(dim_customers, start, end).groupBy("registration_month", "acquisition_channel").agg(F.count(F.lit(1)).alias("customers"))
+    observed = sizes.select("acquisition_channel", F.explode(F.sequence(F.lit(0), months_from(F.lit(end)))).alias("months_since"),
+                            "customers", F.lit(None).cast("double").alias("revenue"))
+    earned = cohort_revenue(dim_customers, fact_transactions, start, end).select(
+        "acquisition_channel", months_from("sale_month").alias("months_since"), F.lit(None).cast("long").alias("customers"),
+        F.col("revenue_usd").alias("revenue")).where("months_since >= 0")
+    steps = observed.unionByName(earned).groupBy("acquisition_channel", "months_since").agg(
+        (F.coalesce(money_sum("revenue"), F.lit(0.0)) / F.sum("customers")).alias("step"))
+    so_far = Window.partitionBy("acquisition_channel").orderBy("months_since").rowsBetween(Window.unboundedPreceding, 0)
+    brought = steps.select("acquisition_channel", "months_since", F.sum("step").over(so_far).alias("revenue_per_customer_usd")).alias("brought")
+    cost = cac_by_channel.where(F.col("year") == start.year).select("acquisition_channel", "cac_usd").alias("cost")
+    return brought.join(cost, F.col("brought.acquisition_channel").eqNullSafe(F.col("cost.acquisition_channel")), "left").select(
+        "brought.acquisition_channel", "months_since", "revenue_per_customer_usd", "cac_usd",
+        (F.col("revenue_per_customer_usd") >= F.col("cac_usd")).alias("paid_back"))

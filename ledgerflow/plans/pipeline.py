@@ -15,12 +15,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import parse_date_text
-from ledgerflow.operators import checks, reconcile
+from ledgerflow.operators import checks, pseudonyms, reconcile, unify
 from ledgerflow.operators.cleaning import (amount_patterns, clean_source, cleaning_audit_with_output, coerce_dates, kept_with, nan_to_null,
                                            negative_rule)
 from ledgerflow.plans.model import KPI_VIEWS, MART_TABLES, STAGING_TABLES, Analysis, FinanceModel
@@ -316,6 +317,41 @@ def quarantine_orphan_rows(spark: SparkSession, model: FinanceModel, out_dir: st
     return read_table(spark, out_dir, "orphan_fact_rows")
 
 
+# ------------------------------------------------------------------ derived warehouses
+
+def unify_labels(spark: SparkSession, warehouse_dir: str, out_dir: str) -> DataFrame:
+    """Build a warehouse in ``out_dir`` in which every label value has one spelling; returns the spellings.
+
+    Starts from the staging tables of a stored warehouse, which stays as it is,
+    and publishes the six KPI views over the new marts.  No row is lost, so total
+    revenue and expenses stay the same.  Unifying the result again changes nothing.
+    """
+    stored, draft = Draft(spark, warehouse_dir), Draft(spark, out_dir)
+    staged = {name: stored.read(name) for name in STAGING_TABLES}
+    draft.write({"label_spellings": unify.label_spellings(staged)})
+    spellings = draft.read("label_spellings")
+    draft.write({name: unify.with_unified_labels(df, unify.LABELS[name], spellings) for name, df in staged.items()})
+    model = FinanceModel(spark, {}, tables={name: draft.read(name) for name in STAGING_TABLES})
+    draft.write({name: model.table(name) for name in MART_TABLES})
+    draft.publish()
+    publish_stored_views(spark, out_dir)
+    return spellings
+
+
+def pseudonymized_copy(spark: SparkSession, warehouse_dir: str, copy_dir: str, secret: str) -> DataFrame:
+    """Write a copy of a stored star schema for outside analysts, with pseudonyms for all ids; returns its id counts.
+
+    The same ``secret`` gives the same pseudonyms in every run.  It is stored
+    nowhere.  The six KPI views are published over the copy and have the same
+    rows as those over the originals.
+    """
+    model = stored_model(spark, warehouse_dir)
+    write_tables({name: pseudonyms.pseudonymized(model.table(name), pseudonyms.ID_COLUMNS[name], secret) if name in pseudonyms.ID_COLUMNS
+                  else model.table(name) for name in MART_TABLES}, copy_dir)
+    publish_stored_views(spark, copy_dir)
+    return pseudonyms.id_counts({name: read_table(spark, copy_dir, name) for name in pseudonyms.ID_COLUMNS})
+
+
 # ------------------------------------------------------------------ runnable forms
 
 def ingest_raw_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,3 +386,19 @@ def quarantine_orphan_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, ("txns", "payments", "expenses", "customers", "subscriptions"))
     model = model.materialized(("dim_customers", "fact_expenses", "fact_payments", "fact_subscriptions", "fact_transactions"))
     return quarantine_orphan_rows(spark, model, new_work_dir(spark, "quarantine"))
+
+
+def unify_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the sources, then build a warehouse with unified labels; every spelling and what it became."""
+    work = new_work_dir(spark, "unified-labels")
+    model = FinanceModel.from_sources(spark, data_dir)
+    write_tables({name: model.table(name) for name in STAGING_TABLES}, f"{work}/warehouse")
+    return unify_labels(spark, f"{work}/warehouse", f"{work}/unified")
+
+
+def pseudonymized_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema and copy it under a new random secret, which nobody keeps; id counts of the copy."""
+    work = new_work_dir(spark, "pseudonyms")
+    model = FinanceModel.from_sources(spark, data_dir)
+    write_tables({name: model.table(name) for name in MART_TABLES}, f"{work}/warehouse")
+    return pseudonymized_copy(spark, f"{work}/warehouse", f"{work}/copy", token_hex(32))

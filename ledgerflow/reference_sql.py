@@ -289,6 +289,8 @@ def reference_queries() -> dict[str, str]:
     q["headcount_cost"] = _ctes("dim_employees", "monthly_expenses") + SALARIES_AND_PAYROLL_SQL
     q["supplier_concentration"] = _ctes("fact_expenses") + SPEND_PER_SUPPLIER_SQL
     q["receivables_aging"] = _ctes("fact_transactions", "fact_payments") + OPEN_RECEIVABLES_SQL
+    q["currency_effect"] = _fx_sales() + MOVED_RATES_SQL
+    q["cac_payback"] = _ctes("fact_transactions", "dim_customers", "dim_date", "cac_by_channel") + PAYBACK_SQL
     q["monthly_mrr_open_ended"] = _open_ended_mrr_sql()
     q["null_profile"] = _null_profile_sql()
     q["read_source_files"] = _source_sizes_sql()
@@ -403,3 +405,25 @@ FROM (SELECT customer, sold - coalesce((SELECT {_money('amount_usd')} FROM fact_
       FROM (SELECT transaction_key, min(customer_key) AS customer, min(date_key) AS first_day, {_money('total_usd')} AS sold
             FROM fact_transactions WHERE date_key <= 20241231 GROUP BY transaction_key) s)
 WHERE owed >= 0.005 GROUP BY customer"""
+
+
+MOVED_RATES_SQL = """SELECT year, month, currency, count(*), sum(amount * rate), sum(amount * opening), sum(amount * rate) / nullif(sum(amount * opening), 0)
+FROM (SELECT s.date_key // 10000 AS year, s.date_key // 100 % 100 AS month, c.code AS currency, s.total_local_currency AS amount,
+        (SELECT arg_max(usd_conv_rate, (r.date_key, r.conv_rate_key)) FROM daily_rates r
+         WHERE r.currency_key = s.currency_key AND r.date_key <= s.date_key) AS rate,
+        (SELECT arg_max(usd_conv_rate, (r.date_key, r.conv_rate_key)) FROM daily_rates r
+         WHERE r.currency_key = s.currency_key AND r.date_key < 20240101) AS opening
+      FROM sales s JOIN currencies c USING (currency_key)
+      WHERE s.date_key // 10000 = 2024 AND NOT isnan(s.total_local_currency))
+WHERE rate IS NOT NULL AND opening IS NOT NULL GROUP BY ALL"""
+
+PAYBACK_SQL = f"""SELECT channel, n, brought, cac_usd, brought >= cac_usd
+FROM (SELECT channel, n, sum(earned / members) OVER (PARTITION BY channel ORDER BY n) AS brought
+      FROM (SELECT channel, n, count(*) AS members, coalesce({_money('spent')}, 0) AS earned
+            FROM (SELECT g.*, n, (SELECT sum(total_usd) FROM fact_transactions f WHERE f.customer_key = g.customer_key
+                                  AND f.date_key // 100 = 202400 + g.registered + n) AS spent
+                  FROM (SELECT DISTINCT registration_date_key // 100 % 100 AS registered, acquisition_channel AS channel, customer_key
+                        FROM dim_customers WHERE registration_date_key // 10000 = 2024 AND customer_key IS NOT NULL) g, range(12) months(n)
+                  WHERE registered + n <= 12)
+            GROUP BY channel, n))
+LEFT JOIN (SELECT * FROM cac_by_channel WHERE year = 2024) ON channel IS NOT DISTINCT FROM acquisition_channel"""

@@ -68,3 +68,15 @@ def test_backtest_by_hand(spark):
     assert len(rows) == 1
     assert tuple(rows[0])[:3] == ("s", 1, 1)
     assert tuple(rows[0])[3:] == pytest.approx((100.0, -100.0, 100 / 9))
+
+
+def test_payback_averages_over_cohorts_old_enough(spark):
+    customers = spark.createDataFrame(
+        [(f"j{i}", "ADS", 20240110) for i in range(10)] + [(f"d{i}", "ADS", 20241201) for i in range(10)] + [("n", None, 20241105), (None, "ADS", 20240110)],
+        "customer_key string, acquisition_channel string, registration_date_key int")
+    sales = spark.createDataFrame([("j1", 20240131, 100.0), ("j2", 20240201, 50.0), ("d1", 20241231, 300.0), ("d2", 20240301, 999.0), ("n", 20241201, 7.0)],
+                                  "customer_key string, date_key int, total_usd double")
+    costs = spark.createDataFrame([(2024, "ADS", 25.0), (2023, None, 1.0)], "year int, acquisition_channel string, cac_usd double")
+    got = {(r[0], r[1]): tuple(r)[2:] for r in movements.cac_payback(customers, sales, costs).collect()}
+    assert got == {("ADS", 0): (20.0, 25.0, False)} | {("ADS", n): (25.0, 25.0, True) for n in range(1, 12)} | {
+        (None, 0): (0.0, None, None), (None, 1): (7.0, None, None)}

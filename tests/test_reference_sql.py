@@ -40,6 +40,7 @@ REPORTS = {
     "churned_mrr": jobs.recurring_revenue_lost, "payments_coverage": jobs.sales_against_payments,
     "cohort_revenue": jobs.revenue_per_cohort, "headcount_cost": jobs.salaries_against_payroll,
     "supplier_concentration": jobs.spend_per_supplier, "receivables_aging": jobs.open_receivables,
+    "currency_effect": jobs.revenue_from_moved_rates, "cac_payback": jobs.acquisition_cost_payback,
 }
 SQL = reference_queries()
 TABLES = ("txns", "payments", "expenses", "customers", "employees", "subscriptions",
