@@ -2,11 +2,15 @@
 
 The content view sees the byte n-grams of the text, the page view its
 metadata (source, language, length) and layout (lines, shares of kinds of
-characters, repeated words).  Each view labels the unlabelled documents it is most sure of for
-the other view, over several rounds.  The calibrated views together then score
-every document.
-
-Training uses samples of bounded size, scoring reads every document whole.
+characters, repeated words).  Over several rounds, each view labels all the
+documents that it is sure of for the other view.  The calibrated views together
+then score every document.
+
+Both views start from a sample of labelled documents of bounded size.  Every round
+reads all documents whole: those that a view is sure of are added up by kind
+(source, language and given label), and the other view learns from the mean
+document of each kind.  So the training set stays small while every document
+counts, and rare kinds are not lost in a sample.
 """
 
 from __future__ import annotations
@@ -23,12 +27,13 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.arrow_text import slices, word_hashes
 from ledgerflow.llm.ngram_weights import Ngrams, padded
 
-# About so many documents are sampled of those with and without a label.
-LABELLED, UNLABELLED = 5000, 5000
-ROUNDS = 5
-# Each round a view passes on so large a part of its surest unlabelled documents.
-SHARED_PART = 0.1
+# About so many of the documents with a label are sampled.
+LABELLED = 5000
+ROUNDS = 3
+# A view labels documents for the other one from this probability on.
 SURE = 0.95
+# Features are added up as whole multiples of this part, so that sums do not depend on their order.
+PART = 2.0 ** -20
 LENGTHS, BITS = (2, 3), 10
 NAMES = 16  # slots for the names of sources, and as many for languages
 
@@ -42,6 +47,10 @@ def content_view(data: np.ndarray, offsets: np.ndarray) -> Ngrams:
     return Ngrams(data, offsets, LENGTHS, BITS)
 
 
+def _slots(names: list) -> np.ndarray:
+    return np.array([crc32(repr(n).encode()) % NAMES for n in names], np.int64)
+
+
 def page_view(data: np.ndarray, offsets: np.ndarray, source: list, lang: list) -> np.ndarray:
     """A row per document: log length, shares of kinds of bytes and of repeated words, and slots of its source and language."""
     size = np.maximum(np.diff(offsets), 1)
@@ -52,7 +61,7 @@ def page_view(data: np.ndarray, offsets: np.ndarray, source: list, lang: list) -
     shares.append(np.diff(again) / np.maximum(np.diff(begin), 1))
     names = np.zeros((len(size), 2 * NAMES))
     for k, values in enumerate((source, lang)):
-        names[np.arange(len(size)), [k * NAMES + crc32(repr(v).encode()) % NAMES for v in values]] = 1
+        names[np.arange(len(size)), k * NAMES + _slots(values)] = 1
     return np.column_stack([np.log(size), *shares, *(np.sqrt(s) for s in shares), names])
 
 
@@ -72,6 +81,15 @@ def _solved(product: Callable[[np.ndarray], np.ndarray], right: np.ndarray) -> n
     return x
 
 
+@dataclass
+class Kinds:
+    """Documents labelled by a view, as the mean features and the number of those of each kind."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    labels: np.ndarray
+
+
 @dataclass
 class View:
     """Logistic regression on standardised features."""
@@ -81,11 +99,22 @@ class View:
     bias: float
 
     @staticmethod
-    def fit(features: np.ndarray, labels: np.ndarray, penalty: float, balanced: bool = True, steps: int = 25) -> View:
-        """Newton steps; if ``balanced``, both classes weigh the same."""
+    def fit(features: np.ndarray, labels: np.ndarray, penalty: float, kinds: Kinds | None = None, balanced: bool = True, steps: int = 25) -> View:
+        """Newton steps; if ``balanced``, both classes weigh the same.
+
+        The mean documents of ``kinds`` weigh as much together as the others do,
+        each by the root of its number of documents.
+        """
         mean, spread = features.mean(0, dtype=np.float64), features.std(0, dtype=np.float64) + 1e-6
+        weigh = np.ones(len(features))
+        if kinds and len(kinds.labels):
+            roots = np.sqrt(kinds.sizes)
+            weigh = np.append(weigh, roots * (len(weigh) / roots.sum()))
+            features, labels = np.concatenate([features, kinds.means]), np.append(labels, kinds.labels)
         x = np.column_stack([(features - mean) / spread, np.ones(len(features))]).astype(np.float32)
-        weigh = np.where(labels, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9)) if balanced else np.ones(len(x))
+        if balanced:
+            good = weigh @ labels / weigh.sum()
+            weigh = weigh * np.where(labels, 0.5 / max(good, 1e-9), 0.5 / max(1 - good, 1e-9))
         w = np.zeros(x.shape[1])
         ridge = np.full(len(w), penalty * len(x))
         ridge[-1] = 1e-6
@@ -116,84 +145,98 @@ class QualityModel:
     mix: View  # of the two views' logits
 
 
-def _pick(logits: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The free documents a view is surest of, at most a part of each class, and their labels."""
-    least = np.log(SURE / (1 - SURE))
-    found = []
-    for sign in (1, -1):
-        sure = np.flatnonzero(free & (sign * logits > least))
-        some = max(1, int(SHARED_PART * (free & (sign * logits > 0)).sum()))
-        found.append(sure[np.argsort(-sign * logits[sure], kind="stable")[:some]])
-    return np.concatenate(found), np.repeat([True, False], [len(f) for f in found])
+def _content_logits(view: View, grams: Ngrams) -> np.ndarray:
+    """The content view's logits of a batch, without a row of features per text."""
+    return grams.weighed(view.weights.astype(np.float32)[:, None])[:, 0] / np.maximum(grams.total(), 1) + view.bias - view.mean @ view.weights
 
 
-def co_train(content: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """``labels`` is 1, 0, or -1 for a document without a label.
+def _views(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Ngrams, np.ndarray]]:
+    """Bounded runs of rows (text, source, lang, ...) with their n-grams and page features."""
+    begin = 0
+    for texts in slices(batch["text"]):
+        rows = batch.slice(begin, len(texts))
+        begin += len(texts)
+        data, offsets = padded(texts)
+        yield rows, content_view(data, offsets), page_view(data, offsets, rows["source"].to_pylist(), rows["lang"].to_pylist())
 
-    A fifth of the labelled documents is kept apart to calibrate the views.
+
+def _labelled_by_views(docs: DataFrame, content: View, page: View) -> list[Kinds]:
+    """What the content view learns from the page view, and the page view from the content view, over all documents.
+
+    Each task adds up its documents by kind, so that it returns a bounded number of sums.
     """
-    known = np.flatnonzero(labels >= 0)
-    apart = known[::5]
-    train = np.setdiff1d(known, apart)
-    views = [content, page]
-    own = [labels.copy(), labels.copy()]
-    for labelled in own:
-        labelled[apart] = -1
-    penalties = (0.02, 0.001)
-    for turn in range(rounds + 1):
-        fitted = []
-        for k in range(2):
-            use = own[k] >= 0
-            fitted.append(View.fit(views[k][use], own[k][use] == 1, penalties[k]))
-        if turn == rounds:
-            break
-        for k in range(2):
-            free = own[1 - k] < 0
-            free[apart] = False
-            rows, given = _pick(fitted[k].logits(views[k]), free)
-            own[1 - k][rows] = given
-    judged = apart if len({*labels[apart]}) > 1 else train
-    both = np.stack([fitted[k].logits(views[k][judged]) for k in range(2)], 1)
-    return QualityModel(*fitted, View.fit(both, labels[judged] == 1, 0.001, balanced=False))
+    shared = docs.sparkSession.sparkContext.broadcast((content, page))
+    widths = len(content.weights) + 1, len(page.weights) + 1
+    least = np.log(SURE / (1 - SURE))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        content, page = shared.value
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for rows, grams, layout in _views(batch):
+                kind = (_slots(rows["source"].to_pylist()) * NAMES + _slots(rows["lang"].to_pylist())) * 2
+                for learner, logits in enumerate((page.logits(layout), _content_logits(content, grams))):
+                    for i in np.flatnonzero(np.abs(logits) > least):
+                        features = layout[i] if learner else grams.counts(i) / max(grams.total()[i], 1)
+                        total = sums.setdefault((learner, int(kind[i] + (logits[i] > 0))), np.zeros(widths[learner], np.int64))
+                        total[:-1] += np.rint(features / PART).astype(np.int64)
+                        total[-1] += 1
+        for (learner, kind), total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([learner], pa.int32()), pa.array([kind], pa.int32()), pa.array([total], pa.list_(pa.int64()))],
+                                             names=["learner", "kind", "sums"])
+
+    each = docs.select("text", "source", "lang").mapInArrow(gather, "learner int, kind int, sums array<long>")
+    added = (each.select("learner", "kind", F.posexplode("sums").alias("place", "part")).where("part <> 0")
+             .groupBy("learner", "kind", "place").agg(F.sum("part").alias("part")).toArrow())
+    learner, kind, place, part = (added[c].to_numpy() for c in ("learner", "kind", "place", "part"))
+    found = []
+    for k, width in enumerate(widths):
+        kinds, row = np.unique(kind[learner == k], return_inverse=True)
+        total = np.zeros((len(kinds), width))
+        total[row, place[learner == k]] = part[learner == k]
+        found.append(Kinds(total[:, :-1] * PART / total[:, -1:], total[:, -1], kinds % 2 == 1))
+    return found
 
 
 def _sample(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """About LABELLED documents with their label and UNLABELLED others with -1, drawn by a hash of their ids."""
+    """About LABELLED documents with their label, drawn by a hash of their ids."""
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     known = labels.where(F.col(label).isNotNull())
-    n, all_docs = known.count(), docs.count()
-    drawn = known.where(draw < F.lit(LABELLED / max(n, 1) * 1_000_000)).select("doc_id", label).dropDuplicates(["doc_id"]).toArrow()
-    given = docs.sparkSession.createDataFrame(drawn).withColumnRenamed(label, "label")
-    return (docs.join(given, "doc_id", "left")
-            .where(F.col("label").isNotNull() | (draw < F.lit(UNLABELLED / max(all_docs, 1) * 1_000_000)))
-            .select("doc_id", "text", "source", "lang", F.coalesce(F.col("label").cast("int"), F.lit(-1)).alias("label")))
+    drawn = known.where(draw < F.lit(LABELLED / max(known.count(), 1) * 1_000_000)).select("doc_id", label).dropDuplicates(["doc_id"]).toArrow()
+    given = docs.sparkSession.createDataFrame(drawn).select("doc_id", F.col(label).cast("int").alias("label"))
+    return docs.join(given, "doc_id").select("doc_id", "text", "source", "lang", "label")
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "quality") -> QualityModel | None:
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rounds: int = ROUNDS) -> QualityModel | None:
     """Train on ``docs`` (doc_id, text, source, lang) and ``labels`` (doc_id, ``label`` 0 or 1).
 
+    A fifth of the labelled documents is kept apart to calibrate the views.
     None if the labels do not have both values.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            begin = 0
-            for texts in slices(batch["text"]):
-                rest = batch.slice(begin, len(texts))
-                begin += len(texts)
-                data, offsets = padded(texts)
-                grams = content_view(data, offsets)
-                content = np.stack([grams.counts(i) for i in range(len(texts))]) / np.maximum(grams.total(), 1)[:, None]
-                page = page_view(data, offsets, rest["source"].to_pylist(), rest["lang"].to_pylist())
+            for rows, grams, page in _views(batch):
+                content = np.stack([grams.counts(i) for i in range(len(page))]) / np.maximum(grams.total(), 1)[:, None]
                 packed = [pa.array([row.tobytes() for row in view.astype("<f4")], pa.binary()) for view in (content, page)]
-                yield pa.RecordBatch.from_arrays([rest["doc_id"], *packed, rest["label"]], names=["doc_id", "content", "page", "label"])
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], *packed, rows["label"]], names=["doc_id", "content", "page", "label"])
 
     rows = _sample(docs, labels, label).mapInArrow(features, "doc_id long, content binary, page binary, label int").toArrow()
     rows = rows.sort_by("doc_id")
-    given = rows["label"].to_numpy()
-    if not {0, 1} <= {*given.tolist()} or (given >= 0).sum() < 10:
+    given = rows["label"].to_numpy() == 1
+    if len(given) < 10 or given.all() or not given.any():
         return None
-    content, page = (np.frombuffer(b"".join(rows[c].to_pylist()), "<f4").reshape(len(given), -1) for c in ("content", "page"))
-    return co_train(content, page, given)
+    views = [np.frombuffer(b"".join(rows[c].to_pylist()), "<f4").reshape(len(given), -1) for c in ("content", "page")]
+    apart = np.arange(len(given)) % 5 == 0
+
+    def fitted(kinds: list[Kinds | None]) -> list[View]:
+        return [View.fit(view[~apart], given[~apart], penalty, kind) for view, penalty, kind in zip(views, (0.02, 0.001), kinds)]
+
+    content, page = fitted([None, None])
+    for _ in range(rounds):
+        content, page = fitted(_labelled_by_views(docs, content, page))
+    judged = apart if len({*given[apart]}) > 1 else ~apart
+    both = np.stack([view.logits(features[judged]) for view, features in zip((content, page), views)], 1)
+    return QualityModel(content, page, View.fit(both, given[judged], 0.001, balanced=False))
 
 
 def score(docs: DataFrame, model: QualityModel) -> Column:
@@ -203,17 +246,10 @@ def score(docs: DataFrame, model: QualityModel) -> Column:
     @F.arrow_udf("quality double, content double, page double")
     def judge(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         model = shared.value
-        weights = model.content.weights.astype(np.float32)[:, None]
-        shift = model.content.bias - model.content.mean @ model.content.weights
-        for texts, sources, langs in batches:
-            parts, begin = [np.zeros((0, 3))], 0
-            for some in slices(texts):
-                data, offsets = padded(some)
-                grams = content_view(data, offsets)
-                content = grams.weighed(weights)[:, 0] / np.maximum(grams.total(), 1) + shift
-                page = model.page.logits(page_view(data, offsets, sources.slice(begin, len(some)).to_pylist(),
-                                                   langs.slice(begin, len(some)).to_pylist()))
-                begin += len(some)
+        for columns in batches:
+            parts = [np.zeros((0, 3))]
+            for _, grams, layout in _views(pa.RecordBatch.from_arrays([*columns], names=["text", "source", "lang"])):
+                content, page = _content_logits(model.content, grams), model.page.logits(layout)
                 both = model.mix.logits(np.stack([content, page], 1))
                 parts.append(1 / (1 + np.exp(-np.clip(np.stack([both, content, page], 1), -30, 30))))
             found = np.concatenate(parts)

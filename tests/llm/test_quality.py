@@ -1,8 +1,11 @@
 """Accuracy of the co-trained quality model on labels it did not see, and odd inputs."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import quality
+from ledgerflow.llm.ngram_weights import padded
 
 
 def test_accuracy_on_unseen_labels(spark, data_root):
@@ -31,3 +34,23 @@ def test_odd_inputs(spark):
     known = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
     assert all(r.keep == bool(r.doc_id % 2) for r in quality.score_documents(many, known).collect())
     assert quality.score_documents(many.limit(0), known).count() == 0
+
+
+def test_every_sure_document_teaches_the_other_view(spark):
+    # Made-up rows; the mean documents must equal those of a plain loop over all texts.
+    rows = [(i, None if i == 7 else "fine text here " * (i % 5 + 1) if i % 2 else "$$$ ### 11", "abc"[i % 3], None) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").repartition(5)
+    model = quality.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(0, 90)], "doc_id long, quality int"), rounds=0)
+    for learner, kinds in enumerate(quality._labelled_by_views(docs, model.content, model.page)):
+        expected = {}
+        for _, text, source, lang in rows:
+            data, offsets = padded(pa.array([text], pa.string()))
+            grams, layout = quality.content_view(data, offsets), quality.page_view(data, offsets, [source], [lang])
+            content = grams.counts(0) / grams.total()[0]
+            logit = model.page.logits(layout)[0] if learner == 0 else model.content.logits(content)
+            if abs(logit) > np.log(quality.SURE / (1 - quality.SURE)):
+                expected.setdefault((source, logit > 0), []).append(layout[0] if learner else content)
+        assert len(expected) == len(kinds.sizes) > 3
+        assert sorted(map(len, expected.values())) == sorted(kinds.sizes)
+        means = sorted((np.mean(x, 0) for x in expected.values()), key=lambda m: tuple(np.round(m, 3)))
+        assert np.allclose(means, sorted(kinds.means, key=lambda m: tuple(np.round(m, 3))), atol=1e-5)
