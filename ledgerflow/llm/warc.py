@@ -30,6 +30,8 @@ REVISIT_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
 # Ranges no further apart than this are read with one request of at most READ_BYTES.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
+# Most archive bytes that one task reads.
+TASK_BYTES = 128 << 20
 DATE = "2000-01-01T00:00:00Z"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -117,6 +119,16 @@ def _ranges(places: Iterator[tuple[str, int, int]]) -> Iterator[tuple[str, list[
         yield archive, run
 
 
+def _tasks(index: DataFrame) -> int:
+    """How many tasks read the records: all cores as soon as each has a whole request to make, more for large archives.
+
+    The index rows are small, so their own size says nothing about the work.
+    """
+    size = index.agg(F.sum("length")).first()[0] or 0
+    each = min(max(size // index.sparkSession.sparkContext.defaultParallelism, READ_BYTES), TASK_BYTES)
+    return max(1, -(-size // each))
+
+
 def read_records(index: DataFrame) -> DataFrame:
     """The records that rows of the index point to.
 
@@ -126,8 +138,8 @@ def read_records(index: DataFrame) -> DataFrame:
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
             for archive, run in _ranges(zip(*(c.to_pylist() for c in batch.columns))):
+                rows = []
                 files, path = FileSystem.from_uri(archive)
                 begin = run[0][0]
                 with files.open_input_file(path) as f:
@@ -140,10 +152,9 @@ def read_records(index: DataFrame) -> DataFrame:
                                  fields.get("WARC-Target-URI"), int(http["Content-Length"]),
                                  hashlib.sha256(payload).hexdigest() if stored else fields["WARC-Payload-Digest"].removeprefix("sha256:"),
                                  payload if stored else None))
-            if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _RECORD_TYPES)], names=_RECORD_NAMES)
 
-    return index.select("archive", "offset", "length").repartitionByRange("archive", "offset").sortWithinPartitions(
+    return index.select("archive", "offset", "length").repartitionByRange(_tasks(index), "archive", "offset").sortWithinPartitions(
         "archive", "offset").mapInArrow(read, "page_id long, record_type string, refers_to long, url string, "
                                               "payload_bytes long, payload_digest string, payload binary")
 

@@ -4,6 +4,8 @@ import glob
 import gzip
 import hashlib
 
+from pyspark.sql import functions as F
+
 from ledgerflow.llm import warc
 
 
@@ -43,3 +45,13 @@ def test_neighbouring_ranges_are_read_together():
 def test_job(spark, sf001):
     pages = [(r.page_id, r.url, r.html) for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()]
     assert sorted(map(tuple, warc.archived_pages(spark, sf001).collect())) == expected(pages)
+
+
+def test_tasks_follow_the_bytes_to_read(spark):
+    def tasks(records, length):
+        return warc._tasks(spark.range(records).select(F.lit(length).cast("long").alias("length")))
+
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks(0, 1) == 1 and tasks(100, 10) == 1
+    assert tasks(cores, warc.READ_BYTES) == tasks(cores, warc.TASK_BYTES) == cores
+    assert tasks(1000, warc.TASK_BYTES) == 1000
