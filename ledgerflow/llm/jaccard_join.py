@@ -13,6 +13,10 @@ Heavy sets are compared in three steps, none of which lists all pairs of a group
    are compared with the most typical one.
 3. Only members of a list that are not yet connected are compared with each other.
 
+A shingle may occur in a large part of all documents.  So the members of a list
+are never gathered in one task: what is known of a whole list is aggregated, combined
+before the shuffle, stored, and joined to the members, a join that adaptive execution splits.
+
 Sets are named by a 64-bit hash of their shingles, so n different sets are
 mixed up with a probability of about n * n / 2**65.
 """
@@ -177,7 +181,8 @@ def _heavy_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Links that connect all heavy sets with a chain of similar sets between them."""
     # Positions by rarity; shingles of one set only come first and meet nobody.
     token = sets.select("name", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("key"))
-    shared = token.withColumn("often", F.count("*").over(Window.partitionBy("key"))).where("often > 1")
+    often = _stored(token.groupBy("key").agg(F.count("*").alias("often")).where("often > 1"), f"{folder}/often")
+    shared = token.join(often, "key")
     of_set = Window.partitionBy("name")
     placed = (shared.withColumn("alone", F.col("size") - F.count("*").over(of_set))
               .withColumn("place", F.col("alone") + F.row_number().over(of_set.orderBy("often", "key")) - 1)
@@ -221,17 +226,20 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     entry = signed.select("name", "size", F.explode(F.arrays_zip("keys", "overlaps")).alias("e")).select(
         F.col("e.keys").alias("key"), F.col("e.overlaps").alias("overlap"), "name", "size")
-    same = Window.partitionBy("key", "overlap")
-    met = _stored(entry.withColumn("hub", F.min(F.struct("size", "name")).over(same)).withColumn("last", F.max("name").over(same))
-                  .withColumn("first", F.min("name").over(same)).where("first <> last").drop("first", "last"), f"{folder}/met")
+    group = ["key", "overlap"]
+    several = _stored(entry.groupBy(*group).agg(F.min("name").alias("first"), F.max("name").alias("last"))
+                      .where("first <> last").select(*group), f"{folder}/several")
+    met = _stored(entry.join(several, group), f"{folder}/met")
     # Whoever links in a subset's group also links with its smallest set.
-    light = met.where(f"overlap > 0 AND name <> hub.name AND 100 * overlap >= {percent} * (size + hub.size - overlap)").select(
+    subsets = met.where("overlap > 0")
+    hubs = _stored(subsets.groupBy(*group).agg(F.min(F.struct("size", "name")).alias("hub")), f"{folder}/hubs")
+    light = subsets.join(hubs, group).where(f"name <> hub.name AND 100 * overlap >= {percent} * (size + hub.size - overlap)").select(
         F.col("name").alias("a"), F.col("hub.name").alias("b"))
 
     partner = f"ceil({percent} * size / 100D - 1e-9)"
     alive = (met.where("overlap = 0").groupBy("name", "size").agg(F.count("*").alias("lists"))
              .where(f"lists >= greatest(1, ceil({SHARED_PERCENT} * {partner} / 100D - 1e-9))").select("name"))
-    chosen = signed.select("name", "doc_id").join(alive, "name").groupBy("name").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    chosen = signed.groupBy("name").agg(F.min("doc_id").alias("doc_id")).join(alive, "name").select("doc_id")
     sets = _stored(texts.join(_stored(chosen.distinct(), f"{folder}/chosen"), "doc_id").select("text")
                    .mapInArrow(_whole_sets(words), "name long, shingles array<long>").where("size(shingles) > 0")
                    .dropDuplicates(["name"]), f"{folder}/sets")
