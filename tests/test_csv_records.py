@@ -50,3 +50,15 @@ def test_ingest_of_csv_and_parquet_gives_the_same_rows(spark, scratch, sf0001):
     for spec in FINANCE_SOURCES:
         one, other = (read_table(spark, f"{scratch}/{fmt}", spec.raw_table) for fmt in ("csv", "parquet"))
         assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty(), spec.name
+
+
+def test_only_records_over_the_end_of_a_split_are_moved_between_tasks(spark, scratch):
+    with open(f"{scratch}/few.csv", "w") as out:
+        out.write("id\n1\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large file
+        plan = csv_records(spark, f"{scratch}/few.csv")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
