@@ -43,16 +43,22 @@ def _pseudonym(kind: str, inner: Column, outer: Column) -> Column:
 def pseudonymized(table: DataFrame, ids: tuple[str, ...], secret: str) -> DataFrame:
     """``table`` with pseudonyms in its ``ids`` columns; null stays null.
 
-    Rows are sorted by their first pseudonym, as the order of the originals
-    would give their ids away.  The keys reach the plan as a subquery's result,
-    so they stand in no plan text or event log.
+    Rows are dealt out and sorted by their first pseudonym, as the order of the
+    originals would give their ids away.  They move with their short ids, and the
+    long pseudonyms are put in afterwards.  The keys reach the plan as a
+    subquery's result, so they stand in no plan text or event log.
     """
     if not secret:
         raise ValueError("pseudonyms need a secret")
     keys = table.sparkSession.createDataFrame([hmac_keys(secret)], "inner binary, outer binary")
     inner, outer = (keys.select(name).scalar() for name in ("inner", "outer"))
-    renamed = table.withColumns({name: _pseudonym(name, inner, outer) for name in ids})
-    return renamed.hint("rebalance", F.col(ids[0])).sortWithinPartitions(*carried(table), ids[0])
+    dealt = table.withColumn("_deal", F.hash(_pseudonym(ids[0], inner, outer))).hint("rebalance", F.col("_deal")).drop("_deal")
+    return dealt.withColumns({name: _pseudonym(name, inner, outer) for name in ids}).sortWithinPartitions(*carried(table), ids[0])
+
+
+def as_bytes(table: DataFrame, ids: tuple[str, ...]) -> DataFrame:
+    """The pseudonyms of a table in half their length, for counting them."""
+    return table.select(*(F.unhex(name).alias(name) for name in ids))
 
 
 def id_counts(tables: dict[str, DataFrame]) -> DataFrame:

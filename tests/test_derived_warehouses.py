@@ -78,3 +78,10 @@ def test_secret_stays_out_of_plans(spark):
     assert "made-up secret" not in plan
     with pytest.raises(ValueError):
         pseudonyms.pseudonymized(table, ("employee_key",), "")
+
+
+def test_rows_move_with_their_short_ids(spark):
+    table = spark.createDataFrame([("1", 5.0), (None, 6.0)], "employee_key string, salary_usd double")
+    plan = pseudonyms.pseudonymized(table, ("employee_key",), "made-up secret")._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange")[:2]
+    assert "AS employee_key" in after and "AS employee_key" not in before
