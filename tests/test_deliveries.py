@@ -60,9 +60,11 @@ def test_a_delivery_rewrites_only_its_periods(spark, sf0001, scratch):
     pipeline.add_delivery(spark, {name: sale if name == "txns" else df.limit(0) for name, df in sources.items()}, scratch, "second")
     after = Draft(spark, f"{scratch}/warehouse").tables
     for table, was in before.items():
-        lost = [part.split("/")[-1] for part in was["parts"] if part not in after[table]["parts"]]
-        if table in ("raw_transactions", "stg_transactions", "fact_transactions"):
-            assert set(lost) == {"period=202403"}, table
+        lost = [part for part in was["parts"] if part not in after[table]["parts"]]
+        gained = [part for part in after[table]["parts"] if part not in was["parts"]]
+        if table in ("received_txns", "raw_transactions", "stg_transactions", "fact_transactions"):
+            assert not lost and [part.split("/")[-1] for part in gained] == ["period=202403"], table
+            assert Draft(spark, f"{scratch}/warehouse")._read(table, gained).count() == 1, table
         elif table not in ("amounts_txns", "quality_checks"):
             assert not lost, table
 
