@@ -126,15 +126,34 @@ class Codec:
     def __init__(self, content: bytes):
         pairs = (line.split() for line in content.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self.split = regex.compile(SPLIT_PATTERN)
+        self.tables: dict[str, pa.Table] = {}
+        self.ready: set = set()
+        self.db = None
+        self._forget()
+
+    def _forget(self) -> None:
         self.first: dict[str, bytes] = {}
         self.after_space: dict[str, bytes] = {}
         self.held = 0  # bytes of the remembered chunks and their ids
-        self.ready: set = set()
+
+    def release(self) -> None:
+        """Free the database and the remembered chunks; the worker process may run other steps next.
+
+        The next call of ``encode`` or ``decode`` opens the database again.
+        """
+        self._forget()
+        if self.db is not None:
+            self.db.close()
+            self.db = None
+        pa.default_memory_pool().release_unused()
 
     def _once(self, prepare) -> None:
         """Most workers only encode or only decode, so tables are made on first use."""
+        if self.db is None:
+            self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+            for name in self.tables:
+                self._create(name)
         if prepare not in self.ready:
             self.ready.add(prepare)
             prepare()
@@ -159,7 +178,11 @@ class Codec:
                     s=[token.decode("latin-1") for token in self.ranks])
 
     def _store(self, name: str, **columns) -> None:
-        self.db.register("given", pa.table(columns))
+        self.tables[name] = pa.table(columns)
+        self._create(name)
+
+    def _create(self, name: str) -> None:
+        self.db.register("given", self.tables[name])
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
@@ -218,7 +241,7 @@ class Codec:
         """
         self._once(self._for_encoding)
         if len(self.first) + len(self.after_space) > CACHED_WORDS or self.held > CACHED_BYTES:
-            self.first, self.after_space, self.held = {}, {}, 0
+            self._forget()
         cut = []
         for text in texts:
             chunks = text.split(" ") if not _SPACE_RUN.search(text) else _BEFORE_WORD.split(text)
@@ -226,9 +249,9 @@ class Codec:
         new_first = {c[0] for c in cut} - self.first.keys()
         new_after = set().union(*(c[1:] for c in cut)) - self.after_space.keys()
         split = self.split.findall
-        pieces = [(self.first, c, split(c)) for c in new_first] + [(self.after_space, c, split(" " + c)) for c in new_after]
-        ids = self._encode_words({word for _, _, words in pieces for word in words})
-        for cache, chunk, words in pieces:
+        chunks = [(self.first, c, split(c)) for c in new_first] + [(self.after_space, c, split(" " + c)) for c in new_after]
+        ids = self._encode_words({word for _, _, words in chunks for word in words})
+        for cache, chunk, words in chunks:
             cache[chunk] = found = ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words])
             self.held += 2 * len(chunk) + len(found)
         after = self.after_space.__getitem__
@@ -253,6 +276,12 @@ _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 _BEFORE_WORD = re.compile(r" (?=\S)")
 
 
+def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The values of all batches in order, a slice at a time, so that no result of a whole batch is held."""
+    for batch in batches:
+        yield from slices(batch)
+
+
 def encoder(spark: SparkSession, ranks: bytes):
     """A column function: text to packed token ids; null text gives null."""
     shared = spark.sparkContext.broadcast(ranks)
@@ -260,13 +289,11 @@ def encoder(spark: SparkSession, ranks: bytes):
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec.of(shared.value)
-        for batch in batches:
-            out: list[bytes | None] = []
-            for texts in slices(batch):
-                values = texts.to_pylist()
-                found = iter(codec.encode([v for v in values if v is not None]))
-                out += [None if v is None else next(found) for v in values]
-            yield binary_array(out)
+        for texts in pieces(batches):
+            values = texts.to_pylist()
+            found = iter(codec.encode([v for v in values if v is not None]))
+            yield binary_array([None if v is None else next(found) for v in values])
+        codec.release()
 
     return encode
 
@@ -278,13 +305,11 @@ def decoder(spark: SparkSession, ranks: bytes):
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec.of(shared.value)
-        for batch in batches:
-            out: list[bytes | None] = []
-            for packed in slices(batch):
-                values = packed.to_pylist()
-                found = iter(codec.decode([v for v in values if v is not None]))
-                out += [None if v is None else next(found) for v in values]
-            yield binary_array(out)
+        for packed in pieces(batches):
+            values = packed.to_pylist()
+            found = iter(codec.decode([v for v in values if v is not None]))
+            yield binary_array([None if v is None else next(found) for v in values])
+        codec.release()
 
     return decode
 
@@ -310,18 +335,13 @@ def encode_and_decode(docs: DataFrame, ranks: bytes, text: str = "text", ids: st
     @F.arrow_udf("ids binary, decoded binary")
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec.of(shared.value)
-        for batch in batches:
-            packed: list[bytes | None] = []
-            back: list[bytes | None] = []
-            for texts in slices(batch):
-                values = texts.to_pylist()
-                found = codec.encode([v for v in values if v is not None])
-                pairs = iter(zip(found, codec.decode(found)))
-                for value in values:
-                    one, other = (None, None) if value is None else next(pairs)
-                    packed.append(one)
-                    back.append(other)
-            yield pa.StructArray.from_arrays([binary_array(packed), binary_array(back)], ["ids", "decoded"])
+        for texts in pieces(batches):
+            values = texts.to_pylist()
+            found = codec.encode([v for v in values if v is not None])
+            pairs = iter(zip(found, codec.decode(found)))
+            both = [(None, None) if value is None else next(pairs) for value in values]
+            yield pa.StructArray.from_arrays([binary_array([ids for ids, _ in both]), binary_array([back for _, back in both])], ["ids", "decoded"])
+        codec.release()
 
     coded = docs.withColumn("_coded", code(text))
     return coded.withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded")

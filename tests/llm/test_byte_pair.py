@@ -5,6 +5,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -78,3 +79,17 @@ def test_texts_without_spaces_are_not_kept_for_good(monkeypatch):
         texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(1000)) for _ in range(10)]
         assert [d.decode() for d in codec.decode(codec.encode(texts))] == texts
         assert codec.held == sum(2 * len(c) + len(i) for cache in (codec.first, codec.after_space) for c, i in cache.items()) < 1 << 18
+
+
+def test_a_task_leaves_no_database_or_words_in_its_process(spark, ranks):
+    docs = spark.range(0, 400, 1, 4).select("id", F.concat(F.lit("some text number "), "id").alias("text"))
+    assert byte_pair.encode_and_decode(docs, ranks).where(F.col("decoded") == F.encode("text", "UTF-8")).count() == 400
+
+    def held(batches):
+        for _ in batches:
+            found = byte_pair.Codec._own.values()
+            yield pa.RecordBatch.from_pydict({"codecs": [len(found)], "held": [sum(len(c.after_space) + (c.db is not None) for c in found)]})
+
+    # The same worker processes run the next tasks.
+    rows = spark.range(0, 4, 1, 4).mapInArrow(held, "codecs long, held long").collect()
+    assert any(r.codecs for r in rows) and not any(r.held for r in rows)
