@@ -1,12 +1,15 @@
 """A warehouse fed by deliveries holds the same rows as one built at once."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.cleaning import dedup_in_ranges, dedup_rows
 from ledgerflow.plans import pipeline
 from ledgerflow.plans.model import KPI_VIEWS, MART_TABLES, STAGING_TABLES
 from ledgerflow.sources.readers import read_sources
-from ledgerflow.sources.schemas import FINANCE_SOURCES
+from ledgerflow.sources.schemas import EXPENSES, FINANCE_SOURCES
 from ledgerflow.sources.sinks import Draft, read_table
 from tests.helpers import canonical
 from tests.test_plans import plan_text
@@ -98,3 +101,23 @@ def test_a_month_of_a_view_reads_the_files_of_that_month(spark, sf0001, scratch)
         assert march.count() > 0 and "PartitionFilters: [isnotnull(period" in plan_text(march)
         files = Draft(spark, f"{scratch}/warehouse").read(fact).where("period = 202403").select(F.input_file_name()).distinct().collect()
         assert {f[0].split("/")[-2] for f in files} == {"period=202403"}
+
+
+# Made-up expenses with repeats, missing ids and dates, and amounts that are not numbers.
+SPENT = [(i, d, "Paper & Co", "Office", a, None) for i in (1, 2, None) for d in ("2024-03-09", "N/A", None) for a in (5.0, None, float("nan"))]
+
+
+def test_received_rows_are_shuffled_once(spark):
+    rows = spark.createDataFrame(SPENT * 2, EXPENSES.schema)
+    once = dedup_in_ranges(rows, EXPENSES)
+    assert plan_text(once).count("Exchange ") == 1
+    assert canonical(once.collect()) == canonical(dedup_rows(rows).collect()) == canonical(SPENT)
+
+
+def test_only_hashes_of_stored_rows_are_moved(spark):
+    stored = spark.createDataFrame(SPENT, EXPENSES.schema)
+    # The same values as in a stored row, but in other columns.
+    moved = [(1, "2024-03-09", "Paper & Co", None, 5.0, "Office"), (None, None, "Paper & Co", None, None, "Office")]
+    new = pipeline._not_in(spark.createDataFrame(SPENT + moved * 2, EXPENSES.schema), stored, "expense_id")
+    assert re.search(r"Project \[coalesce\(expense_id\S* 0\) AS _id\S* xxhash64\(.*\) AS _hash#\w+\]\n", plan_text(new))
+    assert canonical(new.collect()) == canonical(moved)
