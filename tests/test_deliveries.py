@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.cleaning import dedup_in_ranges, dedup_rows
+from ledgerflow.operators.cleaning import clean_source, dedup_in_ranges, dedup_rows
 from ledgerflow.plans import pipeline
 from ledgerflow.plans.model import KPI_VIEWS, MART_TABLES, STAGING_TABLES
 from ledgerflow.sources.readers import read_sources
-from ledgerflow.sources.schemas import EXPENSES, FINANCE_SOURCES
+from ledgerflow.sources.schemas import CUSTOMERS, EXPENSES, FINANCE_SOURCES
 from ledgerflow.sources.sinks import Draft, read_table
 from tests.helpers import canonical
 from tests.test_plans import plan_text
@@ -121,3 +121,10 @@ def test_only_hashes_of_stored_rows_are_moved(spark):
     new = pipeline._not_in(spark.createDataFrame(SPENT + moved * 2, EXPENSES.schema), stored, "expense_id")
     assert re.search(r"Project \[coalesce\(expense_id\S* 0\) AS _id\S* xxhash64\(.*\) AS _hash#\w+\]\n", plan_text(new))
     assert canonical(new.collect()) == canonical(moved)
+
+
+def test_ingested_rows_are_shuffled_once(spark, sf0001):
+    customers = read_sources(spark, sf0001)["customers"]
+    cleaned = clean_source(customers, CUSTOMERS, in_ranges=True)
+    assert plan_text(cleaned).count("Exchange ") == 1
+    assert canonical(cleaned.collect()) == canonical(clean_source(customers, CUSTOMERS).collect())
