@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import checks
 from ledgerflow.operators.cleaning import clean_source, dedup_in_ranges, dedup_rows
 from ledgerflow.plans import pipeline
-from ledgerflow.plans.model import KPI_VIEWS, MART_TABLES, STAGING_TABLES
+from ledgerflow.plans.model import KPI_VIEWS, MART_TABLES, STAGING_TABLES, Analysis
 from ledgerflow.sources.readers import read_sources
 from ledgerflow.sources.schemas import CUSTOMERS, EXPENSES, FINANCE_SOURCES
 from ledgerflow.sources.sinks import Draft, read_table
@@ -72,6 +73,31 @@ def test_a_delivery_rewrites_only_its_periods(spark, sf0001, scratch):
             assert not lost, table
 
 
+def test_what_a_delivery_leaves_alone_is_not_computed_again(spark, sf0001, scratch, monkeypatch):
+    sources = read_sources(spark, sf0001)
+    first = canonical(pipeline.add_delivery(spark, sources, scratch, "first").digest.collect())
+    run = {"checks": set(), "views": []}
+    unique, written = checks.check_unique, Draft.write
+    monkeypatch.setattr(checks, "check_unique", lambda df, table, column: run["checks"].add(table) or unique(df, table, column))
+    monkeypatch.setattr(Draft, "write", lambda self, frames, *a: run["views"].extend(n for n in frames if n.startswith(KPI_VIEWS)) or written(self, frames, *a))
+    # One made-up expense without a category, whose id is taken.
+    spent = spark.createDataFrame([(1, "2024-03-09", "Paper & Co", None, 5.0, "Chile")], EXPENSES.schema)
+    second = pipeline.add_delivery(spark, {name: spent if name == "expenses" else df.limit(0) for name, df in sources.items()}, scratch, "second")
+    assert run["checks"] == {"raw_expenses", "fact_expenses"}
+    assert [name.rsplit("_", 1)[0] for name in run["views"]] == ["monthly_expenses"]
+
+    draft = Draft(spark, f"{scratch}/warehouse")
+    tables = {name: draft.read(name) for name in [s.raw_table for s in FINANCE_SOURCES] + list(MART_TABLES)}
+    results = canonical(draft.read("quality_checks").collect())
+    assert len(results) == 60 and results == canonical(checks.quality_checks(spark, tables).collect())
+    assert results != canonical(Draft(spark, draft.root, "first").read("quality_checks").collect())
+
+    # From here on the facts are not needed for a digest.
+    monkeypatch.setattr(Analysis, "of", None)
+    assert canonical(pipeline.digest_after(spark, scratch).collect()) == canonical(second.digest.collect()) != first
+    assert canonical(pipeline.restore_delivery(spark, scratch, "first").digest.collect()) == first
+
+
 def test_tables_stay_as_they_were_after_a_failed_write(spark, scratch):
     good = spark.range(5).withColumn("period", (F.col("id") % 2).cast("int"))
     draft = Draft(spark, scratch)
